@@ -202,3 +202,37 @@ def dedupe_events(events: DataFrame, columns: list[str]) -> DataFrame:
     kept = best.select(*[(F.col("event_id") if c == "event_id" else F.col("_b")[c]).alias(c) for c in columns])
     idless = events.filter(~has_id(F.col("event_id")) | F.col("event_id").isNull()).select(*columns)
     return kept.unionByName(idless)
+
+
+_ACCEPTED_KEYS = STORED_FIELD_NAMES + ["completion_rate"]
+_REQUIRED_KEYS = [n for n in STORED_FIELD_NAMES if n != "source"]
+DEFAULT_SOURCE = "simulator"
+
+
+def strict_decode(messages: DataFrame) -> DataFrame:
+    """Strict decoding of each message, as the producer's record class reads it.
+
+    Adds `reason`, null for an accepted message, else the first failure:
+    'not_json' (not UTF-8, empty, not JSON or not an object), 'unknown_field'
+    (a key outside the 13 stored fields and completion_rate) or
+    'missing_field' (one of the 12 fields other than source absent). Accepted
+    rows carry the 13 stored fields, typed as in `decode_messages`, with an
+    absent source defaulted; the sent completion rate is dropped. `raw` is the
+    value as text.
+    """
+    decoded = decode_messages(messages)
+    text = utf8_text(F.col("value"))
+    keys = F.json_object_keys(F.col("raw"))
+    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in _ACCEPTED_KEYS]))) > 0
+    missing = F.size(F.array_except(F.array(*[F.lit(k) for k in _REQUIRED_KEYS]), keys)) > 0
+    reason = (
+        F.when(~F.col("is_event"), F.lit("not_json"))
+        .when(unknown, F.lit("unknown_field"))
+        .when(missing, F.lit("missing_field"))
+    )
+    source = F.when(F.array_contains(keys, F.lit("source")), F.col("source")).otherwise(F.lit(DEFAULT_SOURCE))
+    return (
+        decoded.withColumn("raw", text)
+        .withColumn("reason", reason)
+        .withColumn("source", F.when(F.col("reason").isNull(), source))
+    )

@@ -27,7 +27,7 @@ WITH msg AS (
   SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END AS is_event
   FROM msg
 ), typed AS (
-  SELECT "partition", "offset", arrival_time, key, value, is_event,
+  SELECT "partition", "offset", arrival_time, key, value, s, is_event,
     CASE WHEN is_event AND json_type(s, '$.event_id') = 'VARCHAR' THEN json_extract_string(s, '$.event_id') END AS event_id,
     CASE WHEN is_event AND json_type(s, '$.user_id') = 'VARCHAR' THEN json_extract_string(s, '$.user_id') END AS user_id,
     CASE WHEN is_event AND json_type(s, '$.track_id') = 'VARCHAR' THEN json_extract_string(s, '$.track_id') END AS track_id,
