@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cadence.functions.timeparse import is_strict_iso_instant
 from cadence.operators.events import has_id
 from cadence.operators.windows import tumbling_window
-from cadence.schema import KNOWN_DEVICES, LATENESS_SECONDS, WINDOW_SECONDS
+from cadence.schema import KNOWN_DEVICES, LATENESS_SECONDS, WINDOW, WINDOW_SECONDS
 
 log = logging.getLogger(__name__)
 
@@ -95,15 +95,24 @@ def enforce_quality(report: DataFrame, thresholds: dict[str, float], fail: bool
     return breaches
 
 
-def window_quality_counts(events: DataFrame) -> DataFrame:
-    """Per 5-minute window: events and the per-event rule violations."""
-    return tumbling_window(events).groupBy("window_start", "window_end").agg(
+def window_quality_counts(events: DataFrame, duration: str = WINDOW) -> DataFrame:
+    """Per 5-minute window: events and the per-event rule violations.
+
+    Groups on the window struct of event_time, so on a watermarked stream the
+    counts are emitted once per closed window.
+    """
+    counts = events.groupBy(F.window("event_time", duration).alias("window")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(~has_id(F.col("event_id"))).alias("missing_id"),
         F.count_if(unknown_device(F.col("device"))).alias("unknown_device"),
         F.count_if(bad_country(F.col("country"))).alias("bad_country"),
         F.count_if(rate_out_of_range(F.col("completion_rate"))).alias("rate_out_of_range"),
     )
+    return counts.select(
+        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        "events", "missing_id", "unknown_device", "bad_country", "rate_out_of_range",
+    )
 
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
