@@ -173,3 +173,25 @@ def late_window_corrections(flagged: DataFrame, keys: list[str]) -> DataFrame:
     return per.filter(F.col("late_rows") > 0).withColumn(
         "streamed_plays", F.col("batch_plays") - F.col("late_rows")
     )
+
+
+def number_in_arrival_order(events: DataFrame, slices: int | None = None) -> DataFrame:
+    """Adds `position`, 1-based, in arrival order (arrival_time, partition, offset).
+
+    Distributed like `with_arrival_watermark`: arrival-time slices from
+    approximate quantiles, a running count within each slice, and the count
+    of all earlier slices from a one-row-per-slice table.
+    """
+    n = max(1, min(MAX_SLICES, slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    arrival_us = F.unix_micros(F.col("arrival_time"))
+    cuts = [i / n for i in range(1, n)]
+    bounds = events.select(F.percentile_approx(arrival_us, cuts, 10000).alias("b")).scalar()
+    ordered = events.withColumn("_slice", _count_at_most(bounds, arrival_us, 0, len(cuts)))
+    per_slice = ordered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_slice.select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER)
+    local = ordered.withColumn("_local", F.row_number().over(within))
+    # One row per slice: bounded by the slice count, so broadcasting it is safe.
+    joined = local.join(F.broadcast(before), "_slice")
+    return joined.withColumn("position", F.col("_before") + F.col("_local")).drop("_slice", "_before", "_local")
