@@ -26,20 +26,33 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "arrival_time", "key", "value"]
 
 
-def payload_fields(text: Column) -> tuple[Column, Column]:
-    """(is_object, payload struct) of JSON text typed by the play schema.
+def parse_payload(text: Column) -> Column:
+    """JSON text typed by the play schema; fields that do not fit their type are null."""
+    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
-    Fields that do not fit their type are null and the rest are kept; extra
-    fields are ignored. Only values that fail the typed parse are re-checked
-    for being an object, so well-formed events are parsed once.
+
+def is_object_payload(text: Column, payload: Column) -> Column:
+    """True when `text` is one JSON object, given its parsed `payload`.
+
+    Only values that failed the typed parse are re-checked, so well-formed
+    events are parsed once.
     """
-    payload = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = (
+    return (
         F.when(text.isNull() | payload.isNull(), F.lit(False))
         .when(payload[_MALFORMED].isNull(), F.lit(True))
         .otherwise(is_json_object(text))
     )
-    return is_object, payload
+
+
+def with_payload(df: DataFrame, text_col: str) -> DataFrame:
+    """Adds `_payload`, the typed parse of `text_col`, and `is_event`, parsing each row once.
+
+    Filters on parsed fields would otherwise be pushed below the parse and
+    repeat it. A one-element generator is a boundary that filter pushdown
+    does not cross, so the parse runs once and later operators read its result.
+    """
+    parsed = df.select("*", F.explode_outer(F.array(parse_payload(F.col(text_col)))).alias("_payload"))
+    return parsed.withColumn("is_event", is_object_payload(F.col(text_col), F.col("_payload")))
 
 
 def decode_messages(messages: DataFrame, text_col: Column | None = None) -> DataFrame:
@@ -49,7 +62,6 @@ def decode_messages(messages: DataFrame, text_col: Column | None = None) -> Data
     play fields are null for every other message.
     """
     text = text_col if text_col is not None else utf8_text(F.col("value"))
-    is_object, payload = payload_fields(F.col("_text"))
     envelope = [c for c in ENVELOPE_COLUMNS if c != "arrival_time"]
     staged = messages.select(
         *[F.col(c) for c in envelope if c in messages.columns],
@@ -57,22 +69,11 @@ def decode_messages(messages: DataFrame, text_col: Column | None = None) -> Data
         text.alias("_text"),
     )
     keep = [c for c in staged.columns if c != "_text"]
-    parsed = _parse_once(staged, payload, is_object, keep)
+    parsed = with_payload(staged, "_text")
     fields = [F.when(F.col("is_event"), F.col("_payload")[n]).alias(n) for n in PLAY_FIELD_NAMES]
     return parsed.select(*keep, "is_event", *fields)
 
 
-def _parse_once(df: DataFrame, payload: Column, is_object: Column, keep: list[str]) -> DataFrame:
-    """Evaluates the JSON parse once per row.
-
-    Later filters on parsed fields would otherwise be pushed below the parse
-    and repeat it. A one-element generator is a boundary that filter pushdown
-    does not cross, so the parse runs once and later stages read its result.
-    """
-    parsed = F.struct(payload.alias("_payload"), is_object.alias("is_event"))
-    return df.select(*keep, F.inline(F.array(parsed))).select(*keep, "_payload", "is_event")
-
-
 def parse_events(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset and the 14 typed fields (null if not an event)."""
     return decode_messages(messages).select("partition", "offset", *PLAY_FIELD_NAMES)
@@ -95,8 +96,7 @@ def play_events(messages: DataFrame) -> DataFrame:
 
 def events_from_json_text(df: DataFrame, text_col: str = "raw_data") -> DataFrame:
     """Rows of a table holding JSON text whose text is an object, typed, with `event_time`."""
-    is_object, payload = payload_fields(F.col(text_col))
-    staged = _parse_once(df, payload, is_object, df.columns)
+    staged = with_payload(df, text_col)
     fields = [F.col("_payload")[n].alias(n) for n in PLAY_FIELD_NAMES]
     typed = staged.filter(F.col("is_event")).select(*df.columns, *fields)
     return with_event_time(typed)

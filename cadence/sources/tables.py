@@ -23,14 +23,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than cores (one large row group, say).
+
+    JSON decoding is the costly step of every job, so it should use all
+    cores. A large table already has a split per file or row group and is
+    returned unchanged; only a narrow scan pays the extra shuffle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored play-events messages: key, value, topic, partition, offset, timestamp, timestampType."""
-    return read_table(spark, tables_dir, MESSAGES)
+    return spread(read_table(spark, tables_dir, MESSAGES))
 
 
 def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw landing table: raw_data text and consumed_at."""
-    return read_table(spark, tables_dir, LANDED)
+    return spread(read_table(spark, tables_dir, LANDED))
 
 
 def read_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
