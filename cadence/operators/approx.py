@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.windows import ARTIST_KEYS, tumbling_window
@@ -46,16 +46,13 @@ def top_tracks_per_day(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Tracks with at least `min_share` of a UTC day's events, with their play counts.
 
     Counts are combined map-side per (day, track), so each task holds one
-    counter per track it has seen rather than any rows; the day totals are a
-    tiny table joined back by broadcast.
+    counter per track it has seen rather than any rows. Day totals are summed
+    from those counters (events without a track id included) over the small
+    counted table, so the events are read once.
     """
     dated = events.filter(F.col("event_time").isNotNull()).withColumn("day", F.to_date("event_time"))
-    per_track = dated.filter(F.col("track_id").isNotNull()).groupBy("day", "track_id").agg(
-        F.count(F.lit(1)).alias("plays_estimate")
-    )
-    # One row per day: a year of data is 366 rows, so broadcasting is bounded.
-    totals = dated.groupBy("day").agg(F.count(F.lit(1)).alias("_day_events"))
-    joined = per_track.join(F.broadcast(totals), "day")
-    return joined.filter(F.col("plays_estimate") >= F.col("_day_events") * F.lit(min_share)).select(
-        "day", "track_id", "plays_estimate"
-    )
+    per_track = dated.groupBy("day", "track_id").agg(F.count(F.lit(1)).alias("plays_estimate"))
+    day_total = F.sum("plays_estimate").over(Window.partitionBy("day"))
+    with_total = per_track.withColumn("_day_events", day_total)
+    keep = F.col("track_id").isNotNull() & (F.col("plays_estimate") >= F.col("_day_events") * F.lit(min_share))
+    return with_total.filter(keep).select("day", "track_id", "plays_estimate")

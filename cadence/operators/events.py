@@ -193,15 +193,25 @@ def dedupe_events(events: DataFrame, columns: list[str]) -> DataFrame:
     The kept copy has the earliest event_time (nulls last), then the earliest
     arrival (arrival_time, partition, offset). The choice is a `min` over a
     struct, so it combines map-side and a redelivery storm on one id never
-    gathers its copies in one place.
+    gathers its copies in one place. Id-less rows are grouped by their whole
+    content (equal rows are copies), counted and given back as many times,
+    so the job is one pass and one shuffle.
     """
     order = [F.col("event_time").isNull().alias("_late"), "event_time", "arrival_time", "partition", "offset"]
-    payload = [c for c in columns if c not in ("event_time", "arrival_time", "partition", "offset")]
-    keyed = events.filter(has_id(F.col("event_id")))
-    best = keyed.groupBy("event_id").agg(F.min(F.struct(*order, *[F.col(c) for c in payload if c != "event_id"])).alias("_b"))
-    kept = best.select(*[(F.col("event_id") if c == "event_id" else F.col("_b")[c]).alias(c) for c in columns])
-    idless = events.filter(~has_id(F.col("event_id")) | F.col("event_id").isNull()).select(*columns)
-    return kept.unionByName(idless)
+    payload = [c for c in columns if c not in ("event_time", "arrival_time", "partition", "offset", "event_id")]
+    keyed = has_id(F.col("event_id"))
+    whole_row = F.struct(*[F.col(c) for c in events.columns])
+    group = F.struct(
+        F.when(keyed, F.col("event_id")).alias("id"),
+        F.when(~keyed, whole_row).alias("row"),
+    )
+    best = events.groupBy(group.alias("_g")).agg(
+        F.min(F.struct(*order, F.col("event_id"), *[F.col(c) for c in payload])).alias("_b"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    copies = F.when(F.col("_g.id").isNotNull(), F.lit(1)).otherwise(F.col("_n"))
+    spread = best.select("_b", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy"))
+    return spread.select(*[F.col("_b")[c].alias(c) for c in columns])
 
 
 _ACCEPTED_KEYS = STORED_FIELD_NAMES + ["completion_rate"]

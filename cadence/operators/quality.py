@@ -11,6 +11,7 @@ from cadence.functions.timeparse import is_strict_iso_instant
 from cadence.operators.events import has_id
 from cadence.operators.windows import tumbling_window
 from cadence.schema import KNOWN_DEVICES, LATENESS_SECONDS, WINDOW, WINDOW_SECONDS
+from cadence.session import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -119,18 +120,37 @@ ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
 MAX_SLICES = 512
 
 
-def _count_at_most(bounds: Column, x: Column, lo: int, hi: int) -> Column:
+def _count_at_most(bounds: list[float], x: Column, lo: int, hi: int) -> Column:
     """Number of sorted bounds[lo:hi] that are <= x, by binary search in CASE expressions."""
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(bounds[mid] <= x, _count_at_most(bounds, x, mid + 1, hi)).otherwise(
+    return F.when(F.lit(bounds[mid]) <= x, _count_at_most(bounds, x, mid + 1, hi)).otherwise(
         _count_at_most(bounds, x, lo, mid)
     )
 
 
+def arrival_cuts(arrivals: DataFrame, slices: int) -> list[float]:
+    """slices-1 cut points that split `arrival_time` into ranges of about equal row counts.
+
+    Approximate quantiles over the one arrival column (a narrow scan, no
+    decoding); only the cut points reach the driver.
+    """
+    if slices <= 1:
+        return []
+    keyed = arrivals.select(F.unix_micros(F.col("arrival_time")).cast("double").alias("_us"))
+    cuts = keyed.approxQuantile("_us", [i / slices for i in range(1, slices)], 1.0 / (10 * slices))
+    return sorted(c for c in cuts if c is not None)
+
+
+def _slice_count(events: DataFrame, slices: int | None) -> int:
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(MAX_SLICES, n))
+
+
 def with_arrival_watermark(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
-                           window_seconds: int = WINDOW_SECONDS, slices: int | None = None) -> DataFrame:
+                           window_seconds: int = WINDOW_SECONDS, slices: int | None = None,
+                           arrivals: DataFrame | None = None) -> DataFrame:
     """Adds `watermark` and `late` as a stream receiving one event at a time would see them.
 
     W is the greatest event_time among events strictly earlier in arrival
@@ -138,30 +158,36 @@ def with_arrival_watermark(events: DataFrame, lateness_seconds: int = LATENESS_S
     a row is late when its window ends at or before the watermark.
 
     The running maximum is computed without one global sort task: events are
-    cut into `slices` arrival-time ranges of about equal size (approximate
-    quantiles, computed once as a scalar subquery), each slice takes the
-    maximum of all earlier slices from a small per-slice table and adds its
-    own running maximum. Slice ids come from the data, so every branch of the
-    plan agrees on them.
+    cut into arrival-time slices of about equal size (`arrival_cuts`, from
+    `arrivals` if given, a cheaper source of the same arrival times), each
+    slice takes the maximum of all earlier slices from a small per-slice
+    table and adds its own running maximum. Slice ids come from the data,
+    so every branch of the plan agrees on them.
     """
-    n = max(1, min(MAX_SLICES, slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    arrival_us = F.unix_micros(F.col("arrival_time"))
-    cuts = [i / n for i in range(1, n)]
-    bounds = events.select(F.percentile_approx(arrival_us, cuts, 10000).alias("b")).scalar()
-    slice_id = _count_at_most(bounds, arrival_us, 0, len(cuts))
-    ordered = events.withColumn("_slice", slice_id)
-    per_slice = ordered.groupBy("_slice").agg(F.max("event_time").alias("_slice_max"))
+    cuts = arrival_cuts(arrivals if arrivals is not None else events, _slice_count(events, slices))
+    arrival_us = F.unix_micros(F.col("arrival_time")).cast("double")
+    ordered = events.withColumn("_slice", _count_at_most(cuts, arrival_us, 0, len(cuts)))
+    within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_slice")
+    running = ordered.withColumn("_within", F.max("event_time").over(within)).withColumn(
+        "_slice_max", F.max("event_time").over(whole)
+    )
+    # Both the per-slice table and the rows read this pass; a reliable
+    # checkpoint of it (in the shared checkpoint folder) keeps the events from
+    # being decoded twice. Callers select only the columns they need first.
+    shared_root(events.sparkSession)
+    running = running.checkpoint(eager=True)
+    per_slice = running.groupBy("_slice").agg(F.max("_slice_max").alias("_slice_max"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_before"))
-    within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    running = ordered.withColumn("_within", F.max("event_time").over(within))
-    # One row per slice: bounded by the shuffle width, so broadcasting it is safe.
+    # One row per slice: bounded by the slice count, so broadcasting it is safe.
     joined = running.join(F.broadcast(before), "_slice", "left")
     top = F.greatest(F.col("_within"), F.col("_before"))
     watermark = top - F.make_dt_interval(secs=F.lit(lateness_seconds))
     window_end_us = (F.floor(F.unix_micros("event_time") / F.lit(window_seconds * 1_000_000)) + 1) * F.lit(window_seconds * 1_000_000)
     late = F.coalesce(window_end_us <= F.unix_micros(watermark), F.lit(False))
-    return joined.withColumn("watermark", watermark).withColumn("late", late).drop("_slice", "_within", "_before")
+    return joined.withColumn("watermark", watermark).withColumn("late", late).drop(
+        "_slice", "_within", "_before", "_slice_max")
 
 
 def late_window_corrections(flagged: DataFrame, keys: list[str]) -> DataFrame:
@@ -178,20 +204,21 @@ def late_window_corrections(flagged: DataFrame, keys: list[str]) -> DataFrame:
 def number_in_arrival_order(events: DataFrame, slices: int | None = None) -> DataFrame:
     """Adds `position`, 1-based, in arrival order (arrival_time, partition, offset).
 
-    Distributed like `with_arrival_watermark`: arrival-time slices from
-    approximate quantiles, a running count within each slice, and the count
-    of all earlier slices from a one-row-per-slice table.
+    Distributed like `with_arrival_watermark`: arrival-time slices, a running
+    count within each slice, and the count of all earlier slices from a
+    one-row-per-slice table.
     """
-    n = max(1, min(MAX_SLICES, slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    arrival_us = F.unix_micros(F.col("arrival_time"))
-    cuts = [i / n for i in range(1, n)]
-    bounds = events.select(F.percentile_approx(arrival_us, cuts, 10000).alias("b")).scalar()
-    ordered = events.withColumn("_slice", _count_at_most(bounds, arrival_us, 0, len(cuts)))
-    per_slice = ordered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    shared_root(events.sparkSession)
+    cuts = arrival_cuts(events, _slice_count(events, slices))
+    arrival_us = F.unix_micros(F.col("arrival_time")).cast("double")
+    ordered = events.withColumn("_slice", _count_at_most(cuts, arrival_us, 0, len(cuts)))
+    within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER)
+    local = ordered.withColumn("_local", F.row_number().over(within)).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy("_slice"))
+    ).checkpoint(eager=True)
+    per_slice = local.groupBy("_slice").agg(F.max("_n").alias("_n"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = per_slice.select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER)
-    local = ordered.withColumn("_local", F.row_number().over(within))
     # One row per slice: bounded by the slice count, so broadcasting it is safe.
     joined = local.join(F.broadcast(before), "_slice")
-    return joined.withColumn("position", F.col("_before") + F.col("_local")).drop("_slice", "_before", "_local")
+    return joined.withColumn("position", F.col("_before") + F.col("_local")).drop("_slice", "_before", "_local", "_n")

@@ -12,7 +12,7 @@ from cadence.operators import windows as W
 from cadence.operators.events import decode_messages, play_events
 from cadence.operators.windows import ARTIST_KEYS
 from cadence.plans.common import PLAY_EVENTS_SQL, half_up_sql, load_events
-from cadence.session import use_utc
+from cadence.session import shared_root, use_utc
 from cadence.sources.tables import read_messages
 
 
@@ -37,9 +37,19 @@ def top_track_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_rows(counts, order, 10, ["window_start", *W.TRACK_KEYS, "play_count"])
 
 
+WINDOW_TOTALS_COLUMNS = ["event_time", "user_id", "artist_id", "artist_name", "track_id", "track_name",
+                         "device", "country", "completion_rate", "skipped"]
+
+
 def window_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per window: events and the plays of the artist, track and device tables, and whether they agree."""
-    events = load_events(spark, tables_dir)
+    """Per window: events and the plays of the artist, track and device tables, and whether they agree.
+
+    The events are decoded once and checkpointed (the columns the three
+    tables use) in the shared folder; the three table operators then run on
+    that copy.
+    """
+    shared_root(spark)
+    events = load_events(spark, tables_dir).select(*WINDOW_TOTALS_COLUMNS).checkpoint(eager=True)
     per_window = W.tumbling_window(events).groupBy("window_start").agg(F.count(F.lit(1)).alias("events"))
 
     def plays(stats: DataFrame, name: str) -> DataFrame:
@@ -93,16 +103,22 @@ def check_event_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_event_quality(decode_messages(read_messages(spark, tables_dir)))
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_messages(spark, tables_dir).select(F.col("timestamp").alias("arrival_time"))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events too late for the 2-minute watermark in arrival order."""
-    flagged = Q.with_arrival_watermark(load_events(spark, tables_dir))
+    events = load_events(spark, tables_dir).select(*Q.ARRIVAL_ORDER, "event_time")
+    flagged = Q.with_arrival_watermark(events, arrivals=_arrivals(spark, tables_dir))
     late = W.tumbling_window(flagged.filter(F.col("late")))
     return late.select("partition", "offset", "event_time", "window_start", "watermark")
 
 
 def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist windows whose streamed count misses late rows, with the batch count."""
-    flagged = Q.with_arrival_watermark(load_events(spark, tables_dir))
+    events = load_events(spark, tables_dir).select(*Q.ARRIVAL_ORDER, "event_time", *ARTIST_KEYS)
+    flagged = Q.with_arrival_watermark(events, arrivals=_arrivals(spark, tables_dir))
     return Q.late_window_corrections(flagged, ARTIST_KEYS).select(
         "window_start", *ARTIST_KEYS, "batch_plays", "late_rows", "streamed_plays"
     )
