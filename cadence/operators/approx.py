@@ -56,3 +56,18 @@ def top_tracks_per_day(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     with_total = per_track.withColumn("_day_events", day_total)
     keep = F.col("track_id").isNotNull() & (F.col("plays_estimate") >= F.col("_day_events") * F.lit(min_share))
     return with_total.filter(keep).select("day", "track_id", "plays_estimate")
+
+
+def rollup_listener_sketches(sketches: DataFrame, keys: list[str] = ARTIST_KEYS, duration: str = "1 hour") -> DataFrame:
+    """Merges window listener sketches into longer periods without reading events again.
+
+    Plays add up; the listener sketches are unioned, so a listener active in
+    several windows of the period counts once in the estimate.
+    """
+    period = F.window(F.col("window_start").cast("timestamp"), duration).start.cast("timestamp_ntz")
+    merged = sketches.groupBy(period.alias("period_start"), *keys).agg(
+        F.sum("play_count").alias("play_count"),
+        F.hll_union_agg(F.col("listeners_sketch")).alias("listeners_sketch"),
+    )
+    estimate = F.round(F.hll_sketch_estimate(F.col("listeners_sketch"))).cast("long")
+    return merged.select("period_start", *keys, "play_count", estimate.alias("listeners_estimate"))

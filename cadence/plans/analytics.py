@@ -129,6 +129,12 @@ def approx_unique_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.approx_unique_listeners(load_events(spark, tables_dir))
 
 
+def hourly_listener_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly artist listener estimates merged from the 5-minute window sketches."""
+    sketches = X.listener_sketches(load_events(spark, tables_dir))
+    return X.rollup_listener_sketches(sketches).withColumnRenamed("period_start", "hour_start")
+
+
 def approx_completion_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile completion per track."""
     return X.approx_completion_quantiles(load_events(spark, tables_dir))

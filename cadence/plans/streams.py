@@ -26,6 +26,7 @@ from cadence.schema import ARTIST_STATS_COLUMNS, DEVICE_STATS_COLUMNS, LATENESS,
 from cadence.session import new_run_dir, use_utc
 from cadence.sources.tables import CATALOG, LANDED, MESSAGES, read_catalog_entries, read_messages, table_path
 from cadence.streaming import jobs as J
+from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, run_window_pipeline
 from cadence.streaming.sources import read_landed_file_stream, read_message_file_stream, replay_in_order
 
 WINDOW_COLUMNS = {"artist": ARTIST_STATS_COLUMNS, "track": TRACK_STATS_COLUMNS, "device": DEVICE_STATS_COLUMNS}
@@ -72,19 +73,14 @@ def stream_device_window_stats(spark: SparkSession, tables_dir: str) -> DataFram
 def run_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three window streams run together, each with its own checkpoint; rows and plays per sink and window."""
     run = new_run_dir(spark, "window_aggregates")
-    queries, outputs = [], []
-    for table in ("artist", "track", "device"):
-        stats = J.stream_window_stats(play_events(_messages(spark, tables_dir)), table)
-        path = f"{run}/{table}"
-        queries.append(J.start_table_stream(stats, f"{table}_window_stats", path, f"{run}/checkpoint_{table}"))
-        outputs.append((table, path, stats))
-    J.await_all(spark, queries)
+    run_window_pipeline(spark, lambda: _messages(spark, tables_dir), run, trigger=J.BOUNDED)
     parts = []
-    for table, path, stats in outputs:
-        rows = read_result(spark, path, stats, ["window_start", "play_count"])
+    for kind, table in WINDOW_TABLE_NAMES.items():
+        like = J.stream_window_stats(play_events(_messages(spark, tables_dir)), kind)
+        rows = read_result(spark, f"{run}/{table}", like, ["window_start", "play_count"])
         parts.append(rows.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("play_count").cast("long").alias("plays")
-        ).select(F.lit(table).alias("sink"), "window_start", "rows", "plays"))
+        ).select(F.lit(kind).alias("sink"), "window_start", "rows", "plays"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -50,3 +50,14 @@ def test_heavy_hitters_per_day(spark, small_tables):
             assert key not in got
     for key, est in got.items():
         assert exact[key] <= est <= exact[key] + 0.001 * totals[key[0]]
+
+
+def test_hourly_sketch_rollup_within_ten_percent_of_exact_hours(spark, small_tables):
+    approx = analytics.hourly_listener_sketch_rollup(spark, small_tables)
+    exact = windows.hourly_artist_rollup(spark, small_tables)
+    keys = ["hour_start", "artist_id", "artist_name"]
+    rows = approx.join(exact.select(*keys, "unique_listeners", F.col("play_count").alias("exact_plays")), keys, "full").collect()
+    assert rows
+    for r in rows:
+        assert r["play_count"] == r["exact_plays"]
+        assert abs(r["listeners_estimate"] - r["unique_listeners"]) <= 0.1 * r["unique_listeners"] + 0.5
