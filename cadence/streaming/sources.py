@@ -9,11 +9,14 @@ from cadence.schema import LANDED_SCHEMA, MESSAGE_SCHEMA, PLAY_TOPIC
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = PLAY_TOPIC,
-                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 1000) -> DataFrame:
+                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 1000,
+                      min_partitions: int | None = None) -> DataFrame:
     """Subscribes to a topic; rows have the message envelope (key, value, topic, partition, ...).
 
-    `max_offsets_per_trigger` caps each micro-batch. Needs the Kafka connector
-    on the classpath.
+    `max_offsets_per_trigger` caps each micro-batch. `min_partitions` splits
+    topic partitions into more Spark tasks (by default one per core), so a
+    topic with few partitions still decodes on every core. Needs the Kafka
+    connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -23,6 +26,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     return reader.load()
 
 
