@@ -42,3 +42,33 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large inputs. AQE starts from many shuffle partitions and
+# coalesces them to about the advisory size, splits skewed join partitions,
+# and scans read splits of at most 128 MB; window and session state lives
+# in RocksDB so it can exceed executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "134217728",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> dict[str, str]:
+    """Sets each scale setting the session has not set itself; returns what it set.
+
+    The state store provider is fixed per checkpoint, so set it before a
+    streaming query first starts.
+    """
+    applied = {}
+    for key, value in (settings or SCALE_SETTINGS).items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

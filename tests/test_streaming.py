@@ -82,3 +82,22 @@ def test_stream_dedupe_keeps_one_per_id_and_all_idless(spark, scratch_dir):
     J.await_all(spark, [J.start_file_stream(unique, "dedupe", f"{scratch_dir}/out", f"{scratch_dir}/cp")])
     ids = sorted((r["event_id"] or "-") for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert ids == ["-", "-", "-", "a"]
+
+
+def test_window_stream_runs_on_rocksdb_state(spark, scratch_dir):
+    from cadence.session import SCALE_SETTINGS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, SCALE_SETTINGS[key])
+    try:
+        source = f"{scratch_dir}/source"
+        _write_batches(spark, source, TRACE)
+        out = _run(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/cp").collect()
+        got = {r["window_start"].strftime("%H:%M"): (r["play_count"], r["unique_listeners"]) for r in out}
+        assert got == {"00:00": (4, 2), "00:05": (3, 3)}
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
