@@ -116,7 +116,7 @@ def with_completion_rate(events: DataFrame, name: str = "rate") -> DataFrame:
     return events.withColumn(name, completion_rate(F.col("played_ms"), F.col("duration_ms")))
 
 
-def encoded_value(events_cols: list[Column] | None = None) -> Column:
+def encoded_value() -> Column:
     """UTF-8 JSON of the 13 stored fields plus a recomputed completion_rate.
 
     Nulls are written as null and non-ASCII text is not escaped.
