@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.ordering import count_at_most
 from cadence.functions.timeparse import is_strict_iso_instant
 from cadence.operators.events import has_id
 from cadence.operators.windows import tumbling_window
@@ -117,17 +118,7 @@ def window_quality_counts(events: DataFrame, duration: str = WINDOW) -> DataFram
 
 
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
-MAX_SLICES = 512
-
-
-def _count_at_most(bounds: list[float], x: Column, lo: int, hi: int) -> Column:
-    """Number of sorted bounds[lo:hi] that are <= x, by binary search in CASE expressions."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(F.lit(bounds[mid]) <= x, _count_at_most(bounds, x, mid + 1, hi)).otherwise(
-        _count_at_most(bounds, x, lo, mid)
-    )
+MAX_SLICES = 65536
 
 
 def arrival_cuts(arrivals: DataFrame, slices: int) -> list[float]:
@@ -144,7 +135,9 @@ def arrival_cuts(arrivals: DataFrame, slices: int) -> list[float]:
 
 
 def _slice_count(events: DataFrame, slices: int | None) -> int:
-    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Slices requested, else the larger of the shuffle width and four per core."""
+    spark = events.sparkSession
+    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return max(1, min(MAX_SLICES, n))
 
 
@@ -166,7 +159,7 @@ def with_arrival_watermark(events: DataFrame, lateness_seconds: int = LATENESS_S
     """
     cuts = arrival_cuts(arrivals if arrivals is not None else events, _slice_count(events, slices))
     arrival_us = F.unix_micros(F.col("arrival_time")).cast("double")
-    ordered = events.withColumn("_slice", _count_at_most(cuts, arrival_us, 0, len(cuts)))
+    ordered = events.withColumn("_slice", count_at_most(cuts, arrival_us))
     within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_slice")
     running = ordered.withColumn("_within", F.max("event_time").over(within)).withColumn(
@@ -211,7 +204,7 @@ def number_in_arrival_order(events: DataFrame, slices: int | None = None) -> Dat
     shared_root(events.sparkSession)
     cuts = arrival_cuts(events, _slice_count(events, slices))
     arrival_us = F.unix_micros(F.col("arrival_time")).cast("double")
-    ordered = events.withColumn("_slice", _count_at_most(cuts, arrival_us, 0, len(cuts)))
+    ordered = events.withColumn("_slice", count_at_most(cuts, arrival_us))
     within = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER)
     local = ordered.withColumn("_local", F.row_number().over(within)).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("_slice"))
