@@ -75,16 +75,18 @@ def test_sessions_example_and_brute_force_across_chunks(spark):
 
     rnd = random.Random(7)
     plays, rows = [], []
-    for i in range(400):
+    for i in range(600):
         u = rnd.choice(["u1", "u2", "u3", None])
-        t = t0 + dt.timedelta(seconds=rnd.randint(0, 6 * 3600))
+        # Bursts and quiet hours, so sessions span chunk borders and whole chunks.
+        base = rnd.choice([0, 3600, 3 * 3600, 9 * 3600])
+        t = t0 + dt.timedelta(seconds=base + rnd.randint(0, 5 * 3600 if base == 0 else 1800))
         skipped = rnd.choice([True, False, None])
         played = rnd.choice([1000, 2000, None])
         rows.append(event(event_id=str(i), user_id=u, timestamp=_iso(t), skipped=skipped, played_ms=played))
         if u is not None:
             plays.append((u, t.replace(tzinfo=None), skipped, played))
     events = play_events(messages(spark, rows))
-    for chunk in (600, 3600, 86400):
+    for chunk in (600, 900, 1000, 3600, 86400):
         got = A.user_sessions(events, gap_seconds=900, chunk_seconds=chunk).select(
             "user_id", F.col("session_start").cast("timestamp_ntz"), F.col("session_end").cast("timestamp_ntz"),
             "plays", "skips", "listened_ms").collect()
