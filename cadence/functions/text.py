@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def utf8_text(value: Column) -> Column:
@@ -16,9 +17,14 @@ def utf8_bytes(text: Column) -> Column:
     return text.cast("binary")
 
 
+# Strict JSON: no single-quoted strings, no bare NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (read as a map, any values)."""
+    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()), STRICT_JSON)
+    return F.coalesce(as_map.isNotNull(), F.lit(False))
 
 
 def first_present(*cols: Column) -> Column:

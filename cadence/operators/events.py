@@ -19,7 +19,14 @@ from cadence.schema import PLAY_FIELD_NAMES, PLAY_SCHEMA, PLAY_TOPIC, SKIP_TOPIC
 
 _MALFORMED = "_malformed_record"
 _PARSE_SCHEMA = T.StructType(PLAY_SCHEMA.fields + [T.StructField(_MALFORMED, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
+# Permissive per field, strict about JSON itself: no single-quoted strings
+# and no bare NaN or Infinity, which Spark's reader accepts by default.
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _MALFORMED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Envelope columns kept next to the decoded fields. The broker time is renamed
 # so that it does not clash with the event's own `timestamp` text.

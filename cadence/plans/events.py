@@ -141,3 +141,15 @@ UNION ALL
 SELECT "partition", "offset", event_id, user_id, track_id, artist_id, event_time FROM events
 WHERE event_id IS NULL OR event_id = ''
 """
+
+REJECT_EVENTS_SQL = PLAY_EVENTS_SQL + f"""
+, keyed AS (SELECT *, CASE WHEN is_event THEN json_keys(s) END AS ks FROM typed)
+, judged AS (
+  SELECT "partition", "offset", s AS raw,
+    CASE WHEN NOT is_event THEN 'not_json'
+         WHEN len(list_filter(ks, lambda k: NOT list_contains({list(STORED_FIELD_NAMES + ['completion_rate'])}, k))) > 0 THEN 'unknown_field'
+         WHEN len(list_filter({list(STORED_FIELD_NAMES[:-1])}, lambda k: NOT list_contains(ks, k))) > 0 THEN 'missing_field'
+    END AS reason
+  FROM keyed)
+SELECT "partition", "offset", reason, raw FROM judged WHERE reason IS NOT NULL
+"""

@@ -140,3 +140,9 @@ def test_dedupe_keeps_earliest_copy_and_all_idless(spark):
     kept = [r for r in out if r["event_id"] == "x"]
     assert len(kept) == 1 and kept[0]["offset"] == 1
     assert len(out) == 4
+
+
+def test_json_outside_the_standard_is_not_an_event(spark):
+    # Made-up payloads: single-quoted strings and a bare NaN are not JSON.
+    rows = [b"{'event_id': 'x'}", b'{"completion_rate": NaN}', b'{"completion_rate": 0.5}']
+    assert [r["offset"] for r in E.play_events(messages(spark, rows)).collect()] == [2]

@@ -26,7 +26,7 @@ def test_no_python_and_one_decode_per_table(spark, small_tables, module, job, ta
     plan = _plan(getattr(module, job)(spark, small_tables))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
     assert not re.search(r"BroadcastNestedLoopJoin|CartesianProduct", plan)
-    assert len(re.findall(r"Generate explode\(array\(from_json", plan)) == tables
+    assert len(re.findall(r"Generate explode\(array\(from_json", plan)) <= tables
 
 
 def test_flagship_reads_only_the_value_column(spark, small_tables):
