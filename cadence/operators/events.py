@@ -51,15 +51,62 @@ def is_object_payload(text: Column, payload: Column) -> Column:
     )
 
 
+_STRING_FIELDS = [n for n, t in zip(PLAY_FIELD_NAMES, PLAY_SCHEMA.fields) if isinstance(t.dataType, T.StringType)]
+# A string field followed by a number, boolean, object or array: Spark's reader
+# would keep that token's text, while only JSON strings belong in the column.
+_NON_STRING_TOKEN = '"(' + "|".join(_STRING_FIELDS) + r')"\s*:\s*[-0-9tf{\[]'
+# The text Spark keeps for such a token: a plain number, true, false, or an object or array.
+_TOKEN_SHAPED = r"^(-?[0-9][0-9.eE+-]*|true|false|[{\[].*)$"
+
+
+def non_string_in_string_field(text: Column, payload: Column) -> Column:
+    """True when a string field of the text is followed by a number, boolean, object or array.
+
+    Spark's reader keeps such a token's text, so the parsed value then looks
+    like one: a plain number, true or false, or text starting with a brace or
+    bracket. Only rows with a string field of that shape are searched with
+    the regular expression, which keeps the check off the common path.
+    """
+    shaped = [F.coalesce(payload[n].rlike(_TOKEN_SHAPED), F.lit(False)) for n in _STRING_FIELDS]
+    any_shaped = shaped[0]
+    for c in shaped[1:]:
+        any_shaped = any_shaped | c
+    return any_shaped & F.coalesce(text.rlike(_NON_STRING_TOKEN), F.lit(False))
+
+
+def typed_field(payload: Column, suspect: Column, doc: Column, name: str) -> Column:
+    """Field `name` of the typed payload, null when a string field holds a non-string.
+
+    `suspect` marks rows whose text shows a string field followed by a
+    non-string token, and `doc` is their JSON document (null elsewhere, see
+    `with_payload`); only those rows are checked again on the document's own
+    types.
+    """
+    value = payload[name]
+    if name not in _STRING_FIELDS:
+        return value
+    kind = F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
+    return F.when(~suspect, value).when(kind == F.lit("STRING"), value)
+
+
 def with_payload(df: DataFrame, text_col: str) -> DataFrame:
-    """Adds `_payload`, the typed parse of `text_col`, and `is_event`, parsing each row once.
+    """Adds `_payload`, the 14 typed fields of `text_col` as a struct, and `is_event`.
 
-    Filters on parsed fields would otherwise be pushed below the parse and
-    repeat it. A one-element generator is a boundary that filter pushdown
-    does not cross, so the parse runs once and later operators read its result.
+    Each row is parsed once. Filters on parsed fields would otherwise be
+    pushed below the parse and repeat it, so the parse sits behind a
+    one-element generator, a boundary filter pushdown does not cross. A
+    second one does the same for the string-field check, whose JSON document
+    is only built for the rare rows it flags.
     """
-    parsed = df.select("*", F.explode_outer(F.array(parse_payload(F.col(text_col)))).alias("_payload"))
-    return parsed.withColumn("is_event", is_object_payload(F.col(text_col), F.col("_payload")))
+    text = F.col(text_col)
+    parsed = df.select("*", F.explode_outer(F.array(parse_payload(text))).alias("_raw"))
+    checked = parsed.withColumn("_suspect", non_string_in_string_field(text, F.col("_raw"))).withColumn(
+        "_doc", F.when(F.col("_suspect"), F.try_parse_json(text))
+    )
+    fields = [typed_field(F.col("_raw"), F.col("_suspect"), F.col("_doc"), n).alias(n) for n in PLAY_FIELD_NAMES]
+    row = F.struct(F.struct(*fields).alias("payload"), is_object_payload(text, F.col("_raw")).alias("is_event"))
+    out = checked.select(*df.columns, F.explode_outer(F.array(row)).alias("_row"))
+    return out.select(*df.columns, F.col("_row.payload").alias("_payload"), F.col("_row.is_event").alias("is_event"))
 
 
 def decode_messages(messages: DataFrame, text_col: Column | None = None) -> DataFrame:

@@ -146,3 +146,22 @@ def test_json_outside_the_standard_is_not_an_event(spark):
     # Made-up payloads: single-quoted strings and a bare NaN are not JSON.
     rows = [b"{'event_id': 'x'}", b'{"completion_rate": NaN}', b'{"completion_rate": 0.5}']
     assert [r["offset"] for r in E.play_events(messages(spark, rows)).collect()] == [2]
+
+
+def test_string_fields_take_only_strings(spark):
+    rows = [event(user_id=7), event(track_name={"x": 1}), event(device=["mobile"]), event(country=True),
+            event(artist_id=None), event(artist_name="7")]
+    out = _by_offset(E.parse_events(messages(spark, rows)))
+    assert out[0]["user_id"] is None and out[0]["track_id"] == "t001"
+    assert out[1]["track_name"] is None and out[2]["device"] is None and out[3]["country"] is None
+    assert out[4]["artist_id"] is None and out[5]["artist_name"] == "7"
+
+
+def test_string_field_check_handles_unusual_spacing(spark):
+    texts = ['{"user_id":7}', '{"user_id" : 7}', '{"user_id":\t7}', '{"user_id": "7"}', '{"x": "\\"user_id\\": 7"}',
+             '{"user_id":\n{"a": 1}}', '{"played_ms": 7}', '{"track_name": "1999"}', '{"user_id": true}']
+    rows = messages(spark, [t.encode() for t in texts])
+    got = {r["offset"]: r["user_id"] for r in E.parse_events(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == [None, None, None, "7", None, None, None, None, None]
+    names = {r["offset"]: r["track_name"] for r in E.parse_events(rows).collect()}
+    assert names[7] == "1999"
