@@ -83,3 +83,14 @@ def test_republished_events_decode_to_the_landed_fields(spark, small_tables):
     assert got == want
     skips = published.filter(F.col("topic") == "skip-events").count()
     assert skips == landed.filter(F.col("skipped") == F.lit(True)).count()
+
+
+def test_batch_landing_keeps_every_message_with_its_document(spark):
+    # Made-up broken payloads for the test.
+    rows = [event(event_id="a", track_name="Été"), b"", b"{bad", b"\xff", b"null", event(event_id="a")]
+    out = {r["offset"]: r for r in raw_documents(messages(spark, rows)).collect()}
+    assert len(out) == 6
+    assert out[0]["raw_json"] is not None and "Été" in out[0]["raw_text"]
+    assert out[1]["raw_json"] is None and out[2]["raw_json"] is None and out[3]["raw_text"] is None
+    assert out[4]["raw_json"] is not None
+    assert all(r["consumed_at"] is not None and r["topic"] == "play-events" for r in out.values())

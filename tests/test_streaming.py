@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators.events import play_events
-from cadence.operators.windows import artist_window_stats
+from cadence.operators.windows import artist_window_stats, device_country_window_stats, track_window_stats
 from cadence.sources.tables import read_messages
 from cadence.streaming import jobs as J
 from cadence.streaming.sources import read_message_file_stream
+from tests.frames import spark_rows
 from tests.messages import event, messages
 
 TRACE = [
@@ -61,16 +63,18 @@ def test_restart_drops_rows_for_windows_the_first_run_closed(spark, scratch_dir)
     assert sorted(got) == [("00:00", 3, 1), ("00:05", 3, 3)]
 
 
-def test_stream_equals_batch_on_closed_windows(spark, small_tables, scratch_dir):
+@pytest.mark.parametrize("table,batch_job", [("artist", artist_window_stats), ("track", track_window_stats),
+                                             ("device", device_country_window_stats)])
+def test_stream_equals_batch_on_closed_windows(spark, small_tables, scratch_dir, table, batch_job):
     src = read_message_file_stream(spark, small_tables, "play_messages.parquet")
-    stats = J.stream_window_stats(play_events(src), "artist")
-    J.await_all(spark, [J.start_table_stream(stats, "artist", f"{scratch_dir}/t", f"{scratch_dir}/c")])
+    stats = J.stream_window_stats(play_events(src), table)
+    J.await_all(spark, [J.start_table_stream(stats, table, f"{scratch_dir}/t", f"{scratch_dir}/c")])
     stream = spark.read.parquet(f"{scratch_dir}/t")
     events = play_events(read_messages(spark, small_tables))
     closed = events.select((F.max("event_time") - F.expr("INTERVAL 2 MINUTES")).cast("timestamp_ntz")).first()[0]
-    batch = artist_window_stats(events).filter(F.col("window_end") <= F.lit(closed))
+    batch = batch_job(events).filter(F.col("window_end") <= F.lit(closed))
     cols = batch.columns
-    assert sorted(tuple(r) for r in stream.select(*cols).collect()) == sorted(tuple(r) for r in batch.collect())
+    assert spark_rows(stream.select(*cols)) == spark_rows(batch)
 
 
 def test_stream_dedupe_keeps_one_per_id_and_all_idless(spark, scratch_dir):
@@ -101,3 +105,17 @@ def test_window_stream_runs_on_rocksdb_state(spark, scratch_dir):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_progress_and_drop_reports_account_for_every_message(spark, small_tables):
+    from cadence.plans import streams
+
+    total = read_messages(spark, small_tables).count()
+    progress = streams.stream_progress_metrics(spark, small_tables, chunks=3).collect()
+    per_query = {}
+    for r in progress:
+        per_query[r["query"]] = max(per_query.get(r["query"], 0), r["total_input_rows"])
+    assert len(per_query) == 3 and set(per_query.values()) == {total}
+    drops = streams.watermark_drops(spark, small_tables, chunks=3).collect()
+    assert max(r["total_input_rows"] for r in drops) == total
+    assert all(r["dropped_by_watermark"] >= 0 for r in drops)
