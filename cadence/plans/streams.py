@@ -33,8 +33,15 @@ WINDOW_COLUMNS = {"artist": ARTIST_STATS_COLUMNS, "track": TRACK_STATS_COLUMNS,
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic as a stream, spread over all cores before decoding.
+
+    A stored file has one split per row group, so a micro-batch of a large
+    file would otherwise decode in a single task; a Kafka source splits
+    itself (`min_partitions`).
+    """
     use_utc(spark)
-    return read_message_file_stream(spark, tables_dir, f"{MESSAGES}.parquet")
+    stream = read_message_file_stream(spark, tables_dir, f"{MESSAGES}.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_result(spark: SparkSession, path: str, like: DataFrame, columns: list[str]) -> DataFrame:
