@@ -13,7 +13,7 @@ from cadence.operators.windows import artist_window_stats, tumbling_window
 from cadence.plans.common import PLAY_EVENTS_SQL, half_up_sql, mean_rate_sql
 from cadence.schema import PLAY_FIELD_NAMES
 from cadence.session import new_run_dir, use_utc
-from cadence.sources.sinks import upsert_table
+from cadence.sources.sinks import read_upserted, upsert_table
 from cadence.sources.tables import read_landed, read_messages
 
 REPLAY_START = dt.datetime(2024, 3, 3, 0, 0, tzinfo=dt.timezone.utc)
@@ -86,16 +86,16 @@ def backfill_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_artist_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upserts the merged artist history into an artist table and returns the table.
 
-    The table is partitioned by window date and merged by (window_start,
-    artist_id, artist_name), so re-running leaves it unchanged. Without a
-    `table_path` a fresh table is made under the shared folder.
+    The table is partitioned by window date and upserted by (window_start,
+    artist_id, artist_name): every write appends a version, and the table read
+    back holds each key's latest row, so re-running leaves it unchanged.
+    Without a `table_path` a fresh table is made under the shared folder.
     """
     stats = backfill_history_stats(spark, tables_dir)
-    run = new_run_dir(spark, "backfill")
-    path = table_path or f"{run}/artist_history"
-    dated = stats.withColumn("window_date", F.to_date("window_start"))
-    upsert_table(spark, dated, path, ["window_start", "artist_id", "artist_name"], "window_date", f"{run}/staging")
-    return spark.read.parquet(path).drop("window_date")
+    path = table_path or f"{new_run_dir(spark, 'backfill')}/artist_history"
+    keys = ["window_start", "artist_id", "artist_name"]
+    upsert_table(spark, stats.withColumn("window_date", F.to_date("window_start")), path, keys, "window_date")
+    return read_upserted(spark, path, keys).drop("window_date")
 
 
 def publish_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

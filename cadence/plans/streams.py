@@ -24,6 +24,7 @@ from cadence.plans.common import PLAY_EVENTS_SQL
 from cadence.plans.raw import REPLAY_FROM_RAW_SQL
 from cadence.schema import ARTIST_STATS_COLUMNS, DEVICE_STATS_COLUMNS, LATENESS, TRACK_STATS_COLUMNS
 from cadence.session import new_run_dir, use_utc
+from cadence.sources.sinks import read_micro_batches
 from cadence.sources.tables import CATALOG, LANDED, MESSAGES, read_catalog_entries, read_messages, table_path
 from cadence.streaming import jobs as J
 from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, run_window_pipeline
@@ -44,10 +45,15 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
-def read_result(spark: SparkSession, path: str, like: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows a sink wrote, or an empty frame of the stream's schema when it wrote none."""
+def read_result(spark: SparkSession, path: str, like: DataFrame, columns: list[str], batches: bool = False) -> DataFrame:
+    """The rows a sink wrote, or an empty frame of the stream's schema when it wrote none.
+
+    `batches` marks a table written by the micro-batch writer, read with its
+    latest attempt of each batch.
+    """
     try:
-        return spark.read.parquet(path).select(*columns)
+        table = read_micro_batches(spark, path) if batches else spark.read.parquet(path)
+        return table.select(*columns)
     except AnalysisException:
         fields = {f.name: f for f in like.schema.fields}
         fields["loaded_at"] = T.StructField("loaded_at", T.TimestampNTZType())
@@ -59,7 +65,7 @@ def _window_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     stats = J.stream_window_stats(play_events(_messages(spark, tables_dir)), table)
     q = J.start_table_stream(stats, f"{table}_window_stats", f"{run}/table", f"{run}/checkpoint")
     J.await_all(spark, [q])
-    return read_result(spark, f"{run}/table", stats, [*WINDOW_COLUMNS[table], "loaded_at"])
+    return read_result(spark, f"{run}/table", stats, [*WINDOW_COLUMNS[table], "loaded_at"], batches=True)
 
 
 def stream_artist_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def run_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for kind, table in WINDOW_TABLE_NAMES.items():
         like = J.stream_window_stats(play_events(_messages(spark, tables_dir)), kind)
-        rows = read_result(spark, f"{run}/{table}", like, ["window_start", "play_count"])
+        rows = read_result(spark, f"{run}/{table}", like, ["window_start", "play_count"], batches=True)
         parts.append(rows.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("play_count").cast("long").alias("plays")
         ).select(F.lit(kind).alias("sink"), "window_start", "rows", "plays"))
@@ -129,7 +135,7 @@ def stream_top_tracks_per_window(spark: SparkSession, tables_dir: str) -> DataFr
     J.await_all(spark, [q])
     cols = ["window_start", "window_end", "rank", "track_id", "track_name", "artist_name", "play_count"]
     like = counts.withColumn("rank", F.lit(0))
-    return read_result(spark, f"{run}/table", like, cols)
+    return read_result(spark, f"{run}/table", like, cols, batches=True)
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def stream_replay_raw_to_windows(spark: SparkSession, tables_dir: str) -> DataFr
     stats = J.stream_window_stats(events_from_json_text(raw, "raw_data"), "artist")
     q = J.start_table_stream(stats, "raw_replay", f"{run}/table", f"{run}/checkpoint")
     J.await_all(spark, [q])
-    return read_result(spark, f"{run}/table", stats, ARTIST_STATS_COLUMNS)
+    return read_result(spark, f"{run}/table", stats, ARTIST_STATS_COLUMNS, batches=True)
 
 
 def _replayed_topic(spark: SparkSession, tables_dir: str, run: str, chunks: int) -> DataFrame:

@@ -1,13 +1,16 @@
 """Writers: layer tables, idempotent micro-batch writes, upserts and topics.
 
-Every writer takes its destination as an argument. Retries are made harmless
-by writing into partitions owned by one (query id, batch id), replaced with
-dynamic partition overwrite, instead of appending.
+Every writer takes its destination as an argument and only ever adds files
+there. Retries and re-runs are made harmless on the read side: each write is
+an attempt (or version) in its own partition, and the readers here keep the
+latest attempt of each micro-batch, or the latest version of each key.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,61 +38,77 @@ def with_loaded_at(df: DataFrame, clock: Column | None = None) -> DataFrame:
     return df.withColumn("loaded_at", stamp)
 
 
+def attempt_stamp() -> str:
+    """A stamp that sorts by write time and is unique per write."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_micro_batch(df: DataFrame, batch_id: int, path: str, query_id: str,
                       clock: Column | None = None, fmt: str = "parquet") -> int:
-    """Writes one micro-batch so that a retried batch replaces its earlier attempt.
-
-    Empty batches write nothing. Rows are stamped with loaded_at and written
-    into the partition (query_id, batch_id) with dynamic partition overwrite;
-    a new run has a new query id, so it never replaces another run's rows.
-    Returns the row count, observed during the write rather than by a
-    second pass, and logs it with the batch id.
+    """Writes one micro-batch so that a retried batch supersedes its earlier attempt.
+
+    Empty batches write nothing. Rows are stamped with loaded_at and appended
+    under the partition (query_id, batch_id, attempt); `read_micro_batches`
+    keeps only the latest attempt of each (query_id, batch_id). A new run has
+    a new query id, so it never supersedes another run's rows. Returns the
+    row count, observed during the write rather than by a second pass, and
+    logs it with the batch id.
     """
     if df.isEmpty():
         log.info("batch %s of %s is empty; nothing written", batch_id, query_id)
         return 0
-    obs = Observation(f"batch_{query_id}_{batch_id}")
-    stamped = with_loaded_at(df, clock).withColumn("query_id", F.lit(query_id)).withColumn(
-        "batch_id", F.lit(int(batch_id)).cast("long")
+    obs = Observation(f"batch_{query_id}_{batch_id}_{uuid.uuid4().hex[:6]}")
+    stamped = (
+        with_loaded_at(df, clock)
+        .withColumn("query_id", F.lit(query_id))
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .withColumn("attempt", F.lit(attempt_stamp()))
     )
     observed = stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("query_id", "batch_id")
-        .save(path)
-    )
+    observed.write.format(fmt).mode("append").partitionBy("query_id", "batch_id", "attempt").save(path)
     rows = obs.get.get("rows", 0)
     log.info("wrote batch %s of %s: %d rows", batch_id, query_id, rows)
     return rows
 
 
-def upsert_table(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str], partition_col: str,
-                 staging_dir: str) -> None:
-    """Merges rows into a Parquet table partitioned by `partition_col`, by `keys`.
+def read_micro_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A micro-batch table as written by `write_micro_batch`, latest attempt of each batch only.
+
+    The latest attempts come from the partition values alone; the table is
+    then semi-joined with them, so superseded attempts are never read past
+    the file listing.
+    """
+    table = spark.read.format(fmt).load(path)
+    latest = table.groupBy("query_id", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return table.join(latest, ["query_id", "batch_id", "attempt"], "left_semi")
+
+
+def upsert_table(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Upserts rows into a table by `keys`, appending them as a new version.
 
-    Existing rows of the touched partitions whose keys reappear are replaced,
-    the others kept; untouched partitions are not rewritten. The merged
-    partitions are staged in `staging_dir` (a shared folder) before they
-    overwrite the table, because a table cannot be overwritten while it is
-    read. Re-running with the same rows leaves the table unchanged.
+    Each call appends its rows under (`partition_col`, version); `read_upserted`
+    keeps, for every key, the rows of its latest version. Writing again, or
+    after a partial earlier write, leaves exactly the latest rows per key, and
+    nothing already in the table is rewritten or removed.
     """
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
-    merged = new_rows
-    if existing is not None:
-        touched = new_rows.select(partition_col).distinct()
-        old = existing.join(touched, partition_col, "left_semi").join(new_rows.select(*keys), keys, "left_anti")
-        merged = new_rows.unionByName(old.select(*new_rows.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir)
+    version = attempt_stamp()
     (
-        staged.select(*new_rows.columns).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+        new_rows.withColumn("version", F.lit(version))
+        .write.mode("append").partitionBy(partition_col, "version").parquet(path)
+    )
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of an upserted table: for each key, its latest version's row."""
+    table = spark.read.parquet(path)
+    latest = table.groupBy(*keys).agg(F.max("version").alias("_latest")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_latest"
     )
+    match = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col("version") == F.col("_latest")]
+    cond = match[0]
+    for c in match[1:]:
+        cond = cond & c
+    return table.join(latest, cond, "left_semi").drop("version")
 
 
 def kafka_producer_options(bootstrap_servers: str) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Writers: retried micro-batches replace, new runs append, upserts are idempotent."""
+"""Writers: retried micro-batches supersede earlier attempts, new runs add, upserts are idempotent."""
 
 from __future__ import annotations
 
@@ -6,19 +6,21 @@ import os
 
 from pyspark.sql import functions as F
 
-from cadence.sources.sinks import upsert_table, write_micro_batch
+from cadence.sources.sinks import read_micro_batches, read_upserted, upsert_table, write_micro_batch
 
 
-def test_retried_batch_replaces_and_new_run_appends(spark, scratch_dir):
+def test_retried_batch_supersedes_and_new_run_adds(spark, scratch_dir):
     table = f"{scratch_dir}/table"
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     assert write_micro_batch(batch, 0, table, "run-1") == 2
+    write_micro_batch(batch.filter("k = 1"), 0, table, "run-1")
+    assert sorted(r["k"] for r in read_micro_batches(spark, table).collect()) == [1]
     write_micro_batch(batch, 0, table, "run-1")
-    assert spark.read.parquet(table).count() == 2
+    assert read_micro_batches(spark, table).count() == 2
     write_micro_batch(batch, 0, table, "run-2")
-    assert spark.read.parquet(table).count() == 4
+    assert read_micro_batches(spark, table).count() == 4
     assert write_micro_batch(batch.filter("k > 5"), 1, table, "run-1") == 0
-    out = spark.read.parquet(table)
+    out = read_micro_batches(spark, table)
     assert out.count() == 4 and out.filter(F.col("loaded_at").isNull()).count() == 0
 
 
@@ -33,8 +35,8 @@ def test_upsert_after_partial_write_leaves_exact_rows(spark, scratch_dir):
     table = f"{scratch_dir}/upsert"
     rows = spark.createDataFrame([("d1", "x", 1), ("d1", "y", 2), ("d2", "x", 3)], "day string, key string, n int")
     partial = spark.createDataFrame([("d1", "x", 99), ("d3", "z", 5)], "day string, key string, n int")
-    upsert_table(spark, partial, table, ["day", "key"], "day", f"{scratch_dir}/s1")
-    upsert_table(spark, rows, table, ["day", "key"], "day", f"{scratch_dir}/s2")
-    upsert_table(spark, rows, table, ["day", "key"], "day", f"{scratch_dir}/s3")
-    got = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "key", "n").collect())
+    upsert_table(spark, partial, table, ["day", "key"], "day")
+    upsert_table(spark, rows, table, ["day", "key"], "day")
+    upsert_table(spark, rows, table, ["day", "key"], "day")
+    got = sorted(tuple(r) for r in read_upserted(spark, table, ["day", "key"]).select("day", "key", "n").collect())
     assert got == [("d1", "x", 1), ("d1", "y", 2), ("d2", "x", 3), ("d3", "z", 5)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.events import play_events
 from cadence.operators.windows import artist_window_stats, device_country_window_stats, track_window_stats
+from cadence.sources.sinks import read_micro_batches
 from cadence.sources.tables import read_messages
 from cadence.streaming import jobs as J
 from cadence.streaming.sources import read_message_file_stream
@@ -37,7 +38,7 @@ def _run(spark, source, table, checkpoint, kind="artist", dedupe=False):
         events = J.stream_dedupe(events, events.columns)
     stats = J.stream_window_stats(events, kind)
     J.await_all(spark, [J.start_table_stream(stats, "trace", table, checkpoint)])
-    return spark.read.parquet(table)
+    return read_micro_batches(spark, table)
 
 
 def test_late_data_trace(spark, scratch_dir):
@@ -69,7 +70,7 @@ def test_stream_equals_batch_on_closed_windows(spark, small_tables, scratch_dir,
     src = read_message_file_stream(spark, small_tables, "play_messages.parquet")
     stats = J.stream_window_stats(play_events(src), table)
     J.await_all(spark, [J.start_table_stream(stats, table, f"{scratch_dir}/t", f"{scratch_dir}/c")])
-    stream = spark.read.parquet(f"{scratch_dir}/t")
+    stream = read_micro_batches(spark, f"{scratch_dir}/t")
     events = play_events(read_messages(spark, small_tables))
     closed = events.select((F.max("event_time") - F.expr("INTERVAL 2 MINUTES")).cast("timestamp_ntz")).first()[0]
     batch = batch_job(events).filter(F.col("window_end") <= F.lit(closed))
