@@ -33,6 +33,11 @@ from cadence.streaming.sources import read_landed_file_stream, read_message_file
 WINDOW_COLUMNS = {"artist": ARTIST_STATS_COLUMNS, "track": TRACK_STATS_COLUMNS, "device": DEVICE_STATS_COLUMNS}
 
 
+def _width(spark: SparkSession) -> int:
+    """State partitions of a bounded run over stored data: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic as a stream, spread over all cores before decoding.
 
@@ -63,7 +68,8 @@ def read_result(spark: SparkSession, path: str, like: DataFrame, columns: list[s
 def _window_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     run = new_run_dir(spark, f"{table}_stream")
     stats = J.stream_window_stats(play_events(_messages(spark, tables_dir)), table)
-    q = J.start_table_stream(stats, f"{table}_window_stats", f"{run}/table", f"{run}/checkpoint")
+    q = J.start_table_stream(stats, f"{table}_window_stats", f"{run}/table", f"{run}/checkpoint",
+                             state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/table", stats, [*WINDOW_COLUMNS[table], "loaded_at"], batches=True)
 
@@ -86,7 +92,8 @@ def stream_device_window_stats(spark: SparkSession, tables_dir: str) -> DataFram
 def run_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three window streams run together, each with its own checkpoint; rows and plays per sink and window."""
     run = new_run_dir(spark, "window_aggregates")
-    run_window_pipeline(spark, lambda: _messages(spark, tables_dir), run, trigger=J.BOUNDED)
+    run_window_pipeline(spark, lambda: _messages(spark, tables_dir), run, trigger=J.BOUNDED,
+                        state_partitions=_width(spark))
     parts = []
     for kind, table in WINDOW_TABLE_NAMES.items():
         like = J.stream_window_stats(play_events(_messages(spark, tables_dir)), kind)
@@ -101,7 +108,8 @@ def stream_land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message landed whole into the raw layer by the exactly-once file sink."""
     run = new_run_dir(spark, "land_raw")
     docs = raw_documents(_messages(spark, tables_dir))
-    q = J.start_file_stream(docs, "land_raw", f"{run}/raw", f"{run}/checkpoint")
+    q = J.start_file_stream(docs, "land_raw", f"{run}/raw", f"{run}/checkpoint",
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return spark.read.parquet(f"{run}/raw").select("partition", "offset", "raw_text", "raw_json", "consumed_at")
 
@@ -110,7 +118,8 @@ def stream_route_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parseable event to the play topic, skips also to the skip topic, written as they arrive."""
     run = new_run_dir(spark, "route_skips")
     routed = route_events(play_events(_messages(spark, tables_dir)))
-    q = J.start_file_stream(routed, "route_skips", f"{run}/topics", f"{run}/checkpoint", partition_by=["topic"])
+    q = J.start_file_stream(routed, "route_skips", f"{run}/topics", f"{run}/checkpoint", partition_by=["topic"],
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/topics", routed, ["topic", "key", "value"])
 
@@ -122,7 +131,8 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered events removed within the watermark; id-less events kept."""
     run = new_run_dir(spark, "dedupe")
     unique = J.stream_dedupe(play_events(_messages(spark, tables_dir)), DEDUPED_STREAM_COLUMNS)
-    q = J.start_file_stream(unique, "dedupe", f"{run}/events", f"{run}/checkpoint")
+    q = J.start_file_stream(unique, "dedupe", f"{run}/events", f"{run}/checkpoint",
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/events", unique, DEDUPED_STREAM_COLUMNS)
 
@@ -131,7 +141,8 @@ def stream_top_tracks_per_window(spark: SparkSession, tables_dir: str) -> DataFr
     """Top 10 tracks of each window, ranked and written as the window closes."""
     run = new_run_dir(spark, "top_tracks")
     counts = J.stream_track_counts(play_events(_messages(spark, tables_dir)))
-    q = J.start_table_stream(counts, "top_tracks", f"{run}/table", f"{run}/checkpoint", transform=J.rank_closed_windows(10))
+    q = J.start_table_stream(counts, "top_tracks", f"{run}/table", f"{run}/checkpoint", transform=J.rank_closed_windows(10),
+                             state_partitions=_width(spark))
     J.await_all(spark, [q])
     cols = ["window_start", "window_end", "rank", "track_id", "track_name", "artist_name", "play_count"]
     like = counts.withColumn("rank", F.lit(0))
@@ -142,7 +153,8 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per user with a 30-minute gap, written when they close."""
     run = new_run_dir(spark, "sessions")
     sessions = J.stream_sessions(play_events(_messages(spark, tables_dir)))
-    q = J.start_file_stream(sessions, "sessions", f"{run}/sessions", f"{run}/checkpoint")
+    q = J.start_file_stream(sessions, "sessions", f"{run}/sessions", f"{run}/checkpoint",
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/sessions", sessions, sessions.columns)
 
@@ -154,7 +166,8 @@ def stream_enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = C.enrich_plays(play_events(_messages(spark, tables_dir)), catalog).select(
         "partition", "offset", "track_id", "matched", "track_name", "artist_id", "artist_name", "duration_ms"
     )
-    q = J.start_file_stream(enriched, "enrich", f"{run}/plays", f"{run}/checkpoint")
+    q = J.start_file_stream(enriched, "enrich", f"{run}/plays", f"{run}/checkpoint",
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/plays", enriched, enriched.columns)
 
@@ -163,7 +176,8 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality counts per 5-minute window, written as windows close."""
     run = new_run_dir(spark, "quality")
     counts = window_quality_counts(J.watermarked(play_events(_messages(spark, tables_dir)), LATENESS))
-    q = J.start_file_stream(counts, "quality", f"{run}/quality", f"{run}/checkpoint")
+    q = J.start_file_stream(counts, "quality", f"{run}/quality", f"{run}/checkpoint",
+                            state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/quality", counts, counts.columns)
 
@@ -174,14 +188,17 @@ def stream_replay_raw_to_windows(spark: SparkSession, tables_dir: str) -> DataFr
     run = new_run_dir(spark, "raw_replay")
     raw = read_landed_file_stream(spark, tables_dir, f"{LANDED}.parquet")
     stats = J.stream_window_stats(events_from_json_text(raw, "raw_data"), "artist")
-    q = J.start_table_stream(stats, "raw_replay", f"{run}/table", f"{run}/checkpoint")
+    q = J.start_table_stream(stats, "raw_replay", f"{run}/table", f"{run}/checkpoint",
+                             state_partitions=_width(spark))
     J.await_all(spark, [q])
     return read_result(spark, f"{run}/table", stats, ARTIST_STATS_COLUMNS, batches=True)
 
 
 def _replayed_topic(spark: SparkSession, tables_dir: str, run: str, chunks: int) -> DataFrame:
-    folder = replay_in_order(read_messages(spark, tables_dir), f"{run}/topic", "timestamp", chunks)
-    return read_message_file_stream(spark, folder, max_files_per_trigger=1)
+    """The topic written in arrival order as `chunks` sets of files, streamed one set per micro-batch."""
+    width = _width(spark)
+    folder = replay_in_order(read_messages(spark, tables_dir), f"{run}/topic", "timestamp", chunks, width)
+    return read_message_file_stream(spark, folder, max_files_per_trigger=width)
 
 
 def stream_progress_metrics(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
@@ -195,9 +212,10 @@ def stream_progress_metrics(spark: SparkSession, tables_dir: str, chunks: int =
     _replayed_topic(spark, tables_dir, run, chunks)
     queries = []
     for table in ("artist", "track", "device"):
-        src = read_message_file_stream(spark, f"{run}/topic", max_files_per_trigger=1)
+        src = read_message_file_stream(spark, f"{run}/topic", max_files_per_trigger=_width(spark))
         stats = J.stream_window_stats(play_events(src), table)
-        queries.append(J.start_table_stream(stats, f"{table}_window_stats", f"{run}/{table}", f"{run}/checkpoint_{table}"))
+        queries.append(J.start_table_stream(stats, f"{table}_window_stats", f"{run}/{table}", f"{run}/checkpoint_{table}",
+                                            state_partitions=_width(spark)))
     J.await_all(spark, queries)
     return J.progress_table(spark, queries)
 
@@ -212,7 +230,8 @@ def watermark_drops(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Da
     run = new_run_dir(spark, "watermark_drops")
     src = _replayed_topic(spark, tables_dir, run, chunks)
     stats = J.stream_window_stats(play_events(src), "artist")
-    q = J.start_table_stream(stats, "artist_window_stats", f"{run}/table", f"{run}/checkpoint")
+    q = J.start_table_stream(stats, "artist_window_stats", f"{run}/table", f"{run}/checkpoint",
+                             state_partitions=_width(spark))
     J.await_all(spark, [q])
     return J.progress_table(spark, [q]).select(
         "batch_id", "watermark", "input_rows", "total_input_rows", "dropped_by_watermark", "state_rows"

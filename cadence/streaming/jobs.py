@@ -117,9 +117,30 @@ def stable_query_id(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
 
 
+def start_with_state_partitions(df: DataFrame, start: Callable[[], StreamingQuery],
+                                state_partitions: int | None) -> StreamingQuery:
+    """Starts a query with `state_partitions` shuffle and state partitions.
+
+    A stateful query fixes its partition count when it first starts and keeps
+    it in its checkpoint. The setting is applied only while the query is
+    created, which takes its own copy of the session's settings.
+    """
+    if not state_partitions:
+        return start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_table_stream(df: DataFrame, name: str, table_path: str, checkpoint: str,
                        trigger: dict | None = None, clock: Column | None = None,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Appends a streaming result to a table through the idempotent batch writer.
 
     Each micro-batch is persisted once, skipped when empty, stamped with
@@ -137,18 +158,18 @@ def start_table_stream(df: DataFrame, name: str, table_path: str, checkpoint: st
         finally:
             batch.unpersist()
 
-    return (
+    writer = (
         df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or BOUNDED))
         .foreachBatch(write)
-        .start()
     )
+    return start_with_state_partitions(df, writer.start, state_partitions)
 
 
 def start_file_stream(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None = None,
-                      partition_by: list[str] | None = None) -> StreamingQuery:
+                      partition_by: list[str] | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Appends a stream to Parquet files with Spark's exactly-once file sink."""
     writer = (
         df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
@@ -160,7 +181,7 @@ def start_file_stream(df: DataFrame, name: str, path: str, checkpoint: str, trig
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    return start_with_state_partitions(df, writer.start, state_partitions)
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:

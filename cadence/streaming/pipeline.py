@@ -15,26 +15,27 @@ WINDOW_TABLE_NAMES = {"artist": "agg_artist_plays", "track": "agg_track_plays",
 
 
 def start_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
-                          trigger: dict | None = None) -> list[StreamingQuery]:
+                          trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Starts the three window queries, each on its own read of the topic and its own checkpoint.
 
     `messages` returns a fresh streaming DataFrame of message envelopes (a
     Kafka subscription from `read_kafka_stream` in production). Tables go to
     `root/<table>`, checkpoints to `root/_checkpoints/<table>`; starting again
-    with the same root resumes every query where it stopped.
+    with the same root resumes every query where it stopped. `state_partitions`
+    sizes the state of a first start (the session's shuffle width otherwise).
     """
     use_utc(spark)
     queries = []
     for kind, table in WINDOW_TABLE_NAMES.items():
         stats = J.stream_window_stats(play_events(messages()), kind)
         queries.append(J.start_table_stream(stats, table, f"{root}/{table}", f"{root}/_checkpoints/{table}",
-                                            trigger=trigger or J.LIVE))
+                                            trigger=trigger or J.LIVE, state_partitions=state_partitions))
     return queries
 
 
 def run_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
-                        trigger: dict | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Runs the pipeline until every query ends; any failure stops them all and is raised."""
-    queries = start_window_pipeline(spark, messages, root, trigger)
+    queries = start_window_pipeline(spark, messages, root, trigger, state_partitions)
     J.await_all(spark, queries)
     return queries

@@ -52,16 +52,17 @@ def read_landed_file_stream(spark: SparkSession, folder: str, file_glob: str = "
     return reader.parquet(folder)
 
 
-def replay_in_order(df: DataFrame, folder: str, order_col: str, chunks: int) -> str:
+def replay_in_order(df: DataFrame, folder: str, order_col: str, chunks: int, files_per_chunk: int) -> str:
     """Writes a stored table as `chunks` files in `order_col` order, for a stream to read one per batch.
 
     The file source takes files by modification time, so the chunks are
     written one after another: chunk i holds the rows between the i-th and
     (i+1)-th approximate quantile of `order_col` (a numeric or timestamp
-    column). Only the chunks-1 cut points pass through the driver. Order is
-    kept between chunks; within a chunk, files come in write order. This costs
-    one scan per chunk; it is a replay tool for diagnostics and tests of
-    lateness, not a production path. Returns `folder`.
+    column). Only the chunks-1 cut points pass through the driver. Each chunk
+    is `files_per_chunk` files, so a stream reading that many files per
+    trigger takes one chunk per micro-batch, in order. This costs one scan
+    per chunk; it is a replay tool for diagnostics and tests of lateness, not
+    a production path. Returns `folder`.
     """
     key = F.col(order_col).cast("double") if dict(df.dtypes)[order_col] not in ("timestamp", "timestamp_ntz") \
         else F.unix_micros(F.col(order_col).cast("timestamp")).cast("double")
@@ -75,5 +76,5 @@ def replay_in_order(df: DataFrame, folder: str, order_col: str, chunks: int) ->
             cond = cond & (F.col("_k") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("_k") < F.lit(hi))
-        keyed.filter(cond).drop("_k").write.mode("append").parquet(folder)
+        keyed.filter(cond).drop("_k").repartition(files_per_chunk).write.mode("append").parquet(folder)
     return folder
