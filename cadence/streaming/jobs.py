@@ -144,8 +144,9 @@ def start_table_stream(df: DataFrame, name: str, table_path: str, checkpoint: st
     """Appends a streaming result to a table through the idempotent batch writer.
 
     Each micro-batch is persisted once, skipped when empty, stamped with
-    loaded_at and written into its (query id, batch id) partition, so a
-    retried batch replaces its first attempt. `transform` reshapes a batch
+    loaded_at and appended as an attempt of its (query id, batch id); read the
+    table with `read_micro_batches`, which takes each batch's latest attempt,
+    so a retried batch never counts twice. `transform` reshapes a batch
     before it is written, such as ranking the windows it closes.
     """
     query_id = stable_query_id(checkpoint)
