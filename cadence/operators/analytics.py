@@ -191,3 +191,27 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
         "event_id", "copies", "distinct_values", (F.col("distinct_values") == 1).alias("identical"),
         "first_arrival", "last_arrival",
     )
+
+
+# Session length bands, in minutes from first to last play: lower bounds and labels.
+SESSION_BANDS = [(0, "under 5 min"), (5, "5-15 min"), (15, "15-30 min"), (30, "30-60 min"), (60, "1-2 h"), (120, "2 h and more")]
+
+
+def session_length_distribution(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions and plays per session-length band, with mean plays per session.
+
+    Length is the time from a session's first play to its last (session_end
+    minus the gap). Bands without sessions give no row.
+    """
+    minutes = (F.unix_micros("session_end") - F.unix_micros("session_start") - F.lit(gap_seconds * 1_000_000)) / F.lit(60e6)
+    band = F.lit(SESSION_BANDS[0][1])
+    order = F.lit(0)
+    for i, (lower, label) in enumerate(SESSION_BANDS[1:], start=1):
+        band = F.when(minutes >= lower, F.lit(label)).otherwise(band)
+        order = F.when(minutes >= lower, F.lit(i)).otherwise(order)
+    grouped = sessions.groupBy(order.alias("band_order"), band.alias("length_band")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("plays").alias("plays")
+    )
+    return grouped.withColumn("plays_per_session", ratio_half_up(F.col("plays"), F.col("sessions"))).select(
+        "band_order", "length_band", "sessions", F.col("plays").cast("long"), "plays_per_session"
+    )

@@ -72,6 +72,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.user_sessions(load_events(spark, tables_dir))
 
 
+def session_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listening sessions (30-minute gap) counted per length band, with plays per session."""
+    return A.session_length_distribution(A.user_sessions(load_events(spark, tables_dir)))
+
+
 def skip_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Early skips, mid skips and full listens per device."""
     return A.skip_analysis(load_events(spark, tables_dir), ["device"])
@@ -192,6 +197,20 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30
 FROM s GROUP BY user_id, sid
 """
 
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH sessions AS ({USER_SESSIONS_SQL}),
+banded AS (
+  SELECT plays, epoch_us(session_end) - epoch_us(session_start) - 1800000000 AS us FROM sessions)
+SELECT CAST(CASE WHEN us >= 120 * 60000000::BIGINT THEN 5 WHEN us >= 60 * 60000000::BIGINT THEN 4 WHEN us >= 30 * 60000000::BIGINT THEN 3
+            WHEN us >= 15 * 60000000::BIGINT THEN 2 WHEN us >= 5 * 60000000::BIGINT THEN 1 ELSE 0 END AS INTEGER) AS band_order,
+       CASE WHEN us >= 120 * 60000000::BIGINT THEN '2 h and more' WHEN us >= 60 * 60000000::BIGINT THEN '1-2 h'
+            WHEN us >= 30 * 60000000::BIGINT THEN '30-60 min' WHEN us >= 15 * 60000000::BIGINT THEN '15-30 min'
+            WHEN us >= 5 * 60000000::BIGINT THEN '5-15 min' ELSE 'under 5 min' END AS length_band,
+       count(*) AS sessions, CAST(sum(plays) AS BIGINT) AS plays,
+       {half_up_sql("sum(plays)", "count(*)")} AS plays_per_session
+FROM banded GROUP BY ALL
+"""
+
 SKIP_ANALYSIS_SQL = PLAY_EVENTS_SQL + f"""
 SELECT device, count(*) AS plays,
   count(*) FILTER (WHERE skipped AND played_ms <= 30000) AS early_skips,
