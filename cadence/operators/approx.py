@@ -28,12 +28,12 @@ def approx_unique_listeners(events: DataFrame, keys: list[str] = ARTIST_KEYS, du
     return sketches.select("window_start", *keys, "play_count", estimate.alias("listeners_estimate"))
 
 
-def approx_completion_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_completion_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per track id: rated plays and approximate median and 90th percentile of completion rate.
 
     percentile_approx keeps a mergeable summary per group, so a popular
     track's rates are never gathered in one place; ranks err by at most
-    plays / accuracy.
+    plays / accuracy (0.1% by default), and the summary stays small.
     """
     rated = events.filter(F.col("completion_rate").isNotNull() & ~F.isnan("completion_rate"))
     q = F.percentile_approx(F.col("completion_rate"), [0.5, 0.9], accuracy)

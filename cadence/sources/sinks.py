@@ -111,6 +111,18 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return table.join(latest, cond, "left_semi").drop("version")
 
 
+def compact(table: DataFrame, out_path: str, partition_by: list[str] | None = None) -> None:
+    """Writes the current rows of an append-only table (as `read_micro_batches` or
+    `read_upserted` return them) into a new folder; fails if the folder exists.
+
+    The old folder is left as it is, for the owner to retire.
+    """
+    writer = table.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(out_path)
+
+
 def kafka_producer_options(bootstrap_servers: str) -> dict[str, str]:
     """Producer settings of the play topics: all replicas acknowledge, retries
     are idempotent so they never reorder a user's events, small lingering and

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cadence.sources.sinks import read_micro_batches, read_upserted, upsert_table, write_micro_batch
+from cadence.sources.sinks import compact, read_micro_batches, read_upserted, upsert_table, write_micro_batch
 
 
 def test_retried_batch_supersedes_and_new_run_adds(spark, scratch_dir):
@@ -40,3 +40,18 @@ def test_upsert_after_partial_write_leaves_exact_rows(spark, scratch_dir):
     upsert_table(spark, rows, table, ["day", "key"], "day")
     got = sorted(tuple(r) for r in read_upserted(spark, table, ["day", "key"]).select("day", "key", "n").collect())
     assert got == [("d1", "x", 1), ("d1", "y", 2), ("d2", "x", 3), ("d3", "z", 5)]
+
+
+def test_compaction_writes_current_rows_to_a_new_folder(spark, scratch_dir):
+    table = f"{scratch_dir}/batches"
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_micro_batch(batch, 0, table, "run")
+    write_micro_batch(batch, 0, table, "run")
+    compact(read_micro_batches(spark, table).drop("attempt"), f"{scratch_dir}/compacted", ["query_id", "batch_id"])
+    assert spark.read.parquet(f"{scratch_dir}/compacted").count() == 2
+    assert spark.read.parquet(table).count() == 4
+    try:
+        compact(read_micro_batches(spark, table), f"{scratch_dir}/compacted")
+        raise AssertionError("an existing folder must not be written over")
+    except Exception as err:
+        assert "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err)
