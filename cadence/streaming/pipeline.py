@@ -11,9 +11,28 @@ from cadence.operators.events import play_events
 from cadence.session import use_utc
 from cadence.streaming import jobs as J
 
+# Decoded events landed once for the window queries: the columns they use.
+DECODED_COLUMNS = ["event_time", "user_id", "artist_id", "artist_name", "track_id", "track_name",
+                   "device", "country", "completion_rate", "skipped"]
+
 WINDOW_TABLE_NAMES = {"artist": "agg_artist_plays", "track": "agg_track_plays", "device": "agg_device_stats"}
 
 
+def start_decoded_landing(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
+                          trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Decodes the topic once into `root/decoded_events` with the exactly-once file sink."""
+    decoded = play_events(messages()).select(*DECODED_COLUMNS)
+    return J.start_file_stream(decoded, "decoded_events", f"{root}/decoded_events", f"{root}/_checkpoints/decoded_events",
+                               trigger=trigger or J.LIVE, state_partitions=state_partitions)
+
+
+def decoded_events_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed decoded events as a stream, read through the file sink's log."""
+    schema = play_events(spark.createDataFrame([], "value binary, timestamp timestamp, partition int, offset long")) \
+        .select(*DECODED_COLUMNS).schema
+    return spark.readStream.schema(schema).parquet(f"{root}/decoded_events")
+
+
 def start_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
                           trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Starts the three window queries, each on its own read of the topic and its own checkpoint.
@@ -33,9 +52,37 @@ def start_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame]
     return queries
 
 
-def run_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
+def start_window_tables(spark: SparkSession, events: Callable[[], DataFrame], root: str,
                         trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Runs the pipeline until every query ends; any failure stops them all and is raised."""
-    queries = start_window_pipeline(spark, messages, root, trigger, state_partitions)
-    J.await_all(spark, queries)
+    """Starts the three window queries on decoded event streams that `events` returns."""
+    queries = []
+    for kind, table in WINDOW_TABLE_NAMES.items():
+        stats = J.stream_window_stats(events(), kind)
+        queries.append(J.start_table_stream(stats, table, f"{root}/{table}", f"{root}/_checkpoints/{table}",
+                                            trigger=trigger or J.LIVE, state_partitions=state_partitions))
     return queries
+
+
+def run_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame], root: str,
+                        trigger: dict | None = None, state_partitions: int | None = None,
+                        decode_once: bool = True) -> list[StreamingQuery]:
+    """Runs the pipeline until every query ends; any failure stops them all and is raised.
+
+    With `decode_once`, the topic is decoded by one query into a landed table
+    of typed events, and the three window queries stream from that table, so
+    the JSON is parsed once instead of three times. A bounded run lands all
+    events first; a live run keeps the four queries running together.
+    """
+    use_utc(spark)
+    if not decode_once:
+        queries = start_window_pipeline(spark, messages, root, trigger, state_partitions)
+        J.await_all(spark, queries)
+        return queries
+    landing = start_decoded_landing(spark, messages, root, trigger, state_partitions)
+    bounded = bool(trigger) and "availableNow" in trigger
+    if bounded:
+        J.await_all(spark, [landing])
+    tables = start_window_tables(spark, lambda: decoded_events_stream(spark, root), root, trigger, state_partitions)
+    queries = tables if bounded else [landing, *tables]
+    J.await_all(spark, queries)
+    return [landing, *tables]
