@@ -81,6 +81,11 @@ def build_track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.build_track_catalog(chosen)
 
 
+def catalog_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks added, removed and renamed between consecutive catalog snapshots."""
+    return C.snapshot_diff(_entries(spark, tables_dir))
+
+
 def catalog_artist_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist window statistics keyed by the catalog's artist, merging spelling variants."""
     enriched = C.enrich_plays(load_events(spark, tables_dir), _current_catalog(spark, tables_dir))
@@ -172,3 +177,20 @@ SELECT fetched_at, page, position,
   coalesce(try_cast(json_extract_string(t, '$.playcount') AS BIGINT), 0) AS popularity
 FROM e
 """
+
+CATALOG_SNAPSHOT_DIFF_SQL = "WITH x AS (SELECT 1)" + _NORMALIZED_SQL + """
+, firsts AS (SELECT path, given_id AS track_id, n_track_name AS track_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY path, given_id ORDER BY entry_no) AS rn FROM norm WHERE given_id IS NOT NULL)
+  WHERE rn = 1)
+, paths AS (SELECT DISTINCT path, regexp_extract(path, '^(.*)/[^/]+/tracks\\.json$', 1) AS dir FROM catalog_entries)
+, pairs AS (SELECT path, lag(path) OVER (PARTITION BY dir ORDER BY path) AS previous_path FROM paths WHERE dir <> '')
+, p AS (SELECT * FROM pairs WHERE previous_path IS NOT NULL)
+, new AS (SELECT p.path, p.previous_path, f.track_id, f.track_name FROM p JOIN firsts f ON f.path = p.path)
+, old AS (SELECT p.path, p.previous_path, f.track_id, f.track_name AS old_name FROM p JOIN firsts f ON f.path = p.previous_path)
+SELECT coalesce(new.path, old.path) AS path, coalesce(new.previous_path, old.previous_path) AS previous_path,
+       coalesce(new.track_id, old.track_id) AS track_id,
+       CASE WHEN old.old_name IS NULL THEN 'added' WHEN new.track_name IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+       old.old_name, new.track_name AS new_name
+FROM new FULL JOIN old ON new.path = old.path AND new.previous_path = old.previous_path AND new.track_id = old.track_id
+WHERE old.old_name IS NULL OR new.track_name IS NULL OR new.track_name <> old.old_name
+"""
