@@ -120,3 +120,19 @@ def test_progress_and_drop_reports_account_for_every_message(spark, small_tables
     drops = streams.watermark_drops(spark, small_tables, chunks=3).collect()
     assert max(r["total_input_rows"] for r in drops) == total
     assert all(r["dropped_by_watermark"] >= 0 for r in drops)
+
+
+def test_pipeline_gives_the_same_tables_with_or_without_decoding_once(spark, small_tables, scratch_dir):
+    from cadence.sources.sinks import read_micro_batches
+    from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, run_window_pipeline
+
+    def source():
+        return read_message_file_stream(spark, small_tables, "play_messages.parquet")
+
+    run_window_pipeline(spark, source, f"{scratch_dir}/once", trigger=J.BOUNDED, state_partitions=4)
+    run_window_pipeline(spark, source, f"{scratch_dir}/direct", trigger=J.BOUNDED, state_partitions=4, decode_once=False)
+    for table in WINDOW_TABLE_NAMES.values():
+        a = read_micro_batches(spark, f"{scratch_dir}/once/{table}").drop("loaded_at", "query_id", "batch_id", "attempt")
+        b = read_micro_batches(spark, f"{scratch_dir}/direct/{table}").drop("loaded_at", "query_id", "batch_id", "attempt")
+        assert spark_rows(a) == spark_rows(b), table
+        assert a.count() > 0
