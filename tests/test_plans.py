@@ -51,3 +51,22 @@ def test_enrichment_broadcasts_the_checked_catalog(spark, small_tables):
 def test_rankings_limit_before_the_shuffle(spark, small_tables):
     assert "WindowGroupLimit" in _plan(analytics.top_tracks_per_window(spark, small_tables))
     assert "TakeOrderedAndProject" in _plan(analytics.latest_artist_windows(spark, small_tables))
+
+
+def test_window_stream_keeps_two_levels_of_state_and_no_python(spark, small_tables):
+    import contextlib
+    import io
+
+    from cadence.operators.events import play_events
+    from cadence.streaming import jobs as J
+    from cadence.streaming.sources import read_message_file_stream
+
+    stream = read_message_file_stream(spark, small_tables, "play_messages.parquet")
+    stats = J.stream_window_stats(play_events(stream), "artist")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stats.explain()
+    plan = out.getvalue()
+    assert len(re.findall("StateStoreSave", plan)) == 2
+    assert len(re.findall(r"Generate explode\(array\(from_json", plan)) == 1
+    assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython", plan)
