@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import cadence
 
 ROWS = 256
+SLICE_BYTES = 32 << 20
 
 ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -38,8 +39,8 @@ def share_package(spark: SparkSession) -> None:
         _shared_with.add(context.applicationId)
 
 
-def map_columns(df: DataFrame, output: dict[str, str], work: Callable[..., list], arrow: bool = False) -> DataFrame:
-    """Applies `work` to slices of at most 256 rows.
+def map_columns(df: DataFrame, output: dict[str, str], work: Callable[..., list], arrow: bool = False, rows: int = ROWS) -> DataFrame:
+    """Applies `work` to slices of at most `rows` rows and, on average, 32 MB.
 
     `work` gets one list per column of `df` and returns one list (or array)
     per column of `output`, whose values are Spark type names. It may return
@@ -53,8 +54,9 @@ def map_columns(df: DataFrame, output: dict[str, str], work: Callable[..., list]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            step = max(1, min(rows, SLICE_BYTES * batch.num_rows // max(batch.nbytes, 1)))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 made = work(*(part.columns if arrow else [column.to_pylist() for column in part.columns]))
                 arrays = [values if isinstance(values, pa.Array) else pa.array(values, type=kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)

@@ -13,10 +13,10 @@ the next:
 3. Runs of the next length are compared only where their half was repeated,
    and so on until `min_words` is reached or no candidate survives.
 
-Each comparison is a grouping by run hash with map-side minimums, and a join
-back, so a passage that a third of all documents share is a skewed join
-partition that adaptive execution splits, never a group held by one task. All
-levels read the texts through the same exchange by document.
+Documents of one Arrow batch are compared with each other before anything is
+shuffled, and only the first of them that has a run looks it up among the other
+batches. A passage that a third of all documents share thus sends one row per
+batch. All levels read the texts through the same exchange by document.
 """
 
 from __future__ import annotations
@@ -24,15 +24,16 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
-from cadence.llm.words import window_hashes, word_hashes
+from cadence.llm.words import mixed, window_hashes, word_hashes
 from cadence.sources.tables import read_table
 
 MIN_WORDS = 13
 SHORTEST_LEVEL = 8
+BATCH_DOCUMENTS = 4096
 
 
 def level_lengths(min_words: int) -> list[int]:
@@ -76,19 +77,37 @@ def runs_to_compare(text: str | None, lengths: list[int], level: int, repeated:
     return chosen, hashes[chosen]
 
 
+def settle_within(runs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows an earlier document of the same batch settles, and which have company in the batch at all."""
+    order = np.lexsort((owners, runs))
+    runs, owners = runs[order], owners[order]
+    opens = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])[:len(runs)])
+    sizes = np.diff(np.append(opens, len(runs)))
+    later, company = np.zeros(len(runs), dtype=bool), np.zeros(len(runs), dtype=bool)
+    later[order] = owners != np.repeat(owners[opens], sizes)
+    company[order] = np.repeat(owners[opens] != owners[opens + sizes - 1], sizes)
+    return later, company
+
+
 def candidate_runs(texts: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    """Columns run, doc_id, start of every candidate of a level; `texts` has doc_id, text and, above level 0, starts."""
+    """Columns run, doc_id, start, later, company of every candidate of a level.
+
+    `texts` has doc_id, text and, above level 0, starts. Rows that are settled
+    within their batch need no partner, so they get a run value of their own
+    and spread evenly.
+    """
 
     def work(ids, texts, repeated=None):
         found = [runs_to_compare(text, lengths, level, repeated and repeated[i]) for i, text in enumerate(texts)]
-        sizes = [len(chosen) for chosen, _ in found]
-        return [
-            np.concatenate([hashes for _, hashes in found]).view(np.int64),
-            np.repeat(np.asarray(ids, dtype=np.int64), sizes),
-            np.concatenate([chosen for chosen, _ in found]).astype(np.int32),
-        ]
+        runs = np.concatenate([hashes for _, hashes in found])
+        starts = np.concatenate([chosen for chosen, _ in found]).astype(np.int32)
+        owners = np.repeat(np.asarray(ids, dtype=np.int64), [len(chosen) for chosen, _ in found])
+        later, company = settle_within(runs, owners)
+        runs[later] = mixed(owners[later].view(np.uint64))
+        return [runs.view(np.int64), owners, starts, later, company]
 
-    return map_columns(texts, {"run": "long", "doc_id": "long", "start": "int"}, work)
+    output = {"run": "long", "doc_id": "long", "start": "int", "later": "boolean", "company": "boolean"}
+    return map_columns(texts, output, work, rows=BATCH_DOCUMENTS)
 
 
 def repeated_starts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -111,11 +130,10 @@ def repeated_starts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     originals = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
     candidates = candidate_runs(originals, lengths, 0)
     for level in range(1, len(lengths) + 1):
-        shared = candidates.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
-        found = candidates.join(shared.where("least < greatest"), "run")
-        if level == len(lengths):
-            found = found.where("least < doc_id")
-        starts = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+        alike = Window.partitionBy("run", "later")
+        compared = candidates.withColumn("least", F.min("doc_id").over(alike)).withColumn("greatest", F.max("doc_id").over(alike))
+        repeated = "later or least < doc_id" if level == len(lengths) else "company or least < greatest"
+        starts = compared.where(repeated).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
         if level < len(lengths):
             candidates = candidate_runs(texts.join(starts, "doc_id"), lengths, level)
     return starts.join(copies, "doc_id", "full_outer").select("doc_id", "first_id", "starts")
