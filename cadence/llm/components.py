@@ -12,8 +12,8 @@ def component_of(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach.
 
     `links` has two long columns, `a` and `b`; order, repeats and self-links
-    don't matter. Returns id and component_id for every id that is linked to
-    another one. Alternates two steps until nothing changes: every id passes
+    don't matter. Returns id and component_id for every id that can reach a
+    smaller one; the smallest id of a component has no row. Alternates two steps until nothing changes: every id passes
     its smallest neighbour to its larger ones, then to its smaller ones. The
     number of steps grows with the logarithm of the longest chain, and the
     links never outgrow the input. Each step is saved under the shared

@@ -62,6 +62,8 @@ def runs_to_compare(text: str | None, lengths: list[int], level: int, repeated:
 
     `repeated` holds the start positions found repeated at the level before.
     """
+    if level and not repeated:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     words = word_hashes(text)
     hashes = window_hashes(words, lengths[level])
     if level == 0:
@@ -135,7 +137,8 @@ def repeated_starts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         repeated = "later or least < doc_id" if level == len(lengths) else "company or least < greatest"
         starts = compared.where(repeated).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
         if level < len(lengths):
-            candidates = candidate_runs(texts.join(starts, "doc_id"), lengths, level)
+            # A left join reads the texts' one exchange again; an inner join would filter them first and shuffle anew.
+            candidates = candidate_runs(texts.join(starts, "doc_id", "left"), lengths, level)
     return starts.join(copies, "doc_id", "full_outer").select("doc_id", "first_id", "starts")
 
 
