@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 
 _encoders: dict[str, WordEncoder] = {}
 
