@@ -7,11 +7,13 @@ computed in integer units, in decimal(38,0), and divided once at the end.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rates are summed in millionths so that any wire value with up to 6 places is exact.
-RATE_UNITS_PER_ONE = 1_000_000
+# Completion rates from here on, sent by broken clients, are summed as doubles.
+LARGE_RATE = 1e6
 
 
 def _exact_quotient(a: Column, b: Column) -> Column:
@@ -40,19 +42,26 @@ def ratio_half_up(num: Column, den: Column, places: int = 3) -> Column:
     return F.when(d != 0, q / F.lit(float(scale)))
 
 
-def rate_units(rate: Column) -> Column:
-    """A rate in millionths as decimal(38,0); null when null, NaN or infinite."""
-    scaled = F.round(rate * F.lit(float(RATE_UNITS_PER_ONE)))
-    usable = rate.isNotNull() & ~F.isnan(rate) & (F.abs(scaled) < F.lit(1e30))
-    return F.when(usable, scaled.cast("decimal(38,0)"))
+def exact_rate(rate: Column) -> Column:
+    """A rate as a decimal with 18 places, exact for any rate a play can have; null beyond a million."""
+    return F.when(F.abs(rate) < LARGE_RATE, rate.cast("decimal(28,18)"))
+
+
+def large_rate(rate: Column) -> Column:
+    """A rate that is too large for `exact_rate`, as it is; null otherwise and for NaN."""
+    return F.when(~F.isnan(rate) & (F.abs(rate) >= LARGE_RATE), rate)
 
 
-def mean_units_half_up(units_sum: Column, units_count: Column, places: int = 3) -> Column:
-    """Mean of rates given the sum of their millionths and their count.
+def mean_half_up(exact_sum: Column, large_sum: Column, count: Column, places: int = 3) -> Column:
+    """Mean of rates from the sums of both kinds and the number of rates; null for none.
 
-    Rounded half up to `places` decimals; null when the count is 0.
+    Rounded half up to `places` decimals, exactly unless a large rate takes
+    part, whose own precision then limits the result.
     """
-    per_place = RATE_UNITS_PER_ONE // 10**places
-    den = units_count.cast("decimal(38,0)") * F.lit(per_place).cast("decimal(38,0)")
-    q = _half_up_div(units_sum.cast("decimal(38,0)"), den)
-    return F.when(units_count > 0, q / F.lit(float(10**places)))
+    step = count.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))
+    size = F.abs(exact_sum)
+    rest = F.pmod(size, step).cast("decimal(36,18)")
+    steps = ((size - rest) / step).cast("decimal(38,0)").cast("double") + F.when(rest + rest >= step, 1).otherwise(0)
+    exact = F.signum(exact_sum).cast("double") * steps / F.lit(float(10**places))
+    mixed = (large_sum + F.coalesce(exact_sum.cast("double"), F.lit(0.0))) / count
+    return F.when(count > 0, F.when(large_sum.isNull(), exact + F.lit(0.0)).otherwise(mixed))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 _DATE_TIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 _OFFSET = r"(Z|[+-]\d{2}:\d{2})"
 
-ISO_LOCAL_OR_OFFSET = f"^{_DATE_TIME}{_OFFSET}?$"
-ISO_WITH_OFFSET = f"^{_DATE_TIME}{_OFFSET}$"
+ISO_LOCAL_OR_OFFSET = rf"^{_DATE_TIME}{_OFFSET}?\z"
+ISO_WITH_OFFSET = rf"^{_DATE_TIME}{_OFFSET}\z"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """The UTC instant named by ISO 8601 text, or null."""
-    has_offset = text.rlike(f"{_OFFSET}$")
+    has_offset = text.rlike(rf"{_OFFSET}\z")
     zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_LOCAL_OR_OFFSET), F.try_to_timestamp(zoned))
 

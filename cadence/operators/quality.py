@@ -27,7 +27,7 @@ def unknown_device(device: Column) -> Column:
 
 
 def bad_country(country: Column) -> Column:
-    return F.coalesce(~country.rlike("^[A-Z]{2}$"), F.lit(True))
+    return F.coalesce(~country.rlike(r"^[A-Z]{2}\z"), F.lit(True))
 
 
 def rate_out_of_range(rate: Column) -> Column:

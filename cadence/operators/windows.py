@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.numeric import mean_units_half_up, rate_units, ratio_half_up
+from cadence.functions.numeric import exact_rate, large_rate, mean_half_up, ratio_half_up
 from cadence.schema import WINDOW
 
 ARTIST_KEYS = ["artist_id", "artist_name"]
@@ -36,15 +36,15 @@ def play_measures(listeners: str | None = "unique_listeners", completion: bool =
     """Aggregates of the window tables.
 
     play_count counts rows; listeners count distinct non-null user ids;
-    completion is carried as a sum of rate millionths and a count, so that it
-    can be merged before it is rounded.
+    completion is carried as sums of rates and a count, so that it can be
+    merged before it is rounded.
     """
     aggs = [F.count(F.lit(1)).alias("play_count")]
     if listeners:
         aggs.append(F.count_distinct(F.col("user_id")).alias(listeners))
     if completion:
-        units = rate_units(F.col("completion_rate"))
-        aggs += [F.sum(units).alias("_rate_sum"), F.count(units).alias("_rate_n")]
+        exact, large = exact_rate(F.col("completion_rate")), large_rate(F.col("completion_rate"))
+        aggs += [F.sum(exact).alias("_rate_sum"), F.sum(large).alias("_rate_large"), (F.count(exact) + F.count(large)).alias("_rate_n")]
     if skips:
         aggs.append(F.count_if(F.col("skipped") == F.lit(True)).alias("skip_count"))
     return aggs
@@ -54,8 +54,8 @@ def finish_measures(df: DataFrame, completion: bool = True, skip_rate: bool = Fa
     """Turns carried sums into rounded rates."""
     if completion:
         df = df.withColumn(
-            "avg_completion_rate", mean_units_half_up(F.col("_rate_sum"), F.col("_rate_n"))
-        ).drop("_rate_sum", "_rate_n")
+            "avg_completion_rate", mean_half_up(F.col("_rate_sum"), F.col("_rate_large"), F.col("_rate_n"))
+        ).drop("_rate_sum", "_rate_large", "_rate_n")
     if skip_rate:
         df = df.withColumn("skip_rate", ratio_half_up(F.col("skip_count"), F.col("play_count")))
     return df

@@ -70,7 +70,7 @@ def _window_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     stats = J.stream_window_stats(play_events(_messages(spark, tables_dir)), table)
     q = J.start_table_stream(stats, f"{table}_window_stats", f"{run}/table", f"{run}/checkpoint",
                              state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/table", stats, [*WINDOW_COLUMNS[table], "loaded_at"], batches=True)
 
 
@@ -110,7 +110,7 @@ def stream_land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = raw_documents(_messages(spark, tables_dir))
     q = J.start_file_stream(docs, "land_raw", f"{run}/raw", f"{run}/checkpoint",
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return spark.read.parquet(f"{run}/raw").select("partition", "offset", "raw_text", "raw_json", "consumed_at")
 
 
@@ -120,7 +120,7 @@ def stream_route_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = route_events(play_events(_messages(spark, tables_dir)))
     q = J.start_file_stream(routed, "route_skips", f"{run}/topics", f"{run}/checkpoint", partition_by=["topic"],
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/topics", routed, ["topic", "key", "value"])
 
 
@@ -133,7 +133,7 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     unique = J.stream_dedupe(play_events(_messages(spark, tables_dir)), DEDUPED_STREAM_COLUMNS)
     q = J.start_file_stream(unique, "dedupe", f"{run}/events", f"{run}/checkpoint",
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/events", unique, DEDUPED_STREAM_COLUMNS)
 
 
@@ -143,7 +143,7 @@ def stream_top_tracks_per_window(spark: SparkSession, tables_dir: str) -> DataFr
     counts = J.stream_track_counts(play_events(_messages(spark, tables_dir)))
     q = J.start_table_stream(counts, "top_tracks", f"{run}/table", f"{run}/checkpoint", transform=J.rank_closed_windows(10),
                              state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     cols = ["window_start", "window_end", "rank", "track_id", "track_name", "artist_name", "play_count"]
     like = counts.withColumn("rank", F.lit(0))
     return read_result(spark, f"{run}/table", like, cols, batches=True)
@@ -155,7 +155,7 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = J.stream_sessions(play_events(_messages(spark, tables_dir)))
     q = J.start_file_stream(sessions, "sessions", f"{run}/sessions", f"{run}/checkpoint",
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/sessions", sessions, sessions.columns)
 
 
@@ -168,7 +168,7 @@ def stream_enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q = J.start_file_stream(enriched, "enrich", f"{run}/plays", f"{run}/checkpoint",
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/plays", enriched, enriched.columns)
 
 
@@ -178,7 +178,7 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = window_quality_counts(J.watermarked(play_events(_messages(spark, tables_dir)), LATENESS))
     q = J.start_file_stream(counts, "quality", f"{run}/quality", f"{run}/checkpoint",
                             state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/quality", counts, counts.columns)
 
 
@@ -190,7 +190,7 @@ def stream_replay_raw_to_windows(spark: SparkSession, tables_dir: str) -> DataFr
     stats = J.stream_window_stats(events_from_json_text(raw, "raw_data"), "artist")
     q = J.start_table_stream(stats, "raw_replay", f"{run}/table", f"{run}/checkpoint",
                              state_partitions=_width(spark))
-    J.await_all(spark, [q])
+    J.await_all([q])
     return read_result(spark, f"{run}/table", stats, ARTIST_STATS_COLUMNS, batches=True)
 
 
@@ -210,14 +210,14 @@ def stream_progress_metrics(spark: SparkSession, tables_dir: str, chunks: int =
     use_utc(spark)
     run = new_run_dir(spark, "progress")
     _replayed_topic(spark, tables_dir, run, chunks)
-    queries = []
+    queries, progress = [], J.ProgressLog(spark)
     for table in ("artist", "track", "device"):
         src = read_message_file_stream(spark, f"{run}/topic", max_files_per_trigger=_width(spark))
         stats = J.stream_window_stats(play_events(src), table)
         queries.append(J.start_table_stream(stats, f"{table}_window_stats", f"{run}/{table}", f"{run}/checkpoint_{table}",
                                             state_partitions=_width(spark)))
-    J.await_all(spark, queries)
-    return J.progress_table(spark, queries)
+    J.await_all(queries)
+    return J.progress_table(spark, queries, progress)
 
 
 def watermark_drops(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
@@ -228,12 +228,12 @@ def watermark_drops(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Da
     """
     use_utc(spark)
     run = new_run_dir(spark, "watermark_drops")
-    src = _replayed_topic(spark, tables_dir, run, chunks)
+    src, progress = _replayed_topic(spark, tables_dir, run, chunks), J.ProgressLog(spark)
     stats = J.stream_window_stats(play_events(src), "artist")
     q = J.start_table_stream(stats, "artist_window_stats", f"{run}/table", f"{run}/checkpoint",
                              state_partitions=_width(spark))
-    J.await_all(spark, [q])
-    return J.progress_table(spark, [q]).select(
+    J.await_all([q])
+    return J.progress_table(spark, [q], progress).select(
         "batch_id", "watermark", "input_rows", "total_input_rows", "dropped_by_watermark", "state_rows"
     )
 

@@ -11,15 +11,17 @@ growing set; the second level carries sums and counts, not averages.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from cadence.functions.numeric import rate_units
+from cadence.functions.numeric import exact_rate, large_rate
 from cadence.operators.analytics import rank_within_windows
 from cadence.operators.events import has_id
 from cadence.operators.windows import ARTIST_KEYS, DEVICE_KEYS, TRACK_KEYS, finish_measures
@@ -38,6 +40,9 @@ WINDOW_TABLES = {
 
 BOUNDED = {"availableNow": True}
 LIVE = {"processingTime": "30 seconds"}
+POLL_SECONDS = 0.2
+# How long a finished query's last progress report may take to arrive.
+REPORT_SECONDS = 30
 
 
 def watermarked(events: DataFrame, lateness: str = LATENESS, time_col: str = "event_time") -> DataFrame:
@@ -56,13 +61,13 @@ def stream_window_stats(events: DataFrame, table: str, duration: str = WINDOW, l
     wm = watermarked(events, lateness)
     level1_aggs = [F.count(F.lit(1)).alias("n")]
     if completion:
-        units = rate_units(F.col("completion_rate"))
-        level1_aggs += [F.sum(units).alias("s"), F.count(units).alias("c"),
+        exact, large = exact_rate(F.col("completion_rate")), large_rate(F.col("completion_rate"))
+        level1_aggs += [F.sum(exact).alias("s"), F.sum(large).alias("l"), (F.count(exact) + F.count(large)).alias("c"),
                         F.count_if(F.col("skipped") == F.lit(True)).alias("k")]
     per_user = wm.groupBy(F.window("event_time", duration).alias("w"), *keys, "user_id").agg(*level1_aggs)
     level2_aggs = [F.sum("n").alias("play_count"), F.count("user_id").alias(listeners)]
     if completion:
-        level2_aggs += [F.sum("s").alias("_rate_sum"), F.sum("c").alias("_rate_n"), F.sum("k").alias("skip_count")]
+        level2_aggs += [F.sum("s").alias("_rate_sum"), F.sum("l").alias("_rate_large"), F.sum("c").alias("_rate_n"), F.sum("k").alias("skip_count")]
     per_key = per_user.groupBy(F.window(F.window_time("w"), duration).alias("window"), *keys).agg(*level2_aggs)
     flat = per_key.select(
         F.col("window.start").cast("timestamp_ntz").alias("window_start"),
@@ -185,44 +190,73 @@ def start_file_stream(df: DataFrame, name: str, path: str, checkpoint: str, trig
     return start_with_state_partitions(df, writer.start, state_partitions)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Runs queries until one fails, then stops them all; bounded runs end one by one.
+def await_all(queries: list[StreamingQuery], live: bool = False) -> None:
+    """Waits for the given queries, and for no others of the session.
 
-    A failed query stops the others and the failure is raised; each query
-    resumes from its own checkpoint when started again.
+    Bounded queries each run to their end. With `live`, the first one that
+    ends, for whatever reason, stops the others. A failure stops the others in
+    either case and is raised; each query resumes from its own checkpoint when
+    started again.
     """
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        failed = [q for q in pending if not q.isActive and q.exception() is not None]
-        if failed:
+        ended = [q for q in pending if not q.isActive]
+        if not ended:
+            time.sleep(POLL_SECONDS)
+            continue
+        failed = next((q for q in ended if q.exception() is not None), None)
+        pending = [q for q in pending if q not in ended]
+        if failed or live:
             for q in pending:
-                if q.isActive:
-                    q.stop()
-            raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
-        pending = [q for q in pending if q.isActive]
+                q.stop()
+            pending = []
+        if failed:
+            raise RuntimeError(f"streaming query {failed.name} failed: {failed.exception()}")
 
 
-def progress_table(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    """Per query and micro-batch: input rows, running total, watermark, state rows and late drops.
+class ProgressLog(StreamingQueryListener):
+    """Keeps a small row of every progress report from when it is added; queries themselves keep only the latest."""
 
-    Built from the queries' progress reports, one small row per batch.
-    """
+    def __init__(self, spark: SparkSession):
+        self.rows: dict[str, list[tuple]] = {}
+        self.ended: set[str] = set()
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        self.rows.setdefault(str(event.runId), [])
+
+    def onQueryProgress(self, event) -> None:
+        p = json.loads(event.progress.json)
+        states = p.get("stateOperators", [])
+        self.rows.setdefault(p["runId"], []).append((
+            int(p["batchId"]), int(p.get("numInputRows", 0)), (p.get("eventTime") or {}).get("watermark"),
+            sum(int(o.get("numRowsTotal", 0)) for o in states),
+            sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in states),
+            int((p.get("sink") or {}).get("numOutputRows", -1)),
+        ))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+
+    def reports(self, query: StreamingQuery) -> list[tuple]:
+        """All reports of a query; for one that has ended, waits until the last has arrived."""
+        deadline = time.monotonic() + REPORT_SECONDS
+        while not query.isActive and str(query.runId) not in self.ended and time.monotonic() < deadline:
+            time.sleep(POLL_SECONDS)
+        return list(self.rows.get(str(query.runId), []))
+
+
+def progress_table(spark: SparkSession, queries: list[StreamingQuery], progress: ProgressLog) -> DataFrame:
+    """Per query and micro-batch: input rows, running total, watermark, state rows and late drops."""
     rows = []
     for q in queries:
         total = 0
-        for p in q.recentProgress:
-            n = int(p.get("numInputRows", 0))
+        for batch_id, n, *rest in progress.reports(q):
             total += n
-            ops = p.get("stateOperators", [])
-            wm = (p.get("eventTime") or {}).get("watermark")
-            rows.append((
-                q.name, int(p["batchId"]), n, total, wm,
-                sum(int(o.get("numRowsTotal", 0)) for o in ops),
-                sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops),
-                int((p.get("sink") or {}).get("numOutputRows", -1)),
-            ))
+            rows.append((q.name, batch_id, n, total, *rest))
     schema = ("query string, batch_id bigint, input_rows bigint, total_input_rows bigint, watermark string, "
               "state_rows bigint, dropped_by_watermark bigint, output_rows bigint")
     df = spark.createDataFrame(rows, schema)

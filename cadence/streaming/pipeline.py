@@ -74,15 +74,15 @@ def run_window_pipeline(spark: SparkSession, messages: Callable[[], DataFrame],
     events first; a live run keeps the four queries running together.
     """
     use_utc(spark)
+    bounded = bool(trigger) and "availableNow" in trigger
     if not decode_once:
         queries = start_window_pipeline(spark, messages, root, trigger, state_partitions)
-        J.await_all(spark, queries)
+        J.await_all(queries, live=not bounded)
         return queries
     landing = start_decoded_landing(spark, messages, root, trigger, state_partitions)
-    bounded = bool(trigger) and "availableNow" in trigger
     if bounded:
-        J.await_all(spark, [landing])
+        J.await_all([landing])
     tables = start_window_tables(spark, lambda: decoded_events_stream(spark, root), root, trigger, state_partitions)
     queries = tables if bounded else [landing, *tables]
-    J.await_all(spark, queries)
+    J.await_all(queries, live=not bounded)
     return [landing, *tables]

@@ -9,11 +9,13 @@ from cadence.schema import LANDED_SCHEMA, MESSAGE_SCHEMA, PLAY_TOPIC
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = PLAY_TOPIC,
-                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = 1000,
+                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
                       min_partitions: int | None = None) -> DataFrame:
     """Subscribes to a topic; rows have the message envelope (key, value, topic, partition, ...).
 
-    `max_offsets_per_trigger` caps each micro-batch. `min_partitions` splits
+    `max_offsets_per_trigger` caps each micro-batch; without it a batch takes all
+    that has arrived. Set it, if at all, well above what arrives per trigger
+    interval, or the stream falls behind the topic. `min_partitions` splits
     topic partitions into more Spark tasks (by default one per core), so a
     topic with few partitions still decodes on every core. Needs the Kafka
     connector on the classpath.

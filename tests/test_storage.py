@@ -57,7 +57,7 @@ def test_raw_landing_keeps_bad_values_and_restarts_without_loss(spark, scratch_d
 
     def run():
         docs = raw_documents(read_message_file_stream(spark, src))
-        J.await_all(spark, [J.start_file_stream(docs, "land", out, cp)])
+        J.await_all([J.start_file_stream(docs, "land", out, cp)])
 
     run()
     messages(spark, second, start_offset=10).write.mode("append").parquet(src)

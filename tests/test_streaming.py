@@ -37,7 +37,7 @@ def _run(spark, source, table, checkpoint, kind="artist", dedupe=False):
     if dedupe:
         events = J.stream_dedupe(events, events.columns)
     stats = J.stream_window_stats(events, kind)
-    J.await_all(spark, [J.start_table_stream(stats, "trace", table, checkpoint)])
+    J.await_all([J.start_table_stream(stats, "trace", table, checkpoint)])
     return read_micro_batches(spark, table)
 
 
@@ -69,7 +69,7 @@ def test_restart_drops_rows_for_windows_the_first_run_closed(spark, scratch_dir)
 def test_stream_equals_batch_on_closed_windows(spark, small_tables, scratch_dir, table, batch_job):
     src = read_message_file_stream(spark, small_tables, "play_messages.parquet")
     stats = J.stream_window_stats(play_events(src), table)
-    J.await_all(spark, [J.start_table_stream(stats, table, f"{scratch_dir}/t", f"{scratch_dir}/c")])
+    J.await_all([J.start_table_stream(stats, table, f"{scratch_dir}/t", f"{scratch_dir}/c")])
     stream = read_micro_batches(spark, f"{scratch_dir}/t")
     events = play_events(read_messages(spark, small_tables))
     closed = events.select((F.max("event_time") - F.expr("INTERVAL 2 MINUTES")).cast("timestamp_ntz")).first()[0]
@@ -84,7 +84,7 @@ def test_stream_dedupe_keeps_one_per_id_and_all_idless(spark, scratch_dir):
     messages(spark, docs).write.parquet(source)
     events = play_events(read_message_file_stream(spark, source))
     unique = J.stream_dedupe(events, ["event_id", "user_id", "event_time"])
-    J.await_all(spark, [J.start_file_stream(unique, "dedupe", f"{scratch_dir}/out", f"{scratch_dir}/cp")])
+    J.await_all([J.start_file_stream(unique, "dedupe", f"{scratch_dir}/out", f"{scratch_dir}/cp")])
     ids = sorted((r["event_id"] or "-") for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert ids == ["-", "-", "-", "a"]
 
@@ -136,3 +136,41 @@ def test_pipeline_gives_the_same_tables_with_or_without_decoding_once(spark, sma
         b = read_micro_batches(spark, f"{scratch_dir}/direct/{table}").drop("loaded_at", "query_id", "batch_id", "attempt")
         assert spark_rows(a) == spark_rows(b), table
         assert a.count() > 0
+
+
+def rate_stream(spark, scratch_dir, name, fail=False):
+    """A live query on Spark's own test source, which fails on its first row if asked to."""
+    rows = spark.readStream.format("rate").load()
+    checked = rows.select(F.raise_error(F.lit("made to fail")).cast("string").alias("x")) if fail else rows
+    return checked.writeStream.queryName(name).format("noop").option("checkpointLocation", f"{scratch_dir}/{name}").start()
+
+
+def test_a_failure_stops_the_other_queries_and_leaves_no_trace(spark, scratch_dir):
+    good, bad = rate_stream(spark, scratch_dir, "good"), rate_stream(spark, scratch_dir, "bad", fail=True)
+    with pytest.raises(RuntimeError, match="bad failed"):
+        J.await_all([good, bad])
+    assert not good.isActive
+    later = rate_stream(spark, scratch_dir, "later")
+    later.stop()
+    J.await_all([later])
+
+
+def test_stopping_one_live_query_stops_all(spark, scratch_dir):
+    first, second = rate_stream(spark, scratch_dir, "first"), rate_stream(spark, scratch_dir, "second")
+    first.stop()
+    J.await_all([first, second], live=True)
+    assert not second.isActive
+
+
+def test_progress_totals_outlast_the_reports_a_query_keeps(spark, scratch_dir):
+    for i in range(8):
+        spark.range(i + 1).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/rows")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        progress = J.ProgressLog(spark)
+        rows = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/rows")
+        query = rows.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/cp").trigger(availableNow=True).start()
+        J.await_all([query])
+        assert J.progress_table(spark, [query], progress).agg({"total_input_rows": "max"}).first()[0] == 36
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")

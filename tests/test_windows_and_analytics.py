@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import analytics as A
@@ -140,3 +141,12 @@ def test_quality_rules_on_odd_rows(spark):
     assert report["skip_mismatch"] == (4, 1)
     breaches = Q.enforce_quality(Q.check_event_quality(decode_messages(messages(spark, rows))), {"bad_time": 0.1})
     assert len(breaches) == 1
+
+
+@pytest.mark.parametrize("rates, mean", [
+    ([1e16], 1e16), ([1e20], 1e20), ([1e25, 0.5], 5e24), ([0.0004999999], 0.0), ([0.0005], 0.001), ([0.001, 0.002], 0.002),
+    ([-0.001, -0.002], -0.002), ([0.333, None], 0.333), ([None], None), ([999999.9996], 1e6),
+])
+def test_mean_completion_of_any_rate(spark, rates, mean):
+    rows = [event(event_id=str(i), completion_rate=rate) for i, rate in enumerate(rates)]
+    assert W.artist_window_stats(play_events(messages(spark, rows))).first()["avg_completion_rate"] == mean
