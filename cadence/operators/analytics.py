@@ -183,7 +183,7 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
     keyed = events.filter(has_id(F.col("event_id")))
     report = keyed.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
         F.min("arrival_time").alias("first_arrival"),
         F.max("arrival_time").alias("last_arrival"),
     )

@@ -81,7 +81,8 @@ DEDUPED_COLUMNS = ["partition", "offset", "event_id", "user_id", "track_id", "ar
 
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id, the earliest copy; id-less events all kept."""
-    return E.dedupe_events(load_events(spark, tables_dir), DEDUPED_COLUMNS)
+    events = load_events(spark, tables_dir).select(*DEDUPED_COLUMNS, "arrival_time")
+    return E.dedupe_events(events, DEDUPED_COLUMNS)
 
 
 PARSE_EVENTS_SQL = PLAY_EVENTS_SQL + f"""
