@@ -10,15 +10,15 @@ over a space, so words are searched one by one and the frequent ones once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
-from cadence.llm.tokens import WordEncoder, broadcast_file, list_array, shared_encoder
+from cadence.llm.tokens import DOCUMENTS, WordEncoder, broadcast_file, cut_ids, shared_encoder
 from cadence.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -28,6 +28,9 @@ MARKER = "▁".encode()
 SPACE = b" "
 # What a character without a piece costs beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
+# Words of at most so many bytes are searched side by side, so many at a time.
+SHORT_WORD = 48
+SIDE_BY_SIDE = 8192
 
 
 @dataclass
@@ -111,6 +114,8 @@ class Segmenter:
         self.table = table
         self.trie = DoubleArrayTrie({piece: i for i, piece in enumerate(table.pieces) if piece and SPACE not in piece[1:]})
         self.unknown = min(table.scores) - UNKNOWN_PENALTY
+        self.arrays = [np.array(values, np.int32) for values in (self.trie.base, self.trie.check, self.trie.value)]
+        self.scores, self.byte_ids = np.array(table.scores), np.array(table.byte_ids, np.int32)
 
     def split(self, word: bytes) -> list[int]:
         """Ids of the best path through `word`; the earlier, shorter piece wins a tie."""
@@ -144,12 +149,67 @@ class Segmenter:
             end = start
         return ids[::-1]
 
+    def split_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What `split` finds, for many short words at once: all ids in order, and where each word's ids end."""
+        (base, check, value), scores = self.arrays, self.scores
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        longest = int(sizes.max())
+        letters = np.frombuffer(b"".join([word.ljust(longest, b"\0") for word in words]), np.uint8).reshape(-1, longest)
+        widths = np.select([letters < 0xC0, letters < 0xE0, letters < 0xF0], [1, 2, 3], 4)
+        following = np.minimum(np.arange(longest) + widths, sizes[:, None])
+        best = np.full((len(words), longest + 1), -np.inf)
+        came_from, piece = np.zeros(best.shape, np.int64), np.full(best.shape, -1, np.int32)
+        best[:, 0] = 0.0
+        for start in range(longest):
+            opened = np.flatnonzero((best[:, start] > -np.inf) & (sizes > start))
+            known = np.zeros(len(words), dtype=bool)
+            rows, states = opened, np.zeros(len(opened), np.int32)
+            for end in range(start + 1, longest + 1):
+                places = base[states] + letters[rows, end - 1]
+                on = (check[places] == states) & (sizes[rows] >= end)
+                rows, states = rows[on], places[on]
+                if not len(rows):
+                    break
+                found = value[states]
+                ending, found = rows[found >= 0], found[found >= 0]
+                known[ending] |= following[ending, start] == end
+                total = best[ending, start] + scores[found]
+                better = total > best[ending, end]
+                chosen = ending[better]
+                best[chosen, end], came_from[chosen, end], piece[chosen, end] = total[better], start, found[better]
+            rows = opened[~known[opened]]
+            ends, total = following[rows, start], best[rows, start] + self.unknown
+            better = total > best[rows, ends]
+            rows, ends = rows[better], ends[better]
+            best[rows, ends], came_from[rows, ends], piece[rows, ends] = total[better], start, -1
+        ids = np.full(letters.shape, -1, np.int32)
+        rows, ends = np.arange(len(words)), sizes
+        while len(rows):
+            starts, found = came_from[rows, ends], piece[rows, ends]
+            ids[rows, ends - 1] = found
+            for back in range(1, 5):
+                spelled = (found < 0) & (ends - back >= starts)
+                at = rows[spelled], ends[spelled] - back
+                ids[at] = self.byte_ids[letters[at]]
+            rows, ends = rows[starts > 0], starts[starts > 0]
+        return ids[ids >= 0], np.cumsum((ids >= 0).sum(axis=1))
+
 
 def piece_encoder(model: bytes) -> WordEncoder:
     segmenter = Segmenter(read_pieces(model))
 
-    def encode(words: list[str]) -> Iterable[np.ndarray]:
-        return (np.array(segmenter.split(SPACE + word.encode("utf-8", "replace")), dtype=np.int32) for word in words)
+    def encode(words: list[str]) -> list[bytes]:
+        spelled = [SPACE + word.encode("utf-8", "replace") for word in words]
+        found = [b""] * len(words)
+        short = [i for i, word in enumerate(spelled) if len(word) <= SHORT_WORD]
+        for first in range(0, len(short), SIDE_BY_SIDE):
+            group = short[first:first + SIDE_BY_SIDE]
+            for i, ids in zip(group, cut_ids(*segmenter.split_short([spelled[i] for i in group]))):
+                found[i] = ids
+        for i, word in enumerate(spelled):
+            if len(word) > SHORT_WORD:
+                found[i] = np.array(segmenter.split(word), dtype=np.int32).tobytes()
+        return found
 
     return WordEncoder(encode)
 
@@ -163,10 +223,10 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     model = broadcast_file(documents.sparkSession, model_path)
 
     def work(ids, texts):
-        encode = shared_encoder(model, piece_encoder)
-        return [ids, list_array([encode(text.split(" ") if text else []) for text in texts])]
+        filled = pc.if_else(pc.equal(texts, ""), None, texts)
+        return [ids, shared_encoder(model, piece_encoder)(pc.split_pattern(filled, " "))]
 
-    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "piece_ids": "array<int>"}, work)
+    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "piece_ids": "array<int>"}, work, arrow=True, rows=DOCUMENTS)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

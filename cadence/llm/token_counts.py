@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
-from cadence.llm.tokens import broadcast_file, library_encoder, shared_encoder, words_of
+from cadence.llm.tokens import DOCUMENTS, broadcast_file, library_encoder, shared_encoder, words_of
 from cadence.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -30,10 +32,10 @@ def document_lengths(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     model = broadcast_file(documents.sparkSession, tokenizer_path)
 
     def work(ids, texts):
-        encode = shared_encoder(model, library_encoder)
-        return [ids, [len(encode(words_of(text))) for text in texts]]
+        encoded = shared_encoder(model, library_encoder)(words_of(texts))
+        return [ids, pc.cast(pc.list_value_length(encoded), pa.int64())]
 
-    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "n_tokens": "long"}, work)
+    return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "n_tokens": "long"}, work, arrow=True, rows=DOCUMENTS)
 
 
 def context_table(lengths: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
-from cadence.llm.tokens import broadcast_file, library_encoder, list_array, shared_encoder, words_of
+from cadence.llm.tokens import DOCUMENTS, broadcast_file, library_encoder, shared_encoder, words_of
 from cadence.session import new_run_dir
 from cadence.sources.tables import read_table
 
@@ -45,15 +45,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     out by ranges of doc_id and sorted, so the files follow each other.
     """
     model = broadcast_file(documents.sparkSession, tokenizer_path)
-    end = np.array([end_id], dtype=np.int32)
 
     def work(ids, texts):
-        encode = shared_encoder(model, library_encoder)
-        rows = [np.concatenate([encode(words_of(text)), end]) for text in texts]
-        return [ids, [len(row) for row in rows], list_array(rows)]
+        encoded = shared_encoder(model, library_encoder)(words_of(texts))
+        bounds = np.asarray(encoded.offsets)
+        ended = np.insert(np.asarray(encoded.values), bounds[1:], end_id)
+        bounds = bounds + np.arange(len(bounds), dtype=np.int32)
+        return [ids, pa.array(np.diff(bounds), pa.int64()), pa.ListArray.from_arrays(bounds, ended)]
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = map_columns(ordered, {"doc_id": "long", "n_tokens": "long", "ids": "array<int>"}, work)
+    encoded = map_columns(ordered, {"doc_id": "long", "n_tokens": "long", "ids": "array<int>"}, work, arrow=True, rows=DOCUMENTS)
     encoded.write.options(**LAYOUT).parquet(path)
 
 
