@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 KNOWN_WORDS = 1 << 20
 # Documents encoded together: the more of them, the fewer different words among all.
-DOCUMENTS = 2048
+DOCUMENTS = 1024
 # New words go to the tokenizer in texts of so many, which costs less than a text for each.
 WORDS_PER_TEXT = 256
 
