@@ -27,6 +27,36 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(as_map.isNotNull(), F.lit(False))
 
 
+# Follows the text in `is_json`; JSON text can't hold this control character outside its escapes.
+_AFTER_TEXT = "\x01"
+
+
+def is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value, repeated keys allowed.
+
+    Spark's readers stop after the first value and ignore what follows. Here
+    the text is read as the first of two array elements, so anything after
+    the value breaks the array or changes its length.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"\\u0001"]')), T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce((F.size(both) == 2) & (both[1] == F.lit(_AFTER_TEXT)), F.lit(False))
+
+
+def ends_with_its_object(text: Column) -> Column:
+    """True when nothing follows the object that a reader found at the start of the text.
+
+    An object whose only closing brace is the last character ends there, so
+    most texts are not read again.
+    """
+    return F.when(F.instr(text, "}") == F.length(text), F.lit(True)).otherwise(is_json(text))
+
+
+def json_document(text: Column) -> Column:
+    """The text as a VARIANT; null when it isn't one JSON value, or repeats a key, which a VARIANT can't hold."""
+    document = F.try_parse_json(text)
+    return F.when(document.isNotNull() & ends_with_its_object(text), document)
+
+
 def first_present(*cols: Column) -> Column:
     """First value that is neither null nor the empty string."""
     return F.coalesce(*[F.when(c != F.lit(""), c) for c in cols])

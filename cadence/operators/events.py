@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.numeric import ratio_half_up
-from cadence.functions.text import is_json_object, utf8_text
+from cadence.functions.text import ends_with_its_object, is_json_object, utf8_text
 from cadence.functions.timeparse import parse_iso_instant
 from cadence.schema import PLAY_FIELD_NAMES, PLAY_SCHEMA, PLAY_TOPIC, SKIP_TOPIC, STORED_FIELD_NAMES
 
@@ -39,15 +39,15 @@ def parse_payload(text: Column) -> Column:
 
 
 def is_object_payload(text: Column, payload: Column) -> Column:
-    """True when `text` is one JSON object, given its parsed `payload`.
+    """True when `text` is one JSON object and nothing else, given its parsed `payload`.
 
-    Only values that failed the typed parse are re-checked, so well-formed
-    events are parsed once.
+    Only values that failed the typed parse, or hold a closing brace before
+    their end, are re-checked, so ordinary events are parsed once.
     """
     return (
         F.when(text.isNull() | payload.isNull(), F.lit(False))
-        .when(payload[_MALFORMED].isNull(), F.lit(True))
-        .otherwise(is_json_object(text))
+        .when(payload[_MALFORMED].isNull(), ends_with_its_object(text))
+        .otherwise(is_json_object(text) & ends_with_its_object(text))
     )
 
 

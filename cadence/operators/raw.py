@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.text import utf8_text
+from cadence.functions.text import is_json, json_document, utf8_text
 from cadence.operators.events import events_from_json_text, has_id
 
 
@@ -22,7 +22,7 @@ def raw_documents(messages: DataFrame, clock: Column | None = None) -> DataFrame
     return messages.select(
         "topic", "partition", "offset",
         text.alias("raw_text"),
-        F.try_parse_json(text).alias("raw_json"),
+        json_document(text).alias("raw_json"),
         stamp.alias("consumed_at"),
     )
 
@@ -31,7 +31,7 @@ def raw_event_count(landed: DataFrame) -> DataFrame:
     """One row: landed rows, rows that are JSON, first and last load time."""
     return landed.agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.try_parse_json(F.col("raw_data")).isNotNull()).alias("documents"),
+        F.count_if(is_json(F.col("raw_data"))).alias("documents"),
         F.min("consumed_at").alias("first_consumed"),
         F.max("consumed_at").alias("last_consumed"),
     )
@@ -49,7 +49,7 @@ def query_raw_events(landed: DataFrame, any_of: tuple[str, ...] = ("app_version"
     Fields outside the play schema are reached through the VARIANT document;
     `fields` are read as text, null when absent.
     """
-    doc = F.try_parse_json(F.col("raw_data"))
+    doc = json_document(F.col("raw_data"))
     staged = landed.withColumn("_doc", doc)
     present = [F.variant_get(F.col("_doc"), f"$.{f}", "variant").isNotNull() for f in any_of]
     hit = F.coalesce(present[0] if len(present) == 1 else _any(present), F.lit(False))
