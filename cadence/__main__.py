@@ -1,7 +1,12 @@
-"""Command line: list the jobs, or run one over a folder of tables and write its result.
+"""Command line: list the jobs, run one over stored tables, or start a live job.
 
     python -m cadence list
     python -m cadence run artist_window_stats --tables /data/tables --out /data/marts/artist_windows
+    python -m cadence stream windows --kafka broker:9092 --out /data/live
+    python -m cadence stream raw --messages /data/messages --out /data/raw
+
+A live job runs until it is stopped, and goes on from there when it is started
+again with the same --out. With --once it ends when it has read what is there.
 """
 
 from __future__ import annotations
@@ -13,7 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators.raw import raw_documents
 from cadence.plans import analytics, catalog, events, raw, streams, windows
+from cadence.session import apply_scale_settings
+from cadence.streaming.jobs import BOUNDED, LIVE, await_all, start_file_stream
+from cadence.streaming.pipeline import run_window_pipeline
+from cadence.streaming.sources import read_kafka_stream, read_message_file_stream
 
 MODULES = (windows, events, analytics, catalog, raw, streams)
 
@@ -31,6 +41,16 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def run_live(spark: SparkSession, job: str, messages: Callable[[], DataFrame], out: str, once: bool) -> None:
+    """Runs the window tables ('windows') or the landing of whole messages ('raw') until they end or fail."""
+    trigger = BOUNDED if once else LIVE
+    if job == "windows":
+        run_window_pipeline(spark, messages, out, trigger=trigger)
+    else:
+        landing = start_file_stream(raw_documents(messages()), "raw_events", f"{out}/raw_events", f"{out}/_checkpoints/raw_events", trigger=trigger)
+        await_all([landing], live=not once)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m cadence", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +59,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding play_messages.parquet and the other tables")
     run.add_argument("--out", required=True, help="new folder for the result; it must not exist")
+    stream = sub.add_parser("stream", help="start a live job, or go on with it")
+    stream.add_argument("job", choices=["windows", "raw"], help="window tables, or whole messages as raw documents")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers of the cluster that holds the play-events topic")
+    source.add_argument("--messages", help="folder to which Parquet files of messages are added")
+    stream.add_argument("--out", required=True, help="folder for the tables and their checkpoints")
+    stream.add_argument("--once", action="store_true", help="end after reading what has arrived")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -47,9 +74,21 @@ def main(argv: list[str] | None = None) -> int:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.command == "stream":
+        spark = SparkSession.builder.appName(f"cadence-{args.job}").getOrCreate()
+        apply_scale_settings(spark)
+
+        def messages() -> DataFrame:
+            if args.messages:
+                return read_message_file_stream(spark, args.messages)
+            return read_kafka_stream(spark, args.kafka, starting_offsets="earliest")
+
+        run_live(spark, args.job, messages, args.out, args.once)
+        return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job}; see `python -m cadence list`")
     spark = SparkSession.builder.appName(f"cadence-{args.job}").getOrCreate()
+    apply_scale_settings(spark)
     available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 

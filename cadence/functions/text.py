@@ -27,7 +27,7 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(as_map.isNotNull(), F.lit(False))
 
 
-# Follows the text in `is_json`; JSON text can't hold this control character outside its escapes.
+# The array element that follows the text in `is_json`.
 _AFTER_TEXT = "\x01"
 
 

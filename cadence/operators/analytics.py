@@ -9,7 +9,6 @@ from cadence.functions.numeric import ratio_half_up
 from cadence.operators.events import has_id, play_outcome
 from cadence.operators.windows import TRACK_KEYS, tumbling_window
 from cadence.schema import SESSION_GAP_SECONDS, WINDOW
-from cadence.session import shared_root
 
 
 def _asc(cols: list[str]) -> list[Column]:
@@ -49,77 +48,44 @@ def top_rows(df: DataFrame, order: list[Column], k: int, columns: list[str]) ->
     return ranked.select("rank", *columns)
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                  chunk_seconds: int = 3600) -> DataFrame:
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Listening sessions per user: plays at most `gap_seconds` apart.
 
     A gap of exactly the limit merges. One row per session with its first
     play, last play plus the gap, plays, skips and listened milliseconds.
 
-    No user's plays are gathered in one task. Sessions are first found within
-    (user, time chunk). A chunk is at least as long as the gap, so a chunk's
-    first session can only continue the last session of the chunk just
-    before it: that link is an equi-join of per-chunk summaries. Chains of
-    linked chunks are labelled by a per-user running maximum over those
-    summaries, whose length is bounded by elapsed time, not by plays.
+    Time is cut into buckets as long as the gap, so a user's plays in one
+    bucket always share a session. They are summed up before any window: the
+    sessions are found over one row per user and bucket, whose number is
+    bounded by elapsed time, not by plays.
     """
     gap_us = gap_seconds * 1_000_000
-    chunk_us = max(chunk_seconds, gap_seconds) * 1_000_000
     timed = events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id",
-        F.unix_micros(F.col("event_time")).alias("t"),
-        F.col("skipped"),
-        F.col("played_ms"),
-    ).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)))
-
-    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("t")
-    starts = timed.withColumn(
-        "new", F.coalesce((F.col("t") - F.lag("t").over(in_chunk)) > gap_us, F.lit(True)).cast("int")
-    ).withColumn("idx", F.sum("new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    local = starts.groupBy("user_id", "chunk", "idx").agg(
+        "user_id", F.unix_micros(F.col("event_time")).alias("t"), "skipped", "played_ms"
+    )
+    buckets = timed.groupBy("user_id", F.floor(F.col("t") / F.lit(gap_us)).alias("bucket")).agg(
         F.min("t").alias("first"),
         F.max("t").alias("last"),
         F.count(F.lit(1)).alias("plays"),
         F.count_if(F.col("skipped") == F.lit(True)).alias("skips"),
         F.sum(F.col("played_ms").cast("long")).alias("listened"),
     )
-    # The chunk-local sessions feed both the chunk summaries and the final
-    # grouping; checkpointing them keeps the events from being read twice.
-    shared_root(events.sparkSession)
-    local = local.checkpoint(eager=True)
-
-    summary = local.groupBy("user_id", "chunk").agg(
-        F.max("idx").alias("n"), F.min("first").alias("chunk_first"), F.max("last").alias("chunk_last")
-    )
-    before = summary.select("user_id", (F.col("chunk") + 1).alias("chunk"), F.col("chunk_last").alias("prev_last"))
-    linked = summary.join(before, ["user_id", "chunk"], "left").withColumn(
-        "link", F.coalesce((F.col("chunk_first") - F.col("prev_last")) <= gap_us, F.lit(False))
-    )
-    # A chunk breaks a chain unless it is one session that continues the last chunk.
-    breaks = ~((F.col("n") == 1) & F.col("link"))
-    so_far = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
-    start_of_last = F.max(F.when(breaks, F.struct(F.col("chunk").alias("c"), F.col("n").alias("i")))).over(so_far)
-    chains = linked.withColumn("end_start", start_of_last)
-    carried = chains.select("user_id", (F.col("chunk") + 1).alias("chunk"), F.col("end_start").alias("prev_start"))
-    keys = chains.join(carried, ["user_id", "chunk"], "left").select("user_id", "chunk", "link", "prev_start")
-
-    own = F.struct(F.col("chunk").alias("c"), F.col("idx").alias("i"))
-    labelled = local.join(keys, ["user_id", "chunk"]).withColumn(
-        "session", F.when((F.col("idx") == 1) & F.col("link"), F.col("prev_start")).otherwise(own)
-    )
-    sessions = labelled.groupBy("user_id", "session").agg(
+    by_time = Window.partitionBy("user_id").orderBy("bucket")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(by_time) > gap_us, F.lit(True))
+    numbered = buckets.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(by_time))
+    sessions = numbered.groupBy("user_id", "session").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.sum("plays").alias("plays"),
         F.sum("skips").alias("skips"),
-        F.coalesce(F.sum("listened"), F.lit(0)).cast("long").alias("listened_ms"),
+        F.coalesce(F.sum("listened"), F.lit(0)).alias("listened_ms"),
     )
     return sessions.select(
         "user_id",
         F.timestamp_micros(F.col("first")).alias("session_start"),
         F.timestamp_micros(F.col("last") + F.lit(gap_us)).alias("session_end"),
-        F.col("plays").cast("long"),
-        F.col("skips").cast("long"),
+        "plays",
+        "skips",
         "listened_ms",
     )
 

@@ -47,7 +47,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 # Settings for large inputs. AQE starts from many shuffle partitions and
 # coalesces them to about the advisory size, splits skewed join partitions,
 # and scans read splits of at most 128 MB; window and session state lives
-# in RocksDB so it can exceed executor memory.
+# in RocksDB so it can exceed executor memory; streamed sessions are merged
+# within each task before they are shuffled, so a busy user sends few rows.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -55,6 +56,7 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "134217728",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

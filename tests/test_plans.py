@@ -48,6 +48,12 @@ def test_enrichment_broadcasts_the_checked_catalog(spark, small_tables):
     assert "BroadcastHashJoin" in _plan(catalog.enrich_plays(spark, small_tables))
 
 
+def test_sessions_sum_up_plays_before_any_window(spark, small_tables):
+    plan = _plan(analytics.user_sessions(spark, small_tables))
+    assert "HashAggregate" in plan[plan.rindex("Window ["):]
+    assert "Join" not in plan
+
+
 def test_rankings_limit_before_the_shuffle(spark, small_tables):
     assert "WindowGroupLimit" in _plan(analytics.top_tracks_per_window(spark, small_tables))
     assert "TakeOrderedAndProject" in _plan(analytics.latest_artist_windows(spark, small_tables))

@@ -67,7 +67,7 @@ def _brute_sessions(plays, gap_s):
                   for s in out)
 
 
-def test_sessions_example_and_brute_force_across_chunks(spark):
+def test_sessions_example_and_brute_force(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     example = [event(event_id=str(i), user_id="u", timestamp=_iso(t0 + dt.timedelta(seconds=s)))
                for i, s in enumerate([0, 1800, 3601])]
@@ -78,7 +78,7 @@ def test_sessions_example_and_brute_force_across_chunks(spark):
     plays, rows = [], []
     for i in range(600):
         u = rnd.choice(["u1", "u2", "u3", None])
-        # Bursts and quiet hours, so sessions span chunk borders and whole chunks.
+        # Bursts and quiet hours, so sessions span bucket borders and whole buckets.
         base = rnd.choice([0, 3600, 3 * 3600, 9 * 3600])
         t = t0 + dt.timedelta(seconds=base + rnd.randint(0, 5 * 3600 if base == 0 else 1800))
         skipped = rnd.choice([True, False, None])
@@ -87,11 +87,11 @@ def test_sessions_example_and_brute_force_across_chunks(spark):
         if u is not None:
             plays.append((u, t.replace(tzinfo=None), skipped, played))
     events = play_events(messages(spark, rows))
-    for chunk in (600, 900, 1000, 3600, 86400):
-        got = A.user_sessions(events, gap_seconds=900, chunk_seconds=chunk).select(
+    for gap in (600, 900, 3600):
+        got = A.user_sessions(events, gap_seconds=gap).select(
             "user_id", F.col("session_start").cast("timestamp_ntz"), F.col("session_end").cast("timestamp_ntz"),
             "plays", "skips", "listened_ms").collect()
-        assert sorted(tuple(r) for r in got) == _brute_sessions(plays, 900), chunk
+        assert sorted(tuple(r) for r in got) == _brute_sessions(plays, gap), gap
 
 
 def test_arrival_watermark_matches_brute_force(spark):
