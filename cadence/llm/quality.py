@@ -11,6 +11,7 @@ word over and over.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ MAX_WORD_DISTANCE = 0.48
 
 WORD_BUCKETS = 1 << 14
 COMMON_WORDS = 50
-# Smaller languages have no reference of their own, which bounds the references at 1,000 languages.
-MIN_LANGUAGE_SHARE = 0.001
 
 CLASSES = ["lower case", "upper case", "digit", "space", "sentence mark", "symbol", "other ASCII", "beyond ASCII"]
 
@@ -96,11 +95,26 @@ def language_counts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
-def language_references(documents: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: shares of the character classes, its common words' buckets, and their shares with that of all other words.
+@dataclass
+class References:
+    """What texts of each language look like, one row per language.
 
-    Reads all texts. A few dozen numbers per language reach the driver, for
-    the languages that hold at least 0.1% of all characters.
+    `common` holds the buckets of a language's common words. `words` holds
+    their shares, then that of all other words. Languages with few words fill
+    up with the bucket `WORD_BUCKETS`, which no word has.
+    """
+
+    rows: dict[str | None, int]
+    classes: np.ndarray
+    common: np.ndarray
+    words: np.ndarray
+
+
+def language_references(documents: DataFrame) -> References:
+    """The references of all languages that have words, however small their part of the corpus.
+
+    Reads all texts. Up to `COMMON_WORDS` words and the character classes of
+    each language reach the driver, about one KB per language.
     """
     counts = language_counts(documents).withColumn("is_word", F.col("bucket") < WORD_BUCKETS)
     heaviest = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "bucket")
@@ -114,33 +128,30 @@ def language_references(documents: DataFrame) -> dict[str | None, tuple[np.ndarr
             F.collect_list(F.when(F.col("is_word"), F.struct("bucket", "n", "total"))).alias("words"),
             F.collect_list(F.when(~F.col("is_word"), F.struct("bucket", "n", "total"))).alias("classes"),
         )
-        .where(F.size("classes") > 0)
-        .withColumn("characters", F.col("classes")[0]["total"])
+        .where(F.size("words") > 0)
     )
-    large = top.orderBy(F.desc("characters"), "lang").limit(int(1 / MIN_LANGUAGE_SHARE)).collect()
-    everything = sum(row["characters"] for row in large)
-    references = {}
-    for row in large:
-        if row["words"] and row["characters"] >= MIN_LANGUAGE_SHARE * everything:
-            classes = np.zeros(len(CLASSES))
-            for bucket, n, total in row["classes"]:
-                classes[bucket - WORD_BUCKETS] = n / total
-            buckets = np.array([bucket for bucket, _, _ in row["words"]])
-            shares = np.array([n / total for _, n, total in row["words"]])
-            references[row["lang"]] = (classes, buckets, np.append(shares, max(0.0, 1 - shares.sum())))
-    return references
+    found = top.orderBy("lang").collect()
+    classes, words = np.zeros((len(found), len(CLASSES))), np.zeros((len(found), COMMON_WORDS + 1))
+    common = np.full((len(found), COMMON_WORDS), WORD_BUCKETS)
+    for i, row in enumerate(found):
+        for bucket, n, total in row["classes"]:
+            classes[i, bucket - WORD_BUCKETS] = n / total
+        for place, (bucket, n, total) in enumerate(row["words"]):
+            common[i, place], words[i, place] = bucket, n / total
+        words[i, -1] = max(0.0, 1 - words[i].sum())
+    return References({row["lang"]: i for i, row in enumerate(found)}, classes, common, words)
 
 
-def distance(counts: np.ndarray, reference: np.ndarray) -> float:
-    """Jensen-Shannon distance of counts from reference shares: 0 for equal distributions, 1 for disjoint ones."""
-    shares = counts / counts.sum()
-    middle = (shares + reference) / 2
+def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of each row of counts from its reference shares: 0 for equal distributions, 1 for disjoint ones."""
+    shares = counts / counts.sum(axis=-1, keepdims=True)
+    middle = (shares + references) / 2
 
-    def divergence(part: np.ndarray) -> float:
-        there = part > 0
-        return float((part[there] * np.log2(part[there] / middle[there])).sum())
+    def divergence(part: np.ndarray) -> np.ndarray:
+        ratio = np.divide(part, middle, out=np.ones_like(middle), where=part > 0)
+        return (part * np.log2(ratio)).sum(axis=-1)
 
-    return float(np.sqrt(max(0.0, (divergence(shares) + divergence(reference)) / 2)))
+    return np.sqrt(np.maximum(0.0, (divergence(shares) + divergence(references)) / 2))
 
 
 def repetition(text: bytes) -> tuple[int, int]:
@@ -164,10 +175,9 @@ def assess_documents(documents: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, class_distance, word_distance (null where the
     text is too short to judge), base_failed (under 50 words, or over half of
     them in repeated runs of three) and kept (not base_failed, and near enough
-    to its language). A text that strays from its own language, or whose
-    language has no reference, is measured against the nearest one, so a wrong
-    language tag doesn't cost a good text. Null and empty texts have no words
-    and fail.
+    to its language). A text that strays from its own language is measured
+    against the nearest one, so a wrong language tag doesn't cost a good text.
+    Null and empty texts have no words and fail.
     """
     references = language_references(documents)
 
@@ -180,17 +190,21 @@ def assess_documents(documents: DataFrame) -> DataFrame:
         repeated, dup_lines = repetition(data)
         failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
         by_class = by_word = None
-        if n_words >= MIN_WORDS and references:
-            per_bucket = np.bincount(buckets, minlength=WORD_BUCKETS)
+        if n_words >= MIN_WORDS:
+            per_bucket = np.bincount(buckets, minlength=WORD_BUCKETS + 1)
 
-            def from_language(lang: str | None) -> tuple[float, float]:
-                class_shares, common, word_shares = references[lang]
-                found = per_bucket[common]
-                return distance(classes, class_shares), distance(np.append(found, n_words - found.sum()), word_shares)
+            def from_languages(rows: slice) -> tuple[np.ndarray, np.ndarray]:
+                found = per_bucket[references.common[rows]]
+                split = np.column_stack([found, n_words - found.sum(axis=1)])
+                return distances(classes, references.classes[rows]), distances(split, references.words[rows])
 
-            by_class, by_word = from_language(lang) if lang in references else (1.0, 1.0)
+            own = references.rows[lang]
+            (by_class,), (by_word,) = from_languages(slice(own, own + 1))
             if by_class > MAX_CLASS_DISTANCE or by_word > MAX_WORD_DISTANCE:
-                by_class, by_word = min(map(from_language, references), key=lambda d: max(d[0] / MAX_CLASS_DISTANCE, d[1] / MAX_WORD_DISTANCE))
+                by_class, by_word = from_languages(slice(None))
+                nearest = np.argmin(np.maximum(by_class / MAX_CLASS_DISTANCE, by_word / MAX_WORD_DISTANCE))
+                by_class, by_word = by_class[nearest], by_word[nearest]
+            by_class, by_word = float(by_class), float(by_word)
         strays = (by_class or 0) > MAX_CLASS_DISTANCE or (by_word or 0) > MAX_WORD_DISTANCE
         return n_words, word_chars, n_symbols, dup_lines, repeated, by_class, by_word, failed, not failed and not strays
 

@@ -39,6 +39,15 @@ def test_quality_keeps_prose_and_rejects_junk(documents):
     assert assess_documents(table.where("false")).collect() == []
 
 
+def test_quality_keeps_clean_texts_of_rare_languages(spark):
+    # Made-up Greek, under 0.1% of all characters.
+    greek = [prose(i, 60).translate(str.maketrans("abcdefghilmnoprstuw", "αβγδεφγηιλμνοπρστυω")) for i in range(2)]
+    rows = [(i, prose(i, 3000), "en") for i in range(60)] + [(100 + i, text, "el") for i, text in enumerate(greek)]
+    assert sum(map(len, greek)) < 0.001 * sum(len(text) for _, text, _ in rows)
+    found = assess_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(found) == 62 and all(row.kept for row in found)
+
+
 def test_quality_counts(documents):
     row = assess_documents(documents(["a b c\na b c\n \n \nÉé # <x>\na b c"])).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (12, 15, 3, 2, 9)
