@@ -1,9 +1,12 @@
 """Benchmark questions in training documents, also with other numbers and names.
 
 Texts are brought into template form: numbers, names and units of measure
-become typed placeholders. Windows of five template words are joined by hash.
-Where windows match, the placeholders' contents have to map consistently: a
-question asked again with 7 for 3 has 7 wherever the original has 3.
+become typed placeholders. Windows of five template words are joined by hash,
+once for all questions with the same template. Where windows match, the
+placeholders' contents have to map consistently: a question asked again with 7
+for 3 has 7 wherever the original has 3. For that only matters which
+placeholders of a question hold the same value, so questions that agree in this
+too are one variant and are found together.
 
 Few document windows occur in a benchmark at all. A bitmap of fixed size, made
 from the benchmark's window hashes, keeps the others out of the join; a larger
@@ -117,26 +120,41 @@ def windows_of(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     return map_columns(texts, {"id": "long", "place": "long", "window": "long", "slots": "array<long>"}, work)
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows that tell benchmark templates apart, with the number that their item has.
+def benchmark_variants(benchmark: DataFrame) -> DataFrame:
+    """The variants of each template, with the items that belong to them.
 
-    Items with the same windows count once, as the one with the smallest id.
+    Returns template, places and windows (the same for all variants of a
+    template), labels (per template word 0 for literal words, or a number that
+    placeholders with the same value share), item_id (the smallest) and
+    item_ids. Items without a telling window are left out.
     """
-    windows = windows_of(benchmark.select(F.col("item_id").cast("long"), "text"))
-    whole = windows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "window"))).alias("all"))
-    firsts = whole.groupBy(F.xxhash64("all").alias("template")).agg(F.min("id").alias("id")).select("id")
-    shared = Window.partitionBy("window")
-    telling = (
-        windows.join(firsts, "id", "left_semi")
-        .withColumn("templates", F.size(F.collect_set("id").over(shared)))
-        .where(F.col("templates") <= MAX_TEMPLATES_PER_WINDOW)
-    )
-    return telling.select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"),
-        F.count("*").over(Window.partitionBy("id")).alias("item_windows"),
+
+    def work(ids, texts):
+        rows = []
+        for owner, text in zip(ids, texts):
+            places, hashes, slots = template_windows(text)
+            _, first, which = np.unique(slots, return_index=True, return_inverse=True)
+            if len(places):
+                rows.append((owner, places, hashes.view(np.int64), np.where(slots == 0, 0, first[which] + 1)))
+        return list(zip(*rows)) or [[], [], [], []]
+
+    output = {"id": "long", "places": "array<long>", "windows": "array<long>", "labels": "array<long>"}
+    items = map_columns(benchmark.select(F.col("item_id").cast("long"), "text"), output, work)
+    return items.groupBy(F.xxhash64("places", "windows").alias("template"), F.xxhash64("labels").alias("variant")).agg(
+        F.first("places").alias("places"), F.first("windows").alias("windows"), F.first("labels").alias("labels"),
+        F.min("id").alias("item_id"), F.sort_array(F.collect_set("id")).alias("item_ids"),
     )
 
 
+def template_windows_table(variants: DataFrame) -> DataFrame:
+    """One row per window of each template that tells it apart, with the number that the template has."""
+    each = variants.dropDuplicates(["template"]).select("template", F.explode(F.arrays_zip("places", "windows")).alias("w"))
+    windows = each.select("template", F.col("w.places").alias("item_place"), F.col("w.windows").alias("window"))
+    shared = Window.partitionBy("window")
+    telling = windows.withColumn("templates", F.size(F.collect_set("template").over(shared))).where(F.col("templates") <= MAX_TEMPLATES_PER_WINDOW)
+    return telling.select("template", "item_place", "window", F.count("*").over(Window.partitionBy("template")).alias("item_windows"))
+
+
 def window_filter(windows: DataFrame) -> np.ndarray:
     """Marks which hash remainders occur: half a MB, whatever the number of windows."""
     remainder = F.pmod("window", F.lit(FILTER_BITS))
@@ -147,35 +165,47 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return marked.ravel()
 
 
+def matching_variants(documents: DataFrame, variants: DataFrame) -> DataFrame:
+    """Columns id, template, variant and coverage of the variants that documents hold."""
+    items = template_windows_table(variants)
+    candidates = windows_of(documents.select("doc_id", "text"), window_filter(items))
+    matches = candidates.join(items, "window").withColumn("shift", F.col("place") - F.col("item_place"))
+    values = F.filter(F.transform("slots", lambda value, i: F.struct((F.col("item_place") + i).alias("at"), value.alias("value"))), lambda slot: slot["value"] != 0)
+    aligned = matches.groupBy("id", "template", "item_windows", "shift").agg(
+        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")
+    )
+    labelled = aligned.join(variants.select("template", "variant", "labels"), "template").withColumn(
+        "pairs", F.array_distinct(F.transform("values", lambda slot: F.struct(F.get("labels", slot["at"]).alias("label"), slot["value"].alias("value"))))
+    )
+    slots = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["label"])))
+    consistent = labelled.where(F.size("pairs") <= MAX_VALUES_PER_SLOT * slots)
+    covered = consistent.groupBy("id", "template", "variant", "item_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"))
+    coverage = covered.withColumn("coverage", F.col("found") / F.col("item_windows"))
+    return coverage.where(F.col("coverage") >= MIN_COVERAGE).select("id", "template", "variant", "coverage")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items.
 
     `documents` needs doc_id and text, `benchmark` item_id and text; other
-    columns are ignored. Returns doc_id, item_id and coverage, the share of the
-    item's windows found with consistent placeholders, for coverages of at
-    least `MIN_COVERAGE`. Items under five template words, or with hardly a
+    columns are ignored. Returns doc_id, item_id, item_ids and coverage, the
+    share of the item's windows found with consistent placeholders, for
+    coverages of at least `MIN_COVERAGE`. Items that differ only in their
+    numbers, names and units are found together: item_ids lists them all,
+    item_id is the smallest. Items under five template words, or with hardly a
     literal word, can't be told from ordinary text and never match; null and
     empty texts hold nothing.
     """
-    items = benchmark_windows(benchmark)
-    candidates = windows_of(documents.select("doc_id", "text"), window_filter(items))
-    matches = candidates.join(items, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    values = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
-    aligned = matches.groupBy("id", "item_id", "item_windows", "shift").agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("pairs")
-    )
-    slots = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item_slots"])))
-    consistent = aligned.where(F.size("pairs") <= MAX_VALUES_PER_SLOT * slots)
-    covered = consistent.groupBy("id", "item_id", "item_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"))
-    coverage = covered.withColumn("coverage", F.col("found") / F.col("item_windows"))
-    return coverage.where(F.col("coverage") >= MIN_COVERAGE).select(F.col("id").alias("doc_id"), "item_id", "coverage")
+    variants = benchmark_variants(benchmark)
+    found = matching_variants(documents, variants).join(variants.select("template", "variant", "item_id", "item_ids"), ["template", "variant"])
+    return found.select(F.col("id").alias("doc_id"), "item_id", "item_ids", "coverage")
 
 
 def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the benchmark items it holds, an empty list for clean ones."""
     documents = read_table(spark, tables_dir, "documents")
     leaks = find_leaks(documents, read_table(spark, tables_dir, "benchmark"))
-    listed = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("coverage"))
+    listed = leaks.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"), F.max("coverage").alias("coverage"))
     return documents.select("doc_id").join(listed, "doc_id", "left").select(
         "doc_id", F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"), F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
@@ -184,4 +214,5 @@ def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    leaking = matching_variants(documents, benchmark_variants(benchmark)).select(F.col("id").alias("doc_id")).distinct()
+    return documents.join(leaking, "doc_id", "left_anti").select(documents.columns)

@@ -90,6 +90,14 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, documents):
     assert find_leaks(documents(texts), benchmark.where("false")).collect() == []
 
 
+def test_leaks_of_items_that_share_a_template(spark, documents):
+    question = "Tom buys {} pens and {} books at the shop near the old station. How many things does he carry home after that?"
+    items = [(1, question.format(3, 3)), (2, question.format(4, 5)), (3, question.format(6, 8))]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = find_leaks(documents([f"{prose(1, 60)}. {items[1][1]} {prose(2, 60)}", prose(3, 200)]), benchmark).collect()
+    assert [(row.doc_id, row.item_id, row.item_ids, row.coverage) for row in found] == [(0, 2, [2, 3], 1.0)]
+
+
 def odd_texts() -> list[str | None]:
     return ["Hello  world ", None, "", " ", "▁ marker ▁▁", "日本語 und Ünïcode 🎵\r\n\ttabs", "\x00 zero", "<|endoftext|> </s> <0x41>", "long" * 20_000, prose(1, 3000)]
 
