@@ -11,6 +11,11 @@ too are one variant and are found together.
 Few document windows occur in a benchmark at all. A bitmap of fixed size, made
 from the benchmark's window hashes, keeps the others out of the join; a larger
 benchmark only lets more of them through.
+
+Phrases such as a passage with many questions stand in many templates. A
+document that holds half of a template's windows holds at least one of any
+larger half, so the rarer half, and one more, finds every template that a
+document may hold. Only for those all windows are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
 from cadence.llm.words import hashed_spans, window_hashes, word_bounds, word_hashes
+from cadence.session import shared_root
 from cadence.sources.tables import read_table
 
 WINDOW = 5
@@ -28,8 +34,6 @@ WINDOW = 5
 MIN_LITERALS = 3
 # Share of an item's windows that a document has to hold.
 MIN_COVERAGE = 0.5
-# A phrase in more templates than this, such as a fixed instruction, doesn't tell which question leaked.
-MAX_TEMPLATES_PER_WINDOW = 20
 # Distinct values that may stand for one value of the question, on average, before a match counts as chance.
 MAX_VALUES_PER_SLOT = 1.25
 
@@ -146,13 +150,13 @@ def benchmark_variants(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def template_windows_table(variants: DataFrame) -> DataFrame:
-    """One row per window of each template that tells it apart, with the number that the template has."""
-    each = variants.dropDuplicates(["template"]).select("template", F.explode(F.arrays_zip("places", "windows")).alias("w"))
-    windows = each.select("template", F.col("w.places").alias("item_place"), F.col("w.windows").alias("window"))
-    shared = Window.partitionBy("window")
-    telling = windows.withColumn("templates", F.size(F.collect_set("template").over(shared))).where(F.col("templates") <= MAX_TEMPLATES_PER_WINDOW)
-    return telling.select("template", "item_place", "window", F.count("*").over(Window.partitionBy("template")).alias("item_windows"))
+def rarest_windows(templates: DataFrame) -> DataFrame:
+    """Columns template and window: so many of each template's windows that no document with `MIN_COVERAGE` of all lacks them all."""
+    each = templates.select("template", F.posexplode("windows").alias("number", "window"))
+    common = each.groupBy("window").agg(F.count("*").alias("uses"))
+    ranked = each.join(common, "window").withColumn("rank", F.row_number().over(Window.partitionBy("template").orderBy("uses", "number")))
+    total = F.count("*").over(Window.partitionBy("template"))
+    return ranked.withColumn("total", total).where(F.col("rank") <= F.col("total") - F.ceil(MIN_COVERAGE * F.col("total")) + 1).select("template", "window").distinct()
 
 
 def window_filter(windows: DataFrame) -> np.ndarray:
@@ -166,10 +170,20 @@ def window_filter(windows: DataFrame) -> np.ndarray:
 
 
 def matching_variants(documents: DataFrame, variants: DataFrame) -> DataFrame:
-    """Columns id, template, variant and coverage of the variants that documents hold."""
-    items = template_windows_table(variants)
-    candidates = windows_of(documents.select("doc_id", "text"), window_filter(items))
-    matches = candidates.join(items, "window").withColumn("shift", F.col("place") - F.col("item_place"))
+    """Columns id, template, variant and coverage of the variants that documents hold.
+
+    The texts are read once; their windows that a benchmark may hold are saved
+    under the shared checkpoint folder.
+    """
+    shared_root(documents.sparkSession)
+    templates = variants.dropDuplicates(["template"]).select("template", "places", "windows")
+    wanted = window_filter(templates.select(F.explode("windows").alias("window")))
+    held = windows_of(documents.select("doc_id", "text"), wanted).checkpoint()
+    possible = held.select("id", "window").distinct().join(rarest_windows(templates), "window").select("id", "template").distinct()
+    expected = possible.join(templates, "template").select(
+        "id", "template", F.size("windows").alias("item_windows"), F.explode(F.arrays_zip("places", "windows")).alias("w")
+    ).select("id", "template", "item_windows", F.col("w.places").alias("item_place"), F.col("w.windows").alias("window"))
+    matches = held.join(expected, ["id", "window"]).withColumn("shift", F.col("place") - F.col("item_place"))
     values = F.filter(F.transform("slots", lambda value, i: F.struct((F.col("item_place") + i).alias("at"), value.alias("value"))), lambda slot: slot["value"] != 0)
     aligned = matches.groupBy("id", "template", "item_windows", "shift").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")

@@ -98,6 +98,15 @@ def test_leaks_of_items_that_share_a_template(spark, documents):
     assert [(row.doc_id, row.item_id, row.item_ids, row.coverage) for row in found] == [(0, 2, [2, 3], 1.0)]
 
 
+def test_leaks_of_a_passage_with_many_questions(spark, documents):
+    passage = prose(7, 80)
+    asked = [f"{passage}. {prose(100 + i, 12)}?" for i in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    texts = [f"{prose(1, 60)}. {passage}. {prose(2, 60)}", asked[4], " ".join(passage.split()[:20]), prose(3, 200)]
+    found = [(row.doc_id, row.item_id) for row in find_leaks(documents(texts), benchmark).collect()]
+    assert sorted(found) == [(i, item) for i in (0, 1) for item in range(30)]
+
+
 def odd_texts() -> list[str | None]:
     return ["Hello  world ", None, "", " ", "▁ marker ▁▁", "日本語 und Ünïcode 🎵\r\n\ttabs", "\x00 zero", "<|endoftext|> </s> <0x41>", "long" * 20_000, prose(1, 3000)]
 
