@@ -34,8 +34,31 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])")
-SECRET = re.compile(r"""(?<=["'])[A-Za-z0-9_+/-]{24,128}(?=["'])""")
-IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?![0-9A-Za-z])")
+SECRET = re.compile(r"""(?<=["'])[A-Za-z0-9_+/-]{24,}(?=["'])""")
+
+# Lengths of account numbers by country, from the IBAN register.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
+
+def iban_pattern() -> re.Pattern:
+    """Account numbers in groups of four and a shorter last one: as long as their country has them, or else of any length."""
+    known = []
+    for length, countries in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[0-9A-Z]{{{rest}}}" if rest else ""
+        known.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{{groups}}}{last}")
+    start = "(?<![0-9A-Za-z])(?=[A-Z]{2}[0-9]{2})"
+    other = "[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?"
+    return re.compile(f"{start}(?:{'|'.join([*known, other])})(?![0-9A-Za-z])")
+
+
+IBAN = iban_pattern()
 
 PHONE_WORDS = re.compile(r"\b(?:tel|phone|call|mobile|fax|ring|telefon|teléfono|téléphone)\b", re.IGNORECASE)
 SECRET_WORDS = re.compile(r"\b(?:token|key|secret|password|passwd|credential|auth)\b", re.IGNORECASE)
@@ -43,9 +66,6 @@ IBAN_WORDS = re.compile(r"\b(?:iban|account|bank|konto|cuenta|compte)\b", re.IGN
 CONTEXT_WORDS = {"local_phone": PHONE_WORDS, "secret": SECRET_WORDS, "iban": IBAN_WORDS}
 CONTEXT_CHARACTERS = 24
 
-# Country codes of the IBAN register, a gazetteer of account number prefixes.
-IBAN_COUNTRIES = frozenset("AD AE AL AT AZ BA BE BG BH BR CH CR CY CZ DE DK DO EE ES FI FO FR GB GE GI GL GR HR HU IE IL IS IT KW KZ LB LI LT LU LV MC MD ME MK MT NL NO PL PT QA RO RS SA SE SI SK SM TN TR UA".split())
-
 LABELERS = ["format", "gazetteer", "context"]
 ROUNDS = 50
 
@@ -100,7 +120,7 @@ def votes(text: str, start: int, end: int, kind: str) -> tuple[bool, bool, bool]
     else:
         packed = span.replace(" ", "")
         turned = packed[4:] + packed[:4]
-        strict, listed = int("".join(str(int(c, 36)) for c in turned)) % 97 == 1, packed[:2] in IBAN_COUNTRIES
+        strict, listed = int("".join(str(int(c, 36)) for c in turned)) % 97 == 1, IBAN_LENGTHS.get(packed[:2]) == len(packed)
     before = text[max(0, start - CONTEXT_CHARACTERS):start]
     return strict, listed, bool(CONTEXT_WORDS[kind].search(before))
 

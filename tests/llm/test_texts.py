@@ -11,7 +11,7 @@ import pytest
 
 from cadence.llm.chat import format_conversations, marked_turns, read_turn, unescaped
 from cadence.llm.leaks import find_leaks
-from cadence.llm.personal import KINDS, emails, find_personal_data, labeler_reliability
+from cadence.llm.personal import KINDS, emails, find_personal_data, labeler_reliability, proposed_spans
 from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces
 from cadence.llm.quality import assess_documents, keep_good_documents
 from cadence.llm.token_counts import TOKENIZER, context_table, document_lengths, length_at_share, tokens_at_limit
@@ -70,6 +70,17 @@ def test_personal_data_spans(documents):
     assert all(found[i].starts == [] for i in (20, 21, 22))
 
 
+def test_account_numbers_of_any_country_and_long_keys():
+    # Example numbers of the IBAN register, and a made-up key.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "NL91 ABNA 0417 1643 00",
+               "CH93 0076 2011 6238 5295 7", "PT50000201231234567890154", "NO93 8601 1117 947", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"]
+    for number in numbers:
+        text = f"IBAN {number} BIC"
+        assert [(text[start:end], kind, votes) for start, end, kind, votes in proposed_spans(text, [])] == [(number, "iban", 7)]
+    key = "0123456789abcdef" * 20
+    assert [(start, end, kind) for start, end, kind, _ in proposed_spans(f'key = "{key}"', [])] == [(7, 327, "secret")]
+
+
 def test_reliability_separates_good_labelers():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.4
