@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cadence.sources.tables import read_table
 
 MIN_SITES = 5
-MIN_LINE_WORDS = 5
+# Lines under so many words are often ordinary text, such as a short answer: they have to stand on so many times as many sites.
+MIN_LINE_WORDS = 3
+SHORT_LINE_FACTOR = 2
 SKETCH_BITS = 10
 # Estimates within this share of the threshold, or one site, get exact counts: three standard errors of such a sketch.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -21,29 +23,32 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, source, line_no and a 96-bit key of every line with at least `MIN_LINE_WORDS` words."""
+    """doc_id, source, line_no, a 96-bit key and whether it is short, of every line with a word."""
     lines = documents.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     long_enough = F.col("line").rlike(rf"{WORD}(?:[\x20\x09-\x0D]+{WORD}){{{MIN_LINE_WORDS - 1}}}")
-    return lines.where(long_enough).select("doc_id", "source", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"))
+    return lines.where(F.col("line").rlike(WORD)).select(
+        "doc_id", "source", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"), (~long_enough).alias("short")
+    )
 
 
 def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of the lines that at least `min_sites` distinct sources carry, with the smallest doc_id that has each."""
+    """Keys of the lines that at least `min_sites` distinct sources carry (short lines: `SHORT_LINE_FACTOR` times as many), with the smallest doc_id that has each."""
     lines = text_lines(documents)
     spread = lines.groupBy("key", "check").agg(
-        F.hll_sketch_agg("source", SKETCH_BITS).alias("sketch"), F.min("doc_id").alias("first_id"), F.count("source").alias("copies")
+        F.hll_sketch_agg("source", SKETCH_BITS).alias("sketch"), F.min("doc_id").alias("first_id"), F.count("source").alias("copies"),
+        (min_sites * F.when(F.bool_or("short"), SHORT_LINE_FACTOR).otherwise(1)).alias("needed"),
     )
-    slack = max(1.0, min_sites * MARGIN)
+    slack = F.greatest(F.lit(1.0), F.col("needed") * MARGIN)
     estimated = (
-        spread.where(F.col("copies") >= min_sites)
+        spread.where(F.col("copies") >= F.col("needed"))
         .withColumn("sites", F.hll_sketch_estimate("sketch"))
-        .where(F.col("sites") >= min_sites - slack)
-        .select("key", "check", "first_id", "sites")
+        .where(F.col("sites") >= F.col("needed") - slack)
+        .select("key", "check", "first_id", "needed", "sites")
     )
-    near = estimated.where(F.col("sites") <= min_sites + slack)
-    exact = lines.join(near, ["key", "check"]).groupBy("key", "check", "first_id").agg(F.count_distinct("source").alias("sites"))
-    sure = estimated.where(F.col("sites") > min_sites + slack).select("key", "check", "first_id")
-    return sure.union(exact.where(F.col("sites") >= min_sites).select("key", "check", "first_id"))
+    near = estimated.where(F.col("sites") <= F.col("needed") + slack).drop("sites")
+    exact = lines.join(near, ["key", "check"]).groupBy("key", "check", "first_id", "needed").agg(F.count_distinct("source").alias("sites"))
+    sure = estimated.where(F.col("sites") > F.col("needed") + slack).select("key", "check", "first_id")
+    return sure.union(exact.where(F.col("sites") >= F.col("needed")).select("key", "check", "first_id"))
 
 
 def without_lines(text: Column, lines: Column, removed: Column) -> Column:
@@ -59,7 +64,8 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     `documents` needs doc_id (unique), text and source. Returns its columns
     with the new text, and n_removed_lines. The document with the smallest
     doc_id keeps its copy of the line, so that a document copied to many
-    sites survives once. Lines under `MIN_LINE_WORDS` words stay, as do null
+    sites survives once. Lines under `MIN_LINE_WORDS` words only go from
+    `SHORT_LINE_FACTOR` times as many sources on. Blank lines stay, as do null
     and empty texts; a null source is no site. A text whose lines all go
     becomes empty.
     """

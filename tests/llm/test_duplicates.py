@@ -114,6 +114,12 @@ def test_boilerplate_lines_go_but_for_their_first_copy(documents):
     assert remove_boilerplate_lines(table).columns == [*table.columns, "n_removed_lines"]
 
 
+def test_short_boilerplate_lines_go(documents):
+    texts = [f"own text of page {i}\n{'All rights reserved.' if i < 6 else 'Yes.'}\nHome" for i in range(12)]
+    found = {row.doc_id: row.text for row in remove_boilerplate_lines(documents(texts, [f"site{i}" for i in range(12)])).collect()}
+    assert found == {0: texts[0], **{i: f"own text of page {i}" for i in range(1, 6)}, **{i: f"own text of page {i}\nYes." for i in range(6, 12)}}
+
+
 def test_empty_tables_give_empty_results(documents):
     empty = documents(["x"]).where("false")
     for operator in (remove_repeated_passages, near_duplicate_groups, drop_near_duplicates, remove_boilerplate_lines):
