@@ -61,8 +61,9 @@ def without_lines(text: Column, lines: Column, removed: Column) -> Column:
 def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Removes lines that at least `min_sites` distinct sources carry.
 
-    `documents` needs doc_id (unique), text and source. Returns its columns
-    with the new text, and n_removed_lines. The document with the smallest
+    `documents` needs doc_id, text and source; a doc_id may only repeat with
+    the same text, and each of its rows is returned. Returns its columns with
+    the new text, and n_removed_lines. The document with the smallest
     doc_id keeps its copy of the line, so that a document copied to many
     sites survives once. Lines under `MIN_LINE_WORDS` words only go from
     `SHORT_LINE_FACTOR` times as many sources on. Blank lines stay, as do null
@@ -70,7 +71,7 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     becomes empty.
     """
     doomed = text_lines(documents).join(widespread_lines(documents, min_sites), ["key", "check"]).where("doc_id != first_id")
-    removed = doomed.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list("line_no")).alias("_removed"))
+    removed = doomed.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("line_no")).alias("_removed"))
     joined = documents.join(removed, F.col("doc_id") == F.col("_id"), "left").withColumn("_lines", F.split("text", "\n"))
     text = without_lines(F.col("text"), F.col("_lines"), F.col("_removed")).alias("text")
     others = [text if name == "text" else F.col(name) for name in documents.columns]

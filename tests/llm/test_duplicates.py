@@ -120,6 +120,13 @@ def test_short_boilerplate_lines_go(documents):
     assert found == {0: texts[0], **{i: f"own text of page {i}" for i in range(1, 6)}, **{i: f"own text of page {i}\nYes." for i in range(6, 12)}}
 
 
+def test_boilerplate_lines_of_repeated_rows(documents):
+    texts = [f"own text of page {i}\none line that every site carries\nlast words of page {i}" for i in range(6)]
+    table = documents(texts, [f"site{i}" for i in range(6)])
+    found = remove_boilerplate_lines(table.union(table.where("doc_id = 3"))).where("doc_id = 3").collect()
+    assert [(row.text, row.n_removed_lines) for row in found] == [("own text of page 3\nlast words of page 3", 1)] * 2
+
+
 def test_empty_tables_give_empty_results(documents):
     empty = documents(["x"]).where("false")
     for operator in (remove_repeated_passages, near_duplicate_groups, drop_near_duplicates, remove_boilerplate_lines):
