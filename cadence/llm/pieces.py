@@ -13,6 +13,7 @@ import os
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,14 +224,15 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     model = broadcast_file(documents.sparkSession, model_path)
 
     def work(ids, texts):
-        filled = pc.if_else(pc.equal(texts, ""), None, texts)
+        # Arrow's if_else mixes up the strings of slices that start after the first row.
+        filled = pc.replace_with_mask(texts, pc.fill_null(pc.equal(texts, ""), False), pa.scalar(None, texts.type))
         return [ids, shared_encoder(model, piece_encoder)(pc.split_pattern(filled, " "))]
 
     return map_columns(documents.select("doc_id", "text"), {"doc_id": "long", "piece_ids": "array<int>"}, work, arrow=True, rows=DOCUMENTS)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and the text that the piece ids stand for."""
+    """doc_id, piece_ids and the text that they stand for."""
     with open(model_path, "rb") as file:
         table = read_pieces(file.read())
     spelled = [piece or b"" for piece in table.pieces]
@@ -241,16 +243,19 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         values = lists.flatten().to_numpy(zero_copy_only=False)
         bounds = np.asarray(lists.offsets) - lists.offsets[0].as_py()
         joined = (b"".join([spelled[i] for i in values[start:end].tolist()]) for start, end in zip(bounds, bounds[1:]))
-        return [ids, [text[1:].decode("utf-8", "replace") for text in joined]]
+        return [ids, lists, [text[1:].decode("utf-8", "replace") for text in joined]]
 
-    return map_columns(encoded.select("doc_id", "piece_ids"), {"doc_id": "long", "text": "string"}, work, arrow=True)
+    return map_columns(encoded.select("doc_id", "piece_ids"), {"doc_id": "long", "piece_ids": "array<int>", "text": "string"}, work, arrow=True)
 
 
 def piece_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's piece ids and their number, with the model in `tokenizer_dir` (by default that of TOKENIZER_DIR)."""
+    """Every document's piece ids, their number and the SHA-256 of the text decoded from them.
+
+    Uses the model in `tokenizer_dir`, by default that of TOKENIZER_DIR.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
-    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), path)
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
+    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def with_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -12,7 +13,7 @@ import pytest
 from cadence.llm.chat import format_conversations, marked_turns, read_turn, unescaped
 from cadence.llm.leaks import find_leaks
 from cadence.llm.personal import KINDS, emails, find_personal_data, labeler_reliability, proposed_spans
-from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces
+from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces, piece_report
 from cadence.llm.quality import assess_documents, keep_good_documents
 from cadence.llm.token_counts import TOKENIZER, context_table, document_lengths, length_at_share, tokens_at_limit
 from cadence.llm.token_files import read_token_files, with_checksum, with_start, write_token_files
@@ -128,6 +129,18 @@ def test_pieces_decode_to_the_same_text(documents, tokenizer_dir):
     assert {row.doc_id: row.text for row in decode_pieces(encoded, path).collect()} == {i: text or "" for i, text in enumerate(odd_texts())}
 
 
+def test_pieces_of_many_texts_in_one_partition(documents, tokenizer_dir):
+    path, texts = os.path.join(tokenizer_dir, MODEL), [prose(i, 20) if i % 7 else "" for i in range(2500)]
+    encoded = encode_pieces(documents(texts).coalesce(1), path)
+    assert {row.doc_id: row.text for row in decode_pieces(encoded, path).collect()} == dict(enumerate(texts))
+
+
+def test_piece_report_decodes_every_document(spark, documents, tokenizer_dir, scratch_dir):
+    documents(odd_texts()).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = piece_report(spark, scratch_dir, tokenizer_dir).collect()
+    assert {row.doc_id: row.decoded_sha256 for row in found} == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text in enumerate(odd_texts())}
+
+
 def test_token_files_hold_what_the_library_encodes(spark, documents, tokenizer_dir, scratch_dir):
     from tokenizers import Tokenizer
 
