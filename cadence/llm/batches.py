@@ -24,7 +24,9 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()),
     "array<long>": pa.list_(pa.int64()),
+    "array<float>": pa.list_(pa.float32()),
     "array<double>": pa.list_(pa.float64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 _shared_with: set[str] = set()
