@@ -5,7 +5,9 @@ character classes and words (by hash bucket, so the counts have a fixed size);
 the heaviest buckets hold the language's common words. A document whose
 character classes or common words are distributed very differently, by
 Jensen-Shannon distance, is junk such as symbol noise, tables of terms or one
-word over and over.
+word over and over. A language's reference can't expose junk that makes up the
+whole language, so every text is also held against the corpus as a whole, where
+the letters of all scripts are one class.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ MAX_WORD_DISTANCE = 0.48
 WORD_BUCKETS = 1 << 14
 COMMON_WORDS = 50
 
+# A text that strays from its own language may still belong to one with so many documents.
+MANY_DOCUMENTS = 50
+
 CLASSES = ["lower case", "upper case", "digit", "space", "sentence mark", "symbol", "other ASCII", "beyond ASCII"]
 
 
@@ -53,6 +58,18 @@ def byte_classes() -> np.ndarray:
 
 BYTE_CLASSES = byte_classes()
 
+# Classes that differ between scripts count as one when languages are compared; spaces, which some scripts lack, don't count.
+LETTERS, SPACE = [0, 1, 7], 3
+COMMON_CLASSES = [i for i in range(len(CLASSES)) if i not in (*LETTERS, SPACE)]
+
+# Buckets after those of words: one per character class, then the number of documents.
+DOCUMENTS = WORD_BUCKETS + len(CLASSES)
+
+
+def common_classes(counts: np.ndarray) -> np.ndarray:
+    """Characters per class that all scripts share, letters first."""
+    return np.concatenate([[counts[LETTERS].sum()], counts[COMMON_CLASSES]])
+
 
 def class_counts(text: bytes) -> np.ndarray:
     """Characters per class."""
@@ -67,7 +84,7 @@ def word_buckets(text: bytes) -> np.ndarray:
 
 
 def language_counts(documents: DataFrame) -> DataFrame:
-    """Words per language and bucket, and characters per language and class (as buckets from `WORD_BUCKETS` on)."""
+    """Words per language and bucket, then characters per class and documents, in the buckets from `WORD_BUCKETS` on."""
 
     def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for lang, counts in totals.items():
@@ -82,9 +99,10 @@ def language_counts(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                counts = totals.setdefault(lang.as_py(), np.zeros(WORD_BUCKETS + len(CLASSES), np.int64))
+                counts = totals.setdefault(lang.as_py(), np.zeros(DOCUMENTS + 1, np.int64))
                 counts[:WORD_BUCKETS] += np.bincount(word_buckets(data), minlength=WORD_BUCKETS)
-                counts[WORD_BUCKETS:] += class_counts(data).astype(np.int64)
+                counts[WORD_BUCKETS:DOCUMENTS] += class_counts(data).astype(np.int64)
+                counts[DOCUMENTS] += 1
                 if len(totals) > 64:
                     yield from rows(totals)
                     totals = {}
@@ -101,13 +119,17 @@ class References:
 
     `common` holds the buckets of a language's common words. `words` holds
     their shares, then that of all other words. Languages with few words fill
-    up with the bucket `WORD_BUCKETS`, which no word has.
+    up with the bucket `WORD_BUCKETS`, which no word has. `large` lists the rows
+    of languages with many documents, and `corpus` holds the shares of the
+    classes that all scripts have in common, over all languages.
     """
 
     rows: dict[str | None, int]
     classes: np.ndarray
     common: np.ndarray
     words: np.ndarray
+    large: np.ndarray
+    corpus: np.ndarray
 
 
 def language_references(documents: DataFrame) -> References:
@@ -116,30 +138,35 @@ def language_references(documents: DataFrame) -> References:
     Reads all texts. Up to `COMMON_WORDS` words and the character classes of
     each language reach the driver, about one KB per language.
     """
-    counts = language_counts(documents).withColumn("is_word", F.col("bucket") < WORD_BUCKETS)
-    heaviest = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "bucket")
-    whole = Window.partitionBy("lang", "is_word")
+    kind = F.when(F.col("bucket") < WORD_BUCKETS, "word").when(F.col("bucket") < DOCUMENTS, "class").otherwise("documents")
+    counts = language_counts(documents).withColumn("kind", kind)
+    heaviest = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "bucket")
+    whole = Window.partitionBy("lang", "kind")
     top = (
         counts.withColumn("place", F.row_number().over(heaviest))
         .withColumn("total", F.sum("n").over(whole))
         .where(F.col("place") <= COMMON_WORDS)
         .groupBy("lang")
         .agg(
-            F.collect_list(F.when(F.col("is_word"), F.struct("bucket", "n", "total"))).alias("words"),
-            F.collect_list(F.when(~F.col("is_word"), F.struct("bucket", "n", "total"))).alias("classes"),
+            F.collect_list(F.when(F.col("kind") == "word", F.struct("bucket", "n", "total"))).alias("words"),
+            F.collect_list(F.when(F.col("kind") == "class", F.struct("bucket", "n", "total"))).alias("classes"),
+            F.max(F.when(F.col("kind") == "documents", F.col("n"))).alias("documents"),
         )
         .where(F.size("words") > 0)
     )
     found = top.orderBy("lang").collect()
     classes, words = np.zeros((len(found), len(CLASSES))), np.zeros((len(found), COMMON_WORDS + 1))
-    common = np.full((len(found), COMMON_WORDS), WORD_BUCKETS)
+    common, corpus = np.full((len(found), COMMON_WORDS), WORD_BUCKETS), np.zeros(len(CLASSES))
     for i, row in enumerate(found):
         for bucket, n, total in row["classes"]:
             classes[i, bucket - WORD_BUCKETS] = n / total
+            corpus[bucket - WORD_BUCKETS] += n
         for place, (bucket, n, total) in enumerate(row["words"]):
             common[i, place], words[i, place] = bucket, n / total
         words[i, -1] = max(0.0, 1 - words[i].sum())
-    return References({row["lang"]: i for i, row in enumerate(found)}, classes, common, words)
+    large = np.array([i for i, row in enumerate(found) if row["documents"] >= MANY_DOCUMENTS], dtype=int)
+    shared = common_classes(corpus)
+    return References({row["lang"]: i for i, row in enumerate(found)}, classes, common, words, large, shared / max(shared.sum(), 1))
 
 
 def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -172,12 +199,13 @@ def assess_documents(documents: DataFrame) -> DataFrame:
 
     `documents` needs doc_id, text and lang; other columns are ignored.
     Returns doc_id and n_words, word_chars (characters in words), n_symbols,
-    n_dup_lines, n_repeat_words, class_distance, word_distance (null where the
-    text is too short to judge), base_failed (under 50 words, or over half of
-    them in repeated runs of three) and kept (not base_failed, and near enough
-    to its language). A text that strays from its own language is measured
-    against the nearest one, so a wrong language tag doesn't cost a good text.
-    Null and empty texts have no words and fail.
+    n_dup_lines, n_repeat_words, class_distance, word_distance and
+    corpus_distance (null where the text is too short to judge), base_failed
+    (under 50 words, or over half of them in repeated runs of three) and kept
+    (not base_failed, and near enough to its language and to the corpus). A text
+    that strays from its own language is measured against the nearest one with
+    many documents, so a wrong language tag doesn't cost a good text. Null and
+    empty texts have no words and fail.
     """
     references = language_references(documents)
 
@@ -189,31 +217,32 @@ def assess_documents(documents: DataFrame) -> DataFrame:
         n_symbols = len(data) - len(data.translate(None, SYMBOLS))
         repeated, dup_lines = repetition(data)
         failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
-        by_class = by_word = None
+        by_class = by_word = by_corpus = None
         if n_words >= MIN_WORDS:
             per_bucket = np.bincount(buckets, minlength=WORD_BUCKETS + 1)
 
-            def from_languages(rows: slice) -> tuple[np.ndarray, np.ndarray]:
+            def from_languages(rows: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 found = per_bucket[references.common[rows]]
                 split = np.column_stack([found, n_words - found.sum(axis=1)])
                 return distances(classes, references.classes[rows]), distances(split, references.words[rows])
 
             own = references.rows[lang]
             (by_class,), (by_word,) = from_languages(slice(own, own + 1))
-            if by_class > MAX_CLASS_DISTANCE or by_word > MAX_WORD_DISTANCE:
-                by_class, by_word = from_languages(slice(None))
+            if len(references.large) and (by_class > MAX_CLASS_DISTANCE or by_word > MAX_WORD_DISTANCE):
+                by_class, by_word = from_languages(references.large)
                 nearest = np.argmin(np.maximum(by_class / MAX_CLASS_DISTANCE, by_word / MAX_WORD_DISTANCE))
                 by_class, by_word = by_class[nearest], by_word[nearest]
-            by_class, by_word = float(by_class), float(by_word)
-        strays = (by_class or 0) > MAX_CLASS_DISTANCE or (by_word or 0) > MAX_WORD_DISTANCE
-        return n_words, word_chars, n_symbols, dup_lines, repeated, by_class, by_word, failed, not failed and not strays
+            by_class, by_word, by_corpus = float(by_class), float(by_word), float(distances(common_classes(classes), references.corpus))
+        strays = max(by_class or 0, by_corpus or 0) > MAX_CLASS_DISTANCE or (by_word or 0) > MAX_WORD_DISTANCE
+        return n_words, word_chars, n_symbols, dup_lines, repeated, by_class, by_word, by_corpus, failed, not failed and not strays
 
     def work(ids, texts, langs):
         return [ids, *zip(*map(judged, texts, langs))]
 
     output = {
         "doc_id": "long", "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
-        "n_repeat_words": "long", "class_distance": "double", "word_distance": "double", "base_failed": "boolean", "kept": "boolean",
+        "n_repeat_words": "long", "class_distance": "double", "word_distance": "double",
+        "corpus_distance": "double", "base_failed": "boolean", "kept": "boolean",
     }
     return map_columns(documents.select("doc_id", "text", "lang"), output, work)
 

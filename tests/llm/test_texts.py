@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -49,6 +50,30 @@ def test_quality_keeps_clean_texts_of_rare_languages(spark):
     assert len(found) == 62 and all(row.kept for row in found)
 
 
+def test_quality_rejects_symbol_noise_under_any_tag(spark):
+    # Made-up noise: a language tag of its own, one shared with more noise, and a wrong one.
+    noise = ["".join(random.Random(i).choices("#*$%&|<>~^=+ ", k=900)) for i in range(70)]
+    tags = ["zz"] + ["yy"] * 60 + ["en", None] * 4 + ["el"]
+    rows = [(i, prose(i, 300), "en") for i in range(300)] + [(1000 + i, text, tag) for i, (text, tag) in enumerate(zip(noise, tags))]
+    found = assess_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {row.doc_id for row in found if row.kept} == set(range(300))
+    assert not any(row.base_failed for row in found)
+
+
+def test_quality_counts_match_plain_ones(documents):
+    word, rng = re.compile(r"[^\x20\x09-\x0D]+"), random.Random(9)
+    texts = ["".join(rng.choices(["a", "b", "é", "#x", "日本", " ", " ", " ", "\n", "\t", "\x0b", "\xa0", "<"], k=rng.randint(0, 200))) for _ in range(60)] + [None]
+    for row in assess_documents(documents(texts)).collect():
+        text = texts[row.doc_id] or ""
+        words = word.findall(text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        again = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if word.search(line)]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again),
+            len(words) < 50 or 100 * len(again) > 50 * len(words))
+
+
 def test_quality_counts(documents):
     row = assess_documents(documents(["a b c\na b c\n \n \nÉé # <x>\na b c"])).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (12, 15, 3, 2, 9)
