@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<boolean>": pa.list_(pa.bool_()),
     "array<int>": pa.list_(pa.int32()),
     "array<long>": pa.list_(pa.int64()),
     "array<float>": pa.list_(pa.float32()),

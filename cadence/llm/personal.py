@@ -3,14 +3,17 @@
 Fixed patterns find e-mail and IP addresses, card and phone numbers. Wider
 patterns propose further spans, such as phone numbers without a country code or
 keys in quotes. Labelers vote on every proposal: its format, a gazetteer of
-number ranges and domains, and the words before it. Expectation-maximisation
+number ranges and key prefixes, and the words before it. Expectation-maximisation
 over the vote combinations estimates how reliable each labeler is, and its
-posteriors train the classifier that decides on the further spans.
+posteriors train the classifier that decides on the further spans. Besides the
+votes, the classifier sees what a span and its surroundings look like, so it
+learns cues that no labeler knows, such as words that often stand before one kind.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,7 @@ KINDS = BASE_KINDS + MORE_KINDS
 # is the run of local characters that no earlier address took.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -66,7 +69,18 @@ IBAN_WORDS = re.compile(r"\b(?:iban|account|bank|konto|cuenta|compte)\b", re.IGN
 CONTEXT_WORDS = {"local_phone": PHONE_WORDS, "secret": SECRET_WORDS, "iban": IBAN_WORDS}
 CONTEXT_CHARACTERS = 24
 
+# Area codes and exchanges of ten-digit numbers start with 2 to 9 and don't end in 11; no area code has a 9 in the middle.
+TEN_DIGITS = re.compile(r"[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}")
+# How the keys of well-known services start.
+KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "dop_v1_", "eyJ", "ghp_", "gho_", "ghs_", "ghu_", "github_pat_", "glpat-", "hf_", "npm_", "pk_live_",
+                "pk_test_", "pypi-", "rk_live_", "shpat_", "sk-", "sk_live_", "sk_test_", "xoxb-", "xoxp-", "ya29")
+HEX_KEY = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}")
+
 LABELERS = ["format", "gazetteer", "context"]
+
+# What the classifier sees of a span besides its kind and votes: numbers below these limits.
+CUES = {"separator": 4, "length": 4, "distinct": 4, "before": 4, "word": 64}
+LAST_WORD = re.compile(r"([^\W\d_]+)[\W_]*$")
 ROUNDS = 50
 
 
@@ -96,11 +110,17 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every e-mail, ip, card and phone span; a failing match is dropped, not tried again shorter."""
     found = [(start, end, "email") for start, end in emails(text)]
     if DIGIT.search(text):
-        found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m.group().split("."))]
+        found += [(*m.span(), "ip") for m in IP.finditer(text) if all(is_byte(part) for part in m.group().split("."))]
         for m in CARD.finditer(text):
             digits = digits_of(m.group()) if m.end() - m.start() >= 14 else ""
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -114,9 +134,9 @@ def votes(text: str, start: int, end: int, kind: str) -> tuple[bool, bool, bool]
     """What the format, gazetteer and context labelers say of a proposed span."""
     span = text[start:end]
     if kind == "local_phone":
-        strict, listed = bool(re.match(r"\([0-9]{3}\) |[0-9]{3}([ .-])[0-9]{3}\1", span)), digits_of(span)[0] not in "01"
+        strict, listed = bool(re.match(r"\([0-9]{3}\) |[0-9]{3}([ .-])[0-9]{3}\1", span)), bool(TEN_DIGITS.fullmatch(digits_of(span)))
     elif kind == "secret":
-        strict, listed = len(set(span)) >= 10 and bool(DIGIT.search(span)), bool(re.fullmatch(r"[0-9a-f]{32,}|(?:sk|pk|ghp|xox[bp])[-_].+", span))
+        strict, listed = len(set(span)) >= 10 and bool(DIGIT.search(span)), span.startswith(KEY_PREFIXES) or bool(HEX_KEY.fullmatch(span))
     else:
         packed = span.replace(" ", "")
         turned = packed[4:] + packed[:4]
@@ -125,6 +145,23 @@ def votes(text: str, start: int, end: int, kind: str) -> tuple[bool, bool, bool]
     return strict, listed, bool(CONTEXT_WORDS[kind].search(before))
 
 
+def cues(text: str, start: int, end: int) -> int:
+    """What a span and its surroundings look like, packed into one number in the order of `CUES`."""
+    span, before = text[start:end], text[max(0, start - CONTEXT_CHARACTERS):start]
+    word = LAST_WORD.search(before)
+    found = [
+        next((i for i, marks in enumerate(("(", " ", "-."), 1) if any(mark in span for mark in marks)), 0),
+        min(3, (end - start) // 12),
+        min(3, len(set(span)) // 6),
+        next((i for i, marks in enumerate(("\"'", ":=#", " \t\n"), 1) if before[-1:] and before[-1] in marks), 0),
+        1 + zlib.crc32(word.group(1).lower().encode("utf-8", "replace")) % (CUES["word"] - 1) if word else 0,
+    ]
+    packed = 0
+    for value, limit in zip(found, CUES.values()):
+        packed = packed * limit + value
+    return packed
+
+
 def proposed_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, int]]:
     """Further spans that touch no fixed one: start, end, kind and the votes as bits."""
     proposals = []
@@ -174,24 +211,22 @@ def train_classifier(seen: np.ndarray, counts: np.ndarray, targets: np.ndarray)
     return weights
 
 
-def features(kinds: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """One row per span: its kind, and its votes."""
-    votes_cast = np.stack([patterns >> i & 1 for i in range(len(LABELERS))], axis=1)
-    return np.hstack([np.eye(len(MORE_KINDS))[kinds], votes_cast]).astype(float)
+def features(kinds: np.ndarray, patterns: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """One row per span: its kind, its votes, and each cue as a row of zeros with a single one."""
+    parts = [np.eye(len(MORE_KINDS))[kinds], np.stack([patterns >> i & 1 for i in range(len(LABELERS))], axis=1)]
+    for limit in reversed(CUES.values()):
+        parts.append(np.eye(limit)[seen % limit])
+        seen = seen // limit
+    return np.hstack(parts)
 
 
-def accepted_votes(counted: list[tuple[str, int, int]]) -> dict[str, list[int]]:
-    """Trains on (kind, votes, spans) counts; returns the vote combinations accepted per kind."""
-    size = 1 << len(LABELERS)
-    table = np.zeros((len(MORE_KINDS), size))
-    for kind, pattern, n in counted:
-        table[MORE_KINDS.index(kind), pattern] = n
+def fitted_weights(counted: np.ndarray) -> np.ndarray:
+    """Trains the classifier on rows of kind (a position in `MORE_KINDS`), votes, cues and how many spans look so."""
+    kinds, patterns, seen, n = counted.T
+    table = np.zeros((len(MORE_KINDS), 1 << len(LABELERS)))
+    np.add.at(table, (kinds, patterns), n)
     targets = np.stack([labeler_reliability(row)[2] for row in table])
-    kinds, patterns = (part.ravel() for part in np.indices(table.shape))
-    seen = features(kinds, patterns)
-    score = seen @ train_classifier(seen, table.ravel(), targets.ravel())
-    chosen = (score > 0).reshape(table.shape)
-    return {kind: np.flatnonzero(chosen[i]).tolist() for i, kind in enumerate(MORE_KINDS)}
+    return train_classifier(features(kinds, patterns, seen), n.astype(float), targets[kinds, patterns])
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -204,34 +239,39 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     others, which never overlap them. Null and empty texts have empty arrays.
 
     The texts are read once; the spans found are saved under the shared
-    checkpoint folder. Training sees the number of spans per kind and vote
-    combination, 24 numbers however large the corpus.
+    checkpoint folder. Training sees how many spans share a kind, votes and
+    cues, a table whose size has a fixed limit however large the corpus.
     """
 
     def work(ids, texts):
         rows = []
         for doc_id, text in zip(ids, texts):
             fixed = fixed_spans(text or "")
-            spans = sorted([(start, KINDS.index(kind), end, -1) for start, end, kind in fixed]
-                           + [(start, KINDS.index(kind), end, pattern) for start, end, kind, pattern in proposed_spans(text or "", fixed)])
-            starts, kinds, ends, patterns = zip(*spans) if spans else ((), (), (), ())
-            rows.append((doc_id, starts, ends, kinds, patterns))
+            spans = sorted([(start, KINDS.index(kind), end, -1, 0) for start, end, kind in fixed]
+                           + [(start, KINDS.index(kind), end, pattern, cues(text, start, end)) for start, end, kind, pattern in proposed_spans(text or "", fixed)])
+            starts, kinds, ends, patterns, seen = zip(*spans) if spans else ((), (), (), (), ())
+            rows.append((doc_id, starts, ends, kinds, patterns, seen))
         return list(zip(*rows))
 
+    def decide(ids, starts, ends, kinds, patterns, seen):
+        flat = np.array([span for spans in zip(kinds, patterns, seen) for span in zip(*spans)], dtype=int).reshape(-1, 3)
+        accepted, further = flat[:, 1] < 0, flat[:, 1] >= 0
+        accepted[further] = features(flat[further, 0] - len(BASE_KINDS), *flat[further, 1:].T) @ weights > 0
+        bounds = np.cumsum([0, *map(len, kinds)])
+        return [ids, starts, ends, kinds, [accepted[a:b].tolist() for a, b in zip(bounds, bounds[1:])]]
+
     shared_root(documents.sparkSession)
-    output = {"doc_id": "long", "starts": "array<int>", "ends": "array<int>", "kinds": "array<int>", "votes": "array<int>"}
+    output = {"doc_id": "long", "starts": "array<int>", "ends": "array<int>", "kinds": "array<int>", "votes": "array<int>", "cues": "array<int>"}
     spans = map_columns(documents.select("doc_id", "text"), output, work).checkpoint()
-    each = spans.select(F.explode(F.arrays_zip("kinds", "votes")).alias("s")).where("s.votes >= 0")
-    counted = each.groupBy("s.kinds", "s.votes").count().collect()
-    chosen = accepted_votes([(KINDS[kind], pattern, n) for kind, pattern, n in counted])
-    codes = [KINDS.index(kind) * 8 + pattern for kind, patterns in chosen.items() for pattern in patterns]
-    known = F.array(*map(F.lit, codes)).cast("array<int>")
-    accepted = F.zip_with("kinds", "votes", lambda kind, pattern: (pattern < 0) | F.array_contains(known, kind * 8 + pattern))
-    return spans.select("doc_id", "starts", "ends", "kinds", accepted.alias("accepted"))
+    each = spans.select(F.explode(F.arrays_zip("kinds", "votes", "cues")).alias("s")).where("s.votes >= 0")
+    counted = [tuple(row) for row in each.groupBy("s.kinds", "s.votes", "s.cues").count().orderBy("kinds", "votes", "cues").collect()]
+    weights = fitted_weights(np.array(counted, dtype=int).reshape(-1, 4) - [len(BASE_KINDS), 0, 0, 0])
+    output = {"doc_id": "long", "starts": "array<int>", "ends": "array<int>", "kinds": "array<int>", "accepted": "array<boolean>"}
+    return map_columns(spans, output, decide)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: spans per fixed kind, a digest of the fixed spans, and all accepted spans as kind:start:end."""
+    """Per document: spans per fixed kind, a digest of the fixed spans, all accepted spans as kind:start:end, and their number."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     names = F.array(*map(F.lit, KINDS))
     spans = F.filter(F.arrays_zip("kinds", "starts", "ends", "accepted"), lambda s: s["accepted"])
@@ -244,5 +284,6 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("kinds", lambda k: k == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     return found.withColumn("found", spans).select(
-        "doc_id", *map(counted, BASE_KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
+        "doc_id", *map(counted, BASE_KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )

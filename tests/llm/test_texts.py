@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 
 from cadence.llm.chat import format_conversations, marked_turns, read_turn, unescaped
 from cadence.llm.leaks import find_leaks
-from cadence.llm.personal import KINDS, emails, find_personal_data, labeler_reliability, proposed_spans
+from cadence.llm.personal import KINDS, emails, find_personal_data, fixed_spans, labeler_reliability, proposed_spans
 from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces, piece_report
 from cadence.llm.quality import assess_documents, keep_good_documents
 from cadence.llm.token_counts import TOKENIZER, context_table, document_lengths, length_at_share, tokens_at_limit
@@ -96,6 +97,54 @@ def test_personal_data_spans(documents):
     assert all(found[i].starts == [] for i in (20, 21, 22))
 
 
+PLAIN = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+}
+
+
+def plain_spans(text: str) -> list[tuple[int, int, str]]:
+    def fits(kind, match):
+        digits = re.sub("[^0-9]", "", match)
+        luhn = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(part) <= 255 for part in match.split(".")) if kind == "ip" else False,
+                "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}[kind]
+
+    found = [(*m.span(), kind) for kind, pattern in PLAIN.items() for m in pattern.finditer(text) if fits(kind, m.group())]
+    return sorted(found, key=lambda span: (span[0], list(PLAIN).index(span[2])))
+
+
+def test_fixed_spans_match_plain_patterns():
+    rng = random.Random(11)
+    parts = ["1", "25", "255", "256", "007", "4111 1111 1111 1111", "+1 ", ".", ".", ".", "-", " ", "(", ")", "@", "a", "é", "x.y", "+", "555-0101"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 16)))
+        assert fixed_spans(text) == plain_spans(text), text
+
+
+def test_long_runs_of_digits_take_no_time():
+    started = time.monotonic()
+    assert fixed_spans("0" * 5000 + "1.2.3.4") == [(0, 5007, "ip")]
+    assert fixed_spans("7" * 1_000_000) == fixed_spans("1." + "7" * 1_000_000 + ".3.4") == []
+    assert time.monotonic() - started < 20
+
+
+def test_further_spans_are_found_and_lookalikes_left(documents):
+    # Made-up numbers and keys; order numbers and file digests look alike but aren't personal.
+    rng, texts, personal = random.Random(2), [], []
+    for i in range(600):
+        number = f"{rng.randint(2, 9)}{rng.randint(20, 89)}-{rng.randint(2, 9)}{rng.randint(20, 99)}-{rng.randint(1000, 9999)}"
+        key = "".join(rng.choices("0123456789abcdef", k=40))
+        case = i % 4
+        texts.append([f"call me: {number} soon", f"order {rng.randint(0, 1)}{number[1:].replace('-', '.', 1)} came", f'token = "{key}"', f"path '{'/usr/share/doc' * 2}' is"][case])
+        personal.append(case in (0, 2))
+    found = {row.doc_id: any(row.accepted) for row in find_personal_data(documents(texts)).collect()}
+    right = [found[i] == expected for i, expected in enumerate(personal)]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_account_numbers_of_any_country_and_long_keys():
     # Example numbers of the IBAN register, and a made-up key.
     numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "NL91 ABNA 0417 1643 00",
