@@ -56,7 +56,7 @@ def mean_half_up(exact_sum: Column, large_sum: Column, count: Column, places: in
     """Mean of rates from the sums of both kinds and the number of rates; null for none.
 
     Rounded half up to `places` decimals, exactly unless a large rate takes
-    part, whose own precision then limits the result.
+    part, whose own precision then limits the sum.
     """
     step = count.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))
     size = F.abs(exact_sum)
@@ -64,4 +64,4 @@ def mean_half_up(exact_sum: Column, large_sum: Column, count: Column, places: in
     steps = ((size - rest) / step).cast("decimal(38,0)").cast("double") + F.when(rest + rest >= step, 1).otherwise(0)
     exact = F.signum(exact_sum).cast("double") * steps / F.lit(float(10**places))
     mixed = (large_sum + F.coalesce(exact_sum.cast("double"), F.lit(0.0))) / count
-    return F.when(count > 0, F.when(large_sum.isNull(), exact + F.lit(0.0)).otherwise(mixed))
+    return F.when(count > 0, F.when(large_sum.isNull(), exact + F.lit(0.0)).otherwise(F.round(mixed, places)))

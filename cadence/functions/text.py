@@ -35,11 +35,13 @@ def is_json(text: Column) -> Column:
     """True when the whole text is one JSON value, repeated keys allowed.
 
     Spark's readers stop after the first value and ignore what follows. Here
-    the text is read as the first of two array elements, so anything after
-    the value breaks the array or changes its length.
+    the text is read as the only element of an array, and as the first of two,
+    so anything after the value breaks an array or changes its length.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"\\u0001"]')), T.ArrayType(T.StringType()), STRICT_JSON)
-    return F.coalesce((F.size(both) == 2) & (both[1] == F.lit(_AFTER_TEXT)), F.lit(False))
+    strings = T.ArrayType(T.StringType())
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), strings, STRICT_JSON)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"\\u0001"]')), strings, STRICT_JSON)
+    return F.coalesce((F.size(alone) == 1) & (F.size(both) == 2) & (both[1] == F.lit(_AFTER_TEXT)), F.lit(False))
 
 
 def ends_with_its_object(text: Column) -> Column:
@@ -52,7 +54,10 @@ def ends_with_its_object(text: Column) -> Column:
 
 
 def json_document(text: Column) -> Column:
-    """The text as a VARIANT; null when it isn't one JSON value, or repeats a key, which a VARIANT can't hold."""
+    """The text as a VARIANT; null when it isn't one JSON value.
+
+    Of a repeated key, the last value counts, given the session settings of `use_utc`.
+    """
     document = F.try_parse_json(text)
     return F.when(document.isNotNull() & ends_with_its_object(text), document)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.windows import ARTIST_KEYS, tumbling_window
@@ -42,20 +42,30 @@ def approx_completion_quantiles(events: DataFrame, accuracy: int = 1000) -> Data
     )
 
 
-def top_tracks_per_day(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Tracks with at least `min_share` of a UTC day's events, with their play counts.
+# Counters a day's heavy-hitter sketch keeps. Its counts are never too low, and
+# too high by at most 3.5 times the plays divided by the counters.
+TRACKED_ITEMS = 8192
 
-    Counts are combined map-side per (day, track), so each task holds one
-    counter per track it has seen rather than any rows. Day totals are summed
-    from those counters (events without a track id included) over the small
-    counted table, so the events are read once.
+
+def top_tracks_per_day(events: DataFrame, min_share: float = 0.01, tracked_items: int = TRACKED_ITEMS) -> DataFrame:
+    """Tracks with at least `min_share` of a UTC day's events, with estimated play counts.
+
+    Each task sums a day's tracks up in a frequent-items sketch of fixed size,
+    and the sketches of a day are merged, so memory doesn't grow with the
+    number of tracks. Estimates are never below the true counts and, with the
+    default size, at most 0.05% of the day's events above them, so no track
+    with the share is missed.
     """
+    most = int(1 / min_share) + 1
     dated = events.filter(F.col("event_time").isNotNull()).withColumn("day", F.to_date("event_time"))
-    per_track = dated.groupBy("day", "track_id").agg(F.count(F.lit(1)).alias("plays_estimate"))
-    day_total = F.sum("plays_estimate").over(Window.partitionBy("day"))
-    with_total = per_track.withColumn("_day_events", day_total)
-    keep = F.col("track_id").isNotNull() & (F.col("plays_estimate") >= F.col("_day_events") * F.lit(min_share))
-    return with_total.filter(keep).select("day", "track_id", "plays_estimate")
+    per_day = dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("day_events"),
+        F.expr(f"approx_top_k(track_id, {2 * most}, {tracked_items}) FILTER (WHERE track_id IS NOT NULL)").alias("top"),
+    )
+    tracks = per_day.select("day", "day_events", F.explode("top").alias("track"))
+    return tracks.filter(F.col("track.count") >= F.col("day_events") * F.lit(min_share)).select(
+        "day", F.col("track.item").alias("track_id"), F.col("track.count").alias("plays_estimate")
+    )
 
 
 def rollup_listener_sketches(sketches: DataFrame, keys: list[str] = ARTIST_KEYS, duration: str = "1 hour") -> DataFrame:

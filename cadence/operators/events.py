@@ -191,11 +191,12 @@ def skip_events(events: DataFrame) -> DataFrame:
     return events.filter(F.col("skipped") == F.lit(True))
 
 
-def route_events(events: DataFrame, value: Column | None = None) -> DataFrame:
+def route_events(events: DataFrame, value: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fan-out to topics in one scan: every event to the play topic, skips also to the skip topic.
 
-    Output columns are topic, key (user_id bytes) and value; by default the
-    value is the message's own bytes.
+    Output columns are topic, key (user_id bytes) and value, by default the
+    message's own bytes, then the columns to `keep`, such as those that order a
+    user's events.
     """
     payload = value if value is not None else F.col("value")
     topics = F.when(
@@ -205,6 +206,7 @@ def route_events(events: DataFrame, value: Column | None = None) -> DataFrame:
         F.explode(topics).alias("topic"),
         F.col("user_id").cast("binary").alias("key"),
         payload.alias("value"),
+        *keep,
     )
 
 

@@ -12,8 +12,8 @@ from cadence.operators.events import events_from_json_text, has_id
 def raw_documents(messages: DataFrame, clock: Column | None = None) -> DataFrame:
     """Each message as raw text, its JSON document (VARIANT) and a load time.
 
-    The original bytes stay beside the document as text because a VARIANT
-    reorders keys and normalises numbers. Malformed or empty values keep a
+    The original stays beside the document because a VARIANT reorders keys and
+    normalises numbers: as text, or as `raw_bytes` where it isn't UTF-8. Malformed or empty values keep a
     row with a null document. `clock` stamps consumed_at (UTC wall time); it
     defaults to the current time.
     """
@@ -22,6 +22,7 @@ def raw_documents(messages: DataFrame, clock: Column | None = None) -> DataFrame
     return messages.select(
         "topic", "partition", "offset",
         text.alias("raw_text"),
+        F.when(text.isNull(), F.col("value")).alias("raw_bytes"),
         json_document(text).alias("raw_json"),
         stamp.alias("consumed_at"),
     )

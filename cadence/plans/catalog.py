@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cadence.operators import catalog as C
 from cadence.operators.windows import artist_window_stats
 from cadence.plans.common import PLAY_EVENTS_SQL, load_events, mean_rate_sql, half_up_sql
-from cadence.session import use_utc
+from cadence.session import new_run_dir, use_utc
+from cadence.sources.sinks import write_dimension
 from cadence.sources.tables import read_catalog_entries, read_chart_pages
 
 SNAPSHOT_COLUMNS = ["path", "entry_no", "track_id", "track_name", "artist_id", "artist_name",
@@ -76,9 +77,9 @@ def unmatched_track_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalog dimension from the first available source, unique on track_id, with weights."""
+    """Writes the catalog dimension from the first available source, unique on track_id, with weights."""
     chosen = C.first_available_catalog(_entries(spark, tables_dir), read_chart_pages(spark, tables_dir))
-    return C.build_track_catalog(chosen)
+    return write_dimension(C.build_track_catalog(chosen), f"{new_run_dir(spark, 'catalog')}/dim_tracks", "track_id")
 
 
 def catalog_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from cadence.operators import events as E
 from cadence.operators.windows import tumbling_window
 from cadence.plans.common import PLAY_EVENTS_SQL, half_up_sql, load_events
 from cadence.schema import PLAY_FIELD_NAMES, STORED_FIELD_NAMES
-from cadence.session import use_utc
+from cadence.session import new_run_dir, use_utc
+from cadence.sources.sinks import read_written
 from cadence.sources.tables import read_messages
 
 
@@ -44,18 +45,33 @@ def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.encode_events(load_events(spark, tables_dir))
 
 
+def decode_with_quarantine(messages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Decodes messages strictly once and writes both outcomes: the accepted events and the quarantine table.
+
+    They lie in the folders `outcome=accepted` and `outcome=quarantined` of
+    `root`. Returns both tables; quarantined messages keep their value as it
+    came, their raw text if it is text, and the first reason.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    kept = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("value", "raw")]
+    decoded = E.strict_decode(messages).select("topic", "partition", "offset", "arrival_time", *STORED_FIELD_NAMES, "reason", *kept, outcome.alias("outcome"))
+    decoded.write.mode("errorifexists").partitionBy("outcome").parquet(root)
+    written = read_written(messages.sparkSession, root, decoded)
+    accepted = written.where(F.col("outcome") == "accepted").select("partition", "offset", *STORED_FIELD_NAMES)
+    return accepted, written.where(F.col("outcome") == "quarantined").select("topic", "partition", "offset", "arrival_time", "reason", "value", "raw")
+
+
 def decode_events_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the strict decoder accepts, with their 13 stored fields."""
+    """Messages the strict decoder accepts, with their 13 stored fields; the others go to a quarantine table."""
     use_utc(spark)
-    decoded = E.strict_decode(read_messages(spark, tables_dir))
-    return decoded.filter(F.col("reason").isNull()).select("partition", "offset", *STORED_FIELD_NAMES)
+    return decode_with_quarantine(read_messages(spark, tables_dir), f"{new_run_dir(spark, 'strict')}/events")[0]
 
 
 def reject_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the strict decoder refuses, each with its first reason and raw text."""
+    """The quarantine table: messages the strict decoder refuses, each with its first reason and raw text."""
     use_utc(spark)
-    decoded = E.strict_decode(read_messages(spark, tables_dir))
-    return decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw")
+    refused = decode_with_quarantine(read_messages(spark, tables_dir), f"{new_run_dir(spark, 'strict')}/events")[1]
+    return refused.select("partition", "offset", "reason", "raw")
 
 
 def skip_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from cadence.operators import raw as R
 from cadence.operators.events import dedupe_events, encoded_value, play_events, route_events
 from cadence.operators.windows import artist_window_stats, tumbling_window
 from cadence.plans.common import PLAY_EVENTS_SQL, half_up_sql, mean_rate_sql
-from cadence.schema import PLAY_FIELD_NAMES
+from cadence.schema import PLAY_FIELD_NAMES, PLAY_TOPIC
 from cadence.session import new_run_dir, use_utc
-from cadence.sources.sinks import read_upserted, upsert_table
+from cadence.sources.sinks import read_upserted, read_written, read_written_batches, upsert_table, write_micro_batch, write_topic_files
 from cadence.sources.tables import read_landed, read_messages
 
 REPLAY_START = dt.datetime(2024, 3, 3, 0, 0, tzinfo=dt.timezone.utc)
@@ -22,13 +22,24 @@ RECONCILE_BEFORE = dt.datetime(2024, 3, 4, 3, 0, tzinfo=dt.timezone.utc)
 
 
 def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every play-events message as raw text, JSON document and load time."""
+    """Every play-events message landed in the raw layer as raw text, JSON document and load time."""
     use_utc(spark)
-    return R.raw_documents(read_messages(spark, tables_dir)).select(
+    table = f"{new_run_dir(spark, 'raw_layer')}/play_events"
+    return land_batch(read_messages(spark, tables_dir), table, batch_id=0).select(
         "topic", "partition", "offset", "raw_text", "raw_json", "consumed_at"
     )
 
 
+def land_batch(messages: DataFrame, table_path: str, batch_id: int, source: str = PLAY_TOPIC) -> DataFrame:
+    """Appends a batch of messages to a raw table and returns the table.
+
+    Landing the same batch id of a source again, whether the first attempt
+    ended or not, leaves one copy.
+    """
+    write_micro_batch(R.raw_documents(messages), batch_id, table_path, source)
+    return read_written_batches(messages.sparkSession, table_path, R.raw_documents(messages))
+
+
 def raw_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows, JSON documents and the load-time span of the raw layer."""
     use_utc(spark)
@@ -99,10 +110,13 @@ def backfill_artist_history(spark: SparkSession, tables_dir: str, table_path: st
 
 
 def publish_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed events as (topic, key, value) messages of the play and skip topics."""
+    """Landed events published to the play and skip topics, each user's in the order they were landed in."""
     use_utc(spark)
+    topics = f"{new_run_dir(spark, 'republished')}/topics"
     events = R.landed_events(read_landed(spark, tables_dir))
-    return route_events(events, encoded_value())
+    routed = route_events(events, encoded_value(), keep=("consumed_at", "raw_data"))
+    write_topic_files(routed, topics, order_by=("consumed_at", "raw_data"))
+    return read_written(spark, topics, routed).select("topic", "key", "value")
 
 
 def peek_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

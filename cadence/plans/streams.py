@@ -9,10 +9,12 @@ job on the same folders resumes it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from cadence.operators import catalog as C
 from cadence.operators.events import events_from_json_text, play_events, route_events
@@ -22,13 +24,18 @@ from cadence.plans.analytics import USER_SESSIONS_SQL
 from cadence.plans.catalog import ENRICH_PLAYS_SQL
 from cadence.plans.common import PLAY_EVENTS_SQL
 from cadence.plans.raw import REPLAY_FROM_RAW_SQL
-from cadence.schema import ARTIST_STATS_COLUMNS, DEVICE_STATS_COLUMNS, LATENESS, TRACK_STATS_COLUMNS
+from cadence.plans.windows import ARTIST_WINDOW_STATS_SQL
+from cadence.schema import ARTIST_STATS_COLUMNS, DEVICE_STATS_COLUMNS, LATENESS, PLAY_FIELD_NAMES, TRACK_STATS_COLUMNS
 from cadence.session import new_run_dir, use_utc
-from cadence.sources.sinks import read_micro_batches
+from cadence.sources.sinks import in_topic_order, read_written, read_written_batches
 from cadence.sources.tables import CATALOG, LANDED, MESSAGES, read_catalog_entries, read_messages, table_path
 from cadence.streaming import jobs as J
-from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, run_window_pipeline
-from cadence.streaming.sources import read_landed_file_stream, read_message_file_stream, replay_in_order
+from cadence.streaming.corrections import correct_windows, keep_late_rows, late_rows, read_corrected_windows
+from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, fill_layers, run_window_pipeline
+from cadence.streaming.sources import deliver_in_runs, read_landed_file_stream, read_message_file_stream, replay_in_order
+
+# Most that a bounded landing job writes at once.
+FLUSH_BYTES = 16 << 30
 
 WINDOW_COLUMNS = {"artist": ARTIST_STATS_COLUMNS, "track": TRACK_STATS_COLUMNS, "device": DEVICE_STATS_COLUMNS}
 
@@ -51,18 +58,12 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_result(spark: SparkSession, path: str, like: DataFrame, columns: list[str], batches: bool = False) -> DataFrame:
-    """The rows a sink wrote, or an empty frame of the stream's schema when it wrote none.
+    """The rows a sink wrote, or none of the stream's schema when it wrote none.
 
     `batches` marks a table written by the micro-batch writer, read with its
     latest attempt of each batch.
     """
-    try:
-        table = read_micro_batches(spark, path) if batches else spark.read.parquet(path)
-        return table.select(*columns)
-    except AnalysisException:
-        fields = {f.name: f for f in like.schema.fields}
-        fields["loaded_at"] = T.StructField("loaded_at", T.TimestampNTZType())
-        return spark.createDataFrame([], T.StructType([fields[c] for c in columns]))
+    return (read_written_batches if batches else read_written)(spark, path, like).select(*columns)
 
 
 def _window_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -105,9 +106,15 @@ def run_window_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message landed whole into the raw layer by the exactly-once file sink."""
+    """Every message landed whole into the raw layer by the exactly-once file sink.
+
+    A flush takes what has arrived, up to a size. `stream raw` on the command
+    line also waits for enough messages, or for some time, before each flush.
+    """
+    use_utc(spark)
     run = new_run_dir(spark, "land_raw")
-    docs = raw_documents(_messages(spark, tables_dir))
+    messages = read_message_file_stream(spark, tables_dir, f"{MESSAGES}.parquet", max_bytes_per_trigger=FLUSH_BYTES)
+    docs = raw_documents(messages.repartition(_width(spark)))
     q = J.start_file_stream(docs, "land_raw", f"{run}/raw", f"{run}/checkpoint",
                             state_partitions=_width(spark))
     J.await_all([q])
@@ -115,13 +122,14 @@ def stream_land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_route_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every parseable event to the play topic, skips also to the skip topic, written as they arrive."""
+    """Every parseable event to the play topic, skips also to the skip topic, each user's in the order they arrive in."""
     run = new_run_dir(spark, "route_skips")
-    routed = route_events(play_events(_messages(spark, tables_dir)))
-    q = J.start_file_stream(routed, "route_skips", f"{run}/topics", f"{run}/checkpoint", partition_by=["topic"],
-                            state_partitions=_width(spark))
+    arrival = ("arrival_time", "partition", "offset")
+    routed = route_events(play_events(_messages(spark, tables_dir)), keep=arrival)
+    q = J.start_table_stream(routed, "route_skips", f"{run}/topics", f"{run}/checkpoint", state_partitions=_width(spark),
+                             transform=lambda batch: in_topic_order(batch, arrival))
     J.await_all([q])
-    return read_result(spark, f"{run}/topics", routed, ["topic", "key", "value"])
+    return read_result(spark, f"{run}/topics", routed, ["topic", "key", "value"], batches=True)
 
 
 DEDUPED_STREAM_COLUMNS = ["event_id", "user_id", "track_id", "artist_id", "skipped", "event_time"]
@@ -194,6 +202,63 @@ def stream_replay_raw_to_windows(spark: SparkSession, tables_dir: str) -> DataFr
     return read_result(spark, f"{run}/table", stats, ARTIST_STATS_COLUMNS, batches=True)
 
 
+def _run_by_run(spark: SparkSession, tables_dir: str, run: str, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+    """Delivers the stored topic in six-hour runs; each starts the queries again from their checkpoints and waits for them."""
+    use_utc(spark)
+    for _ in deliver_in_runs(read_messages(spark, tables_dir), f"{run}/topic"):
+        J.await_all(start(play_events(read_message_file_stream(spark, f"{run}/topic"))))
+
+
+def stream_corrected_artist_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist windows that late events correct after the fact, and that wrong device clocks can't close early."""
+    run = new_run_dir(spark, "corrected_windows")
+    write = correct_windows(run, J.stable_query_id(f"{run}/checkpoint"))
+    _run_by_run(spark, tables_dir, run, lambda events: [
+        J.start_batch_stream(events, "corrected_windows", write, f"{run}/checkpoint", state_partitions=_width(spark))])
+    return read_corrected_windows(spark, run)
+
+
+def stream_late_rows_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events that the artist window stream drops as late, written to a table of their own in the same run."""
+    run = new_run_dir(spark, "late_rows")
+    return late_rows_beside_windows(spark, tables_dir, run)
+
+
+def late_rows_beside_windows(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Runs the artist window stream into `run/artist_windows` and keeps what it drops in `run/late_events`."""
+    write = keep_late_rows(run, J.stable_query_id(f"{run}/late_checkpoint"))
+    _run_by_run(spark, tables_dir, run, lambda events: [
+        J.start_table_stream(J.stream_window_stats(events, "artist"), "artist_windows", f"{run}/artist_windows", f"{run}/checkpoint",
+                             state_partitions=_width(spark)),
+        J.start_batch_stream(events, "late_events", write, f"{run}/late_checkpoint", state_partitions=_width(spark))])
+    like = late_rows(play_events(read_messages(spark, tables_dir)), None)
+    return read_written_batches(spark, f"{run}/late_events", like).select(*like.columns)
+
+
+def fill_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates all layers, fills the raw and window tables from the topic, and counts what they hold."""
+    run = new_run_dir(spark, "layers")
+    tables = fill_layers(spark, lambda: _messages(spark, tables_dir), run, prefix=f"music_{run[-12:]}", trigger=J.BOUNDED,
+                         state_partitions=_width(spark))
+    return layer_totals(spark, tables)
+
+
+def layer_totals(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Rows, plays and first and last window of the raw and window tables."""
+    is_event = F.schema_of_variant("raw_json").startswith("OBJECT")
+    contents = {("raw", "play_events"): spark.table(tables["play_events"]).select(
+        F.when(is_event, 1).otherwise(0).alias("play_count"), F.lit(None).cast("timestamp_ntz").alias("window_start"))}
+    for name in WINDOW_TABLE_NAMES.values():
+        contents["streaming", name] = spark.table(tables[name])
+    return reduce(DataFrame.unionByName, [
+        table.agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("play_count"), F.lit(0)).cast("long").alias("plays"),
+            F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"),
+        ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows", "plays", "first_window", "last_window")
+        for (layer, name), table in contents.items()
+    ])
+
+
 def _replayed_topic(spark: SparkSession, tables_dir: str, run: str, chunks: int) -> DataFrame:
     """The topic written in arrival order as `chunks` sets of files, streamed one set per micro-batch."""
     width = _width(spark)
@@ -288,3 +353,33 @@ SELECT 'track', window_start, count(DISTINCT (track_id, track_name, artist_name)
 UNION ALL
 SELECT 'device', window_start, count(DISTINCT (device, country)), count(*) FROM closed GROUP BY window_start
 """
+
+# Messages that arrive in six-hour runs; events over two minutes later than their arrival count nowhere.
+STREAM_CORRECTED_ARTIST_WINDOWS_SQL = ARTIST_WINDOW_STATS_SQL.replace("FROM windowed GROUP BY ALL", """
+FROM windowed
+WHERE event_time <= arrival_time + INTERVAL 2 MINUTE
+  AND window_end <= (SELECT make_timestamp(epoch_us(max(event_time) - INTERVAL 2 MINUTE)) FROM events
+                     WHERE event_time <= arrival_time + INTERVAL 2 MINUTE)
+GROUP BY ALL""")
+
+STREAM_LATE_ROWS_SIDE_OUTPUT_SQL = PLAY_EVENTS_SQL + f"""
+, runs AS (SELECT epoch_us(arrival_time) // 21600000000 AS run, max(event_time) AS newest
+           FROM (SELECT m.arrival_time, e.event_time FROM msg m LEFT JOIN events e ON m."partition" = e."partition" AND m."offset" = e."offset")
+           GROUP BY ALL)
+, marks AS (SELECT run, max(newest) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM runs)
+SELECT "partition", "offset", {", ".join(f'"{n}"' for n in PLAY_FIELD_NAMES)}, event_time, window_start
+FROM windowed JOIN marks ON epoch_us(arrival_time) // 21600000000 = run
+WHERE window_end <= make_timestamp(epoch_us(seen - INTERVAL 2 MINUTE))
+"""
+
+FILL_LAYER_TABLES_SQL = PLAY_EVENTS_SQL + f"""
+, closed AS (SELECT * FROM windowed WHERE window_end <= {_CLOSED})
+SELECT 'raw' AS layer, 'play_events' AS table_name, count(*) AS rows, count(*) FILTER (WHERE is_event) AS plays,
+       CAST(NULL AS TIMESTAMP) AS first_window, CAST(NULL AS TIMESTAMP) AS last_window FROM typed
+UNION ALL
+SELECT 'streaming', 'agg_artist_plays', count(DISTINCT (window_start, artist_id, artist_name)), count(*), min(window_start), max(window_start) FROM closed
+UNION ALL
+SELECT 'streaming', 'agg_track_plays', count(DISTINCT (window_start, track_id, track_name, artist_name)), count(*), min(window_start), max(window_start) FROM closed
+UNION ALL
+SELECT 'streaming', 'agg_device_stats', count(DISTINCT (window_start, device, country)), count(*), min(window_start), max(window_start) FROM closed
+"""

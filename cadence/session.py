@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings that results depend on: window bounds are stored as UTC wall times,
+# and a JSON object that repeats a key is still a document.
+RESULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC: window bounds are stored as UTC wall times."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pins the session zone to UTC, and lets VARIANT documents repeat keys."""
+    for key, value in RESULT_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +45,17 @@ def attempt_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_micro_batch(df: DataFrame, batch_id: int, path: str, query_id: str,
-                      clock: Column | None = None, fmt: str = "parquet") -> int:
+def write_micro_batch(df: DataFrame, batch_id: int, path: str, query_id: str, clock: Column | None = None,
+                      fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> int:
     """Writes one micro-batch so that a retried batch supersedes its earlier attempt.
 
     Empty batches write nothing. Rows are stamped with loaded_at and appended
     under the partition (query_id, batch_id, attempt); `read_micro_batches`
     keeps only the latest attempt of each (query_id, batch_id). A new run has
-    a new query id, so it never supersedes another run's rows. Returns the
-    row count, observed during the write rather than by a second pass, and
-    logs it with the batch id.
+    a new query id, so it never supersedes another run's rows. Folders of
+    `partition_by` columns lie above those of the batches, so that readers of
+    a day, say, list that day's batches only. Returns the row count, observed
+    during the write rather than by a second pass, and logs it with the batch id.
     """
     if df.isEmpty():
         log.info("batch %s of %s is empty; nothing written", batch_id, query_id)
@@ -65,24 +68,47 @@ def write_micro_batch(df: DataFrame, batch_id: int, path: str, query_id: str,
         .withColumn("attempt", F.lit(attempt_stamp()))
     )
     observed = stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.format(fmt).mode("append").partitionBy("query_id", "batch_id", "attempt").save(path)
+    observed.write.format(fmt).mode("append").partitionBy(*partition_by, "query_id", "batch_id", "attempt").save(path)
     rows = obs.get.get("rows", 0)
     log.info("wrote batch %s of %s: %d rows", batch_id, query_id, rows)
     return rows
 
 
-def read_micro_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_micro_batches(spark: SparkSession, path: str, fmt: str = "parquet", where: Column | None = None) -> DataFrame:
     """A micro-batch table as written by `write_micro_batch`, latest attempt of each batch only.
 
     The latest attempts come from the partition values alone; the table is
     then semi-joined with them, so superseded attempts are never read past
-    the file listing.
+    the file listing. `where` limits both to some partitions.
     """
     table = spark.read.format(fmt).load(path)
+    if where is not None:
+        table = table.where(where)
     latest = table.groupBy("query_id", "batch_id").agg(F.max("attempt").alias("attempt"))
     return table.join(latest, ["query_id", "batch_id", "attempt"], "left_semi")
 
 
+def _or_empty(read: Callable[[], DataFrame], like: DataFrame) -> DataFrame:
+    """What `read` returns, or an empty table like the one given if its folder was never written or holds no files."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return like.sparkSession.createDataFrame([], like.schema)
+
+
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A folder of Parquet files, empty if writing `like` left none because it had no rows."""
+    return _or_empty(lambda: spark.read.parquet(path), like)
+
+
+def read_written_batches(spark: SparkSession, path: str, like: DataFrame, where: Column | None = None) -> DataFrame:
+    """A micro-batch table, empty if no batch of rows like the ones given has been written."""
+    stamped = like.select("*", F.lit(None).cast("timestamp_ntz").alias("loaded_at"), F.lit("").alias("query_id"), F.lit(0).cast("long").alias("batch_id"))
+    return _or_empty(lambda: read_micro_batches(spark, path, where=where), stamped)
+
+
 def upsert_table(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
     """Upserts rows into a table by `keys`, appending them as a new version.
 
@@ -138,22 +164,40 @@ def kafka_producer_options(bootstrap_servers: str) -> dict[str, str]:
     }
 
 
-def write_topic(df: DataFrame, bootstrap_servers: str) -> None:
-    """Publishes (topic, key, value) rows to Kafka; needs the Kafka connector on the classpath."""
-    df.select("topic", "key", "value").write.format("kafka").options(**kafka_producer_options(bootstrap_servers)).save()
+def in_topic_order(df: DataFrame, order_by: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+    """The (topic, key, value) rows with each user's events together in one partition, in the order given.
+
+    A producer sends a partition's rows one after another, so a user's events
+    reach the topic in order. Rows without a key have none to keep and are
+    spread by their value.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartition(n, "topic", F.coalesce("key", F.sha2("value", 256).cast("binary")))
+    return spread.sortWithinPartitions("topic", "key", *order_by).select("topic", "key", "value")
+
 
+def write_topic(df: DataFrame, bootstrap_servers: str, order_by: tuple[str, ...] = ()) -> None:
+    """Publishes (topic, key, value) rows to Kafka, each user's in order; needs the Kafka connector on the classpath."""
+    in_topic_order(df, order_by).write.format("kafka").options(**kafka_producer_options(bootstrap_servers)).save()
 
-def write_topic_files(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Writes (topic, key, value) rows as files, one folder per topic.
 
-    Rows are hash-partitioned by key, so one user's events stay together and
-    in order within a file, as a keyed topic partition keeps them.
+def write_topic_files(df: DataFrame, path: str, partitions: int | None = None, order_by: tuple[str, ...] = ()) -> None:
+    """Writes (topic, key, value) rows as files, one folder per topic, each user's in order within one file."""
+    in_topic_order(df, order_by, partitions).write.mode("append").partitionBy("topic").parquet(path)
+
+
+def write_dimension(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Writes a dimension table to a new folder and returns it, unless a key is null or comes twice.
+
+    The check reads what was written, so the rows are computed once and no
+    reader of the returned table sees a key that the check didn't.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartition(n, "topic", "key").sortWithinPartitions("topic", "key")
-        .write.mode("append").partitionBy("topic").parquet(path)
-    )
+    df.write.mode("errorifexists").parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    bad = table.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).orderBy(F.desc("count"), key).limit(5).collect()
+    if bad:
+        raise ValueError(f"{key} must be unique and present in {path}, but these rows are not: {[tuple(row) for row in bad]}")
+    return table
 
 
 def create_layers(spark: SparkSession, location: str, prefix: str = "music",
@@ -172,21 +216,31 @@ def create_layers(spark: SparkSession, location: str, prefix: str = "music",
     return names
 
 
+# Tables by layer and name. Raw bytes are kept where a value isn't text.
 TABLE_DDL = {
-    "raw_play_events": "raw_text STRING, raw_json VARIANT, topic STRING, `partition` INT, `offset` BIGINT, consumed_at TIMESTAMP_NTZ",
-    "agg_artist_plays": "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, artist_id STRING, artist_name STRING, "
-                        "play_count BIGINT, unique_listeners BIGINT, avg_completion_rate DOUBLE, skip_count BIGINT, "
-                        "skip_rate DOUBLE, loaded_at TIMESTAMP_NTZ",
-    "agg_track_plays": "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, track_id STRING, track_name STRING, "
-                       "artist_name STRING, play_count BIGINT, unique_listeners BIGINT, avg_completion_rate DOUBLE, "
-                       "skip_count BIGINT, loaded_at TIMESTAMP_NTZ",
-    "agg_device_stats": "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, device STRING, country STRING, "
-                        "play_count BIGINT, unique_users BIGINT, loaded_at TIMESTAMP_NTZ",
+    ("raw", "play_events"): "topic STRING, `partition` INT, `offset` BIGINT, raw_text STRING, raw_bytes BINARY, raw_json VARIANT, consumed_at TIMESTAMP_NTZ",
+    ("streaming", "agg_artist_plays"):
+        "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, artist_id STRING, artist_name STRING, play_count BIGINT, "
+        "unique_listeners BIGINT, avg_completion_rate DOUBLE, skip_count BIGINT, skip_rate DOUBLE, loaded_at TIMESTAMP_NTZ",
+    ("streaming", "agg_track_plays"):
+        "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, track_id STRING, track_name STRING, artist_name STRING, "
+        "play_count BIGINT, unique_listeners BIGINT, avg_completion_rate DOUBLE, skip_count BIGINT, loaded_at TIMESTAMP_NTZ",
+    ("streaming", "agg_device_stats"):
+        "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, device STRING, country STRING, play_count BIGINT, "
+        "unique_users BIGINT, loaded_at TIMESTAMP_NTZ",
 }
 
 
-def create_tables(spark: SparkSession, raw_db: str, streaming_db: str) -> None:
-    """Creates the raw table and the three window tables if absent."""
-    for table, ddl in TABLE_DDL.items():
-        db = raw_db if table.startswith("raw_") else streaming_db
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({ddl}) USING parquet")
+def create_tables(spark: SparkSession, location: str, prefix: str = "music") -> dict[str, str]:
+    """Creates the layers, the raw table and the three window tables if absent; returns their full names by name.
+
+    The tables lie at fixed places under `location`. A session with a catalog
+    of its own that creates them again finds the rows already there.
+    """
+    create_layers(spark, location, prefix)
+    names = {}
+    for (layer, table), columns in TABLE_DDL.items():
+        database = f"{prefix}_{layer}"
+        names[table] = f"{database}.{table}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {names[table]} ({columns}) USING parquet LOCATION '{location.rstrip('/')}/{database}/{table}'")
+    return names

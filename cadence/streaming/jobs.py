@@ -174,6 +174,31 @@ def start_table_stream(df: DataFrame, name: str, table_path: str, checkpoint: st
     return start_with_state_partitions(df, writer.start, state_partitions)
 
 
+def start_batch_stream(df: DataFrame, name: str, write: Callable[[DataFrame, int], None], checkpoint: str,
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Hands every micro-batch and its id to `write`, which must take a batch tried again."""
+    writer = (
+        df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or BOUNDED))
+        .foreachBatch(write)
+    )
+    return start_with_state_partitions(df, writer.start, state_partitions)
+
+
+def start_catalog_stream(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Appends a stream to a table of the session catalog, exactly once."""
+    writer = (
+        df.writeStream.queryName(f"{table.split('.')[-1]}_{uuid.uuid4().hex[:8]}")
+        .format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or BOUNDED))
+    )
+    return start_with_state_partitions(df, lambda: writer.toTable(table), state_partitions)
+
+
 def start_file_stream(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None = None,
                       partition_by: list[str] | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Appends a stream to Parquet files with Spark's exactly-once file sink."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,18 @@ from cadence.schema import LANDED_SCHEMA, MESSAGE_SCHEMA, PLAY_TOPIC
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = PLAY_TOPIC,
                       starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None, flush_rows: int | None = None,
+                      flush_interval: str = "30s") -> DataFrame:
     """Subscribes to a topic; rows have the message envelope (key, value, topic, partition, ...).
 
     `max_offsets_per_trigger` caps each micro-batch; without it a batch takes all
     that has arrived. Set it, if at all, well above what arrives per trigger
     interval, or the stream falls behind the topic. `min_partitions` splits
     topic partitions into more Spark tasks (by default one per core), so a
-    topic with few partitions still decodes on every core. Needs the Kafka
-    connector on the classpath.
+    topic with few partitions still decodes on every core. With `flush_rows`, a
+    trigger starts a micro-batch only when that many messages wait, or when
+    `flush_interval` has passed since the last one. Needs the Kafka connector
+    on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -28,20 +34,24 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if flush_rows:
+        reader = reader.option("minOffsetsPerTrigger", str(flush_rows)).option("maxTriggerDelay", flush_interval)
     reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     return reader.load()
 
 
 def read_message_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stored messages (Parquet files in `folder`) as a stream with the same envelope.
 
-    New files are picked up as they appear; `max_files_per_trigger` caps a
-    micro-batch as the offset cap does for Kafka.
+    New files are picked up as they appear; `max_files_per_trigger` or
+    `max_bytes_per_trigger` caps a micro-batch as the offset cap does for Kafka.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
@@ -54,6 +64,23 @@ def read_landed_file_stream(spark: SparkSession, folder: str, file_glob: str = "
     return reader.parquet(folder)
 
 
+def deliver_in_runs(messages: DataFrame, folder: str, hours: int = 6) -> Iterator[str]:
+    """Adds a stored topic to `folder` run by run, as messages arrive that are fetched every few hours.
+
+    A run holds the messages that arrived in one block of `hours`, counted from
+    midnight UTC, and is complete before its start is yielded. Only the blocks'
+    start times pass through the driver. Each run filters the scan by arrival
+    time; topics are stored in that order, so it reads little else.
+    """
+    seconds = hours * 3600
+    block = F.floor(F.unix_seconds("timestamp") / F.lit(seconds)) * seconds
+    starts = sorted(row[0] for row in messages.select(block.alias("start")).distinct().collect())
+    for start in starts:
+        since, until = F.timestamp_seconds(F.lit(start)), F.timestamp_seconds(F.lit(start + seconds))
+        messages.where((F.col("timestamp") >= since) & (F.col("timestamp") < until)).write.mode("append").parquet(folder)
+        yield dt.datetime.fromtimestamp(start, dt.timezone.utc).isoformat()
+
+
 def replay_in_order(df: DataFrame, folder: str, order_col: str, chunks: int, files_per_chunk: int) -> str:
     """Writes a stored table as `chunks` files in `order_col` order, for a stream to read one per batch.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from cadence.operators.approx import top_tracks_per_day
 from cadence.plans import analytics, windows
 
 
@@ -61,3 +64,14 @@ def test_hourly_sketch_rollup_within_ten_percent_of_exact_hours(spark, small_tab
     for r in rows:
         assert r["play_count"] == r["exact_plays"]
         assert abs(r["listeners_estimate"] - r["unique_listeners"]) <= 0.1 * r["unique_listeners"] + 0.5
+
+
+def test_heavy_hitters_with_few_counters(spark):
+    # Far more tracks than counters: the bounds hold, though most tracks are forgotten.
+    tracks = [f"t{i}" for i in range(3000)] + ["hot"] * 300 + ["warm"] * 60 + [None] * 40
+    rows = [(track, dt.datetime(2024, 1, 1 + i % 2)) for i in range(2) for track in tracks]
+    events = spark.createDataFrame(rows, "track_id string, event_time timestamp").repartition(5)
+    found = {(r["day"].day, r["track_id"]): r["plays_estimate"] for r in top_tracks_per_day(events, min_share=0.015, tracked_items=1024).collect()}
+    assert {key for key in found if key[1] in ("hot", "warm")} == {(day, track) for day in (1, 2) for track in ("hot", "warm")}
+    assert all(300 <= found[day, "hot"] <= 300 + 3.5 * 3400 / 1024 for day in (1, 2))
+    assert len(found) == 4

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadence.operators import events as E
 from cadence.operators.raw import raw_documents, raw_event_count
 from cadence.schema import STORED_FIELD_NAMES
+from cadence.session import use_utc
 from tests.messages import event, messages
 
 
@@ -47,11 +48,13 @@ def test_values_that_are_not_objects_give_all_null_and_no_event(spark):
 def test_only_whole_texts_count_as_json(spark):
     # Made-up payloads: text after the object, several objects, repeated keys, braces in strings, line breaks at the end.
     events = [b'{"event_id": "a", "event_id": "a"}', b'{"track_name": "}"}', b'{"event_id": "a", "more": {"b": [1]}}\n', b' {"event_id": "a"} \r\n']
-    others = [b'{"event_id": "a"} junk', b'{"event_id": "a"}{"event_id": "b"}', b'{"event_id": "a"},{"event_id": "b"}', b'{"event_id": "a"}]', b'{"event_id": "a"} }']
+    others = [b'{"event_id": "a"} junk', b'{"event_id": "a"}{"event_id": "b"}', b'{"event_id": "a"},{"event_id": "b"}', b'{"event_id": "a"}]', b'{"event_id": "a"} }',
+              b'{"event_id": "a"},"\\u0001"]']
+    use_utc(spark)
     msgs = messages(spark, events + others)
     assert {r["offset"] for r in E.play_events(msgs).collect()} == set(range(len(events)))
     documents = {r["offset"]: r["found"] for r in raw_documents(msgs).selectExpr("offset", "raw_json is not null as found").collect()}
-    assert documents == {i: 0 < i < len(events) for i in range(len(events + others))}
+    assert documents == {i: i < len(events) for i in range(len(events + others))}
     landed = msgs.selectExpr("cast(value as string) as raw_data", "cast(timestamp as timestamp_ntz) as consumed_at")
     assert raw_event_count(landed).first()["documents"] == len(events)
 

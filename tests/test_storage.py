@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators.events import play_events
+from cadence.operators.events import play_events, route_events
 from cadence.operators.raw import raw_documents
 from cadence.plans import raw as raw_jobs
+from cadence.plans.events import decode_with_quarantine
 from cadence.schema import STORED_FIELD_NAMES
-from cadence.sources.sinks import append_table, create_layers, create_tables, write_topic_files
+from cadence.session import use_utc
+from cadence.sources.sinks import append_table, create_layers, create_tables, write_dimension, write_topic_files
 from cadence.sources.tables import read_landed
 from cadence.streaming import jobs as J
 from cadence.streaming.sources import read_message_file_stream
@@ -21,11 +24,10 @@ def test_layers_and_tables_are_created_once(spark, scratch_dir):
     names = create_layers(spark, scratch_dir, prefix="t1")
     assert names == ["t1_raw", "t1_staging", "t1_streaming", "t1_marts"]
     create_layers(spark, scratch_dir, prefix="t1")
-    create_tables(spark, "t1_raw", "t1_streaming")
-    create_tables(spark, "t1_raw", "t1_streaming")
+    assert create_tables(spark, scratch_dir, prefix="t1") == create_tables(spark, scratch_dir, prefix="t1")
     tables = {r["tableName"] for r in spark.sql("SHOW TABLES IN t1_streaming").collect()}
     assert tables == {"agg_artist_plays", "agg_track_plays", "agg_device_stats"}
-    assert "raw_json" in spark.table("t1_raw.raw_play_events").columns
+    assert "raw_json" in spark.table("t1_raw.play_events").columns
 
 
 def test_append_table_adds_rows(spark, scratch_dir):
@@ -37,8 +39,6 @@ def test_append_table_adds_rows(spark, scratch_dir):
 
 def test_topic_files_keep_a_users_events_together(spark, scratch_dir):
     rows = [event(event_id=str(i), user_id=f"u{i % 3}", skipped=i % 2 == 0) for i in range(30)]
-    from cadence.operators.events import route_events
-
     routed = route_events(play_events(messages(spark, rows)))
     write_topic_files(routed, f"{scratch_dir}/topics", partitions=4)
     back = spark.read.parquet(f"{scratch_dir}/topics")
@@ -47,6 +47,45 @@ def test_topic_files_keep_a_users_events_together(spark, scratch_dir):
     assert files_per_key.filter("count > 1").count() == 0
 
 
+def test_topic_files_keep_each_users_order(spark, scratch_dir):
+    rows = [event(event_id=str(i), user_id=None if i % 5 == 4 else f"u{i % 4}") for i in range(60)]
+    routed = route_events(play_events(messages(spark, rows).repartition(7)), keep=("offset",))
+    write_topic_files(routed, f"{scratch_dir}/topics", partitions=3, order_by=("offset",))
+    seen = {}
+    for row in spark.read.parquet(f"{scratch_dir}/topics").select("key", "value", F.input_file_name().alias("f")).collect():
+        if row["key"] is not None:
+            seen.setdefault((row["key"], row["f"]), []).append(int(json.loads(row["value"])["event_id"]))
+    assert len(seen) == 4 and all(ids == sorted(ids) for ids in seen.values())
+
+
+def test_landing_a_batch_twice_leaves_one_copy(spark, scratch_dir):
+    # Made-up broken payloads for the test.
+    table, batch = f"{scratch_dir}/raw", messages(spark, [event(), b"\xff\xfe", b'{"a": 1, "a": 2}'])
+    use_utc(spark)
+    raw_jobs.land_batch(batch, table, 0)
+    assert raw_jobs.land_batch(batch, table, 0).count() == 3
+    landed = {r["offset"]: r for r in raw_jobs.land_batch(batch, table, 1).selectExpr("*", "to_json(raw_json) AS doc").where("batch_id = 1").collect()}
+    assert bytes(landed[1]["raw_bytes"]) == b"\xff\xfe" and landed[1]["raw_text"] is None and landed[0]["raw_bytes"] is None
+    assert landed[2]["doc"] == '{"a":2}'
+
+
+def test_refused_messages_are_quarantined(spark, scratch_dir):
+    # Made-up broken payloads for the test.
+    batch = messages(spark, [event(), b"\xff\xfe", event(app_version="1")])
+    accepted, quarantined = decode_with_quarantine(batch, f"{scratch_dir}/events")
+    assert [r["offset"] for r in accepted.collect()] == [0]
+    assert {(r["offset"], r["reason"]) for r in quarantined.collect()} == {(1, "not_json"), (2, "unknown_field")}
+    assert spark.read.parquet(f"{scratch_dir}/events/outcome=quarantined").count() == 2
+
+
+def test_a_dimension_with_a_repeated_key_is_refused(spark, scratch_dir):
+    rows = spark.createDataFrame([("t1", 1), ("t2", 2)], "track_id string, n int")
+    assert write_dimension(rows, f"{scratch_dir}/good", "track_id").count() == 2
+    for i, bad in enumerate([rows.union(rows.limit(1)), rows.union(spark.createDataFrame([(None, 3)], rows.schema))]):
+        with pytest.raises(ValueError, match="track_id must be unique"):
+            write_dimension(bad, f"{scratch_dir}/bad{i}", "track_id")
+
+
 def test_raw_landing_keeps_bad_values_and_restarts_without_loss(spark, scratch_dir):
     # Made-up broken payloads for the test.
     first = [event(event_id="a"), b"", b"{bad json", b"\xff\xfe"]
