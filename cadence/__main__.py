@@ -19,13 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.raw import raw_documents
-from cadence.plans import analytics, catalog, events, raw, streams, windows
+from cadence.plans import analytics, catalog, events, marts, raw, streams, windows
 from cadence.session import apply_scale_settings
 from cadence.streaming.jobs import BOUNDED, LIVE, await_all, start_file_stream
 from cadence.streaming.pipeline import run_window_pipeline
 from cadence.streaming.sources import read_kafka_stream, read_message_file_stream
 
-MODULES = (windows, events, analytics, catalog, raw, streams)
+MODULES = (windows, events, analytics, catalog, raw, marts, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.text import is_json, json_document, utf8_text
 from cadence.operators.events import events_from_json_text, has_id
+from cadence.schema import PLAY_FIELD_NAMES
 
 
 def raw_documents(messages: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -59,6 +60,30 @@ def query_raw_events(landed: DataFrame, any_of: tuple[str, ...] = ("app_version"
     )
 
 
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def raw_field_inventory(landed: DataFrame) -> DataFrame:
+    """Every top-level field of the landed objects by type, with its frequency and first and last load.
+
+    Fields are unfolded from the VARIANT documents, so none has to be known
+    beforehand; of a repeated name, the last value counts. They are summed up in
+    each task before the shuffle.
+    """
+    documents = landed.select("consumed_at", json_document(F.col("raw_data")).alias("doc"))
+    objects = documents.where(F.schema_of_variant("doc").startswith("OBJECT"))
+    total = objects.select(F.count(F.lit(1))).scalar()
+    fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("doc").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = F.lit("number")
+    for name, plain in JSON_TYPES.items():
+        json_type = F.when(kind == name, plain).otherwise(json_type)
+    found = fields.groupBy(F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("events"), F.min("consumed_at").alias("first_seen"), F.max("consumed_at").alias("last_seen"))
+    return found.select("field", "json_type", F.col("field").isin(*PLAY_FIELD_NAMES).alias("in_schema"), "events",
+                        (F.col("events") / total).alias("share"), "first_seen", "last_seen")
+
+
 def _any(cols: list[Column]) -> Column:
     out = cols[0]
     for c in cols[1:]:

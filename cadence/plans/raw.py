@@ -70,6 +70,12 @@ def query_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.query_raw_events(read_landed(spark, tables_dir))
 
 
+def raw_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the raw layer really holds: every JSON field with its types, frequency and first and last load."""
+    use_utc(spark)
+    return R.raw_field_inventory(read_landed(spark, tables_dir))
+
+
 def raw_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of the topic before 03:00 on 2024-03-04: ids never landed and landed twice."""
     use_utc(spark)

@@ -10,7 +10,7 @@ import pytest
 from tests.frames import diff, duckdb_rows, spark_rows
 
 TABLES = ["play_messages", "landed_events", "catalog_entries", "chart_pages"]
-MODULES = ["windows", "events", "analytics", "catalog", "raw", "streams"]
+MODULES = ["windows", "events", "analytics", "catalog", "raw", "streams", "marts"]
 
 
 def _cases():
