@@ -5,8 +5,9 @@
     python -m cadence stream windows --kafka broker:9092 --out /data/live
     python -m cadence stream raw --messages /data/messages --out /data/raw
 
-A live job runs until it is stopped, and goes on from there when it is started
-again with the same --out. With --once it ends when it has read what is there.
+A live job fills the tables of the raw and streaming layers under --out. It runs
+until it is stopped, and goes on from there when it is started again with the
+same --out. With --once it ends when it has read what is there.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators.raw import raw_documents
 from cadence.plans import analytics, catalog, events, marts, raw, streams, windows
-from cadence.session import apply_scale_settings
-from cadence.streaming.jobs import BOUNDED, LIVE, await_all, start_file_stream
-from cadence.streaming.pipeline import run_window_pipeline
+from cadence.session import apply_scale_settings, use_utc
+from cadence.sources.sinks import create_tables
+from cadence.streaming.jobs import BOUNDED, LIVE, await_all
+from cadence.streaming.pipeline import run_window_pipeline, start_raw_landing
 from cadence.streaming.sources import read_kafka_stream, read_message_file_stream
 
+# Raw landing writes when this many messages wait, or after half a minute.
+FLUSH_ROWS = 1_000_000
+
 MODULES = (windows, events, analytics, catalog, raw, marts, streams)
 
 
@@ -42,13 +46,13 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def run_live(spark: SparkSession, job: str, messages: Callable[[], DataFrame], out: str, once: bool) -> None:
-    """Runs the window tables ('windows') or the landing of whole messages ('raw') until they end or fail."""
-    trigger = BOUNDED if once else LIVE
+    """Fills the window tables ('windows') or the table of whole messages ('raw') until the streams end or fail."""
+    use_utc(spark)
+    trigger, tables = BOUNDED if once else LIVE, create_tables(spark, out)
     if job == "windows":
-        run_window_pipeline(spark, messages, out, trigger=trigger)
+        run_window_pipeline(spark, messages, out, trigger=trigger, tables=tables)
     else:
-        landing = start_file_stream(raw_documents(messages()), "raw_events", f"{out}/raw_events", f"{out}/_checkpoints/raw_events", trigger=trigger)
-        await_all([landing], live=not once)
+        await_all([start_raw_landing(messages(), tables["play_events"], out, trigger=trigger)], live=not once)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -81,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
         def messages() -> DataFrame:
             if args.messages:
                 return read_message_file_stream(spark, args.messages)
-            return read_kafka_stream(spark, args.kafka, starting_offsets="earliest")
+            flush = FLUSH_ROWS if args.job == "raw" and not args.once else None
+            return read_kafka_stream(spark, args.kafka, starting_offsets="earliest", flush_rows=flush)
 
         run_live(spark, args.job, messages, args.out, args.once)
         return 0

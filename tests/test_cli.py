@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 from cadence.__main__ import jobs, main
+from cadence.streaming.sources import read_kafka_stream
 from tests.messages import event, messages
 
 
@@ -19,6 +21,15 @@ def test_run_writes_a_new_folder(spark, small_tables, scratch_dir):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_landing_flushes_by_number_or_time():
+    options = {}
+    reader = SimpleNamespace(option=lambda key, value: options.update({key: value}) or reader, load=lambda: "stream")
+    reader.format = lambda name: reader
+    session = SimpleNamespace(readStream=reader, sparkContext=SimpleNamespace(defaultParallelism=4))
+    assert read_kafka_stream(session, "broker:9092", flush_rows=500, flush_interval="10s") == "stream"
+    assert (options["minOffsetsPerTrigger"], options["maxTriggerDelay"]) == ("500", "10s")
+
+
 def test_live_jobs_go_on_where_they_ended(spark, scratch_dir):
     inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
 
@@ -30,7 +41,7 @@ def test_live_jobs_go_on_where_they_ended(spark, scratch_dir):
         deliver(first, hour)
         for job in ("windows", "raw"):
             assert main(["stream", job, "--messages", inbox, "--out", out, "--once"]) == 0
-        landed = spark.read.parquet(f"{out}/raw_events").select("offset").collect()
+        landed = spark.table("music_raw.play_events").select("offset").collect()
         assert sorted(row.offset for row in landed) == list(range(first + 3))
     # The later plays close the first window.
-    assert spark.read.parquet(f"{out}/agg_artist_plays").where("play_count = 3").select("window_start").distinct().count() >= 1
+    assert spark.read.parquet(f"{out}/music_streaming/agg_artist_plays").where("play_count = 3").select("window_start").distinct().count() >= 1
