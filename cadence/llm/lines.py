@@ -20,6 +20,8 @@ SKETCH_BITS = 10
 # Estimates within this share of the threshold, or one site, get exact counts: three standard errors of such a sketch.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 WORD = r"[^\x20\x09-\x0D]+"
+# Copies of one line meet its entry in so many tasks, however common it is.
+SHARES = 32
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -31,6 +33,18 @@ def text_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def joined_by_line(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines whose key is among the `chosen`, with the latter's columns.
+
+    Each chosen key stands once per share and the lines are dealt to the
+    shares by document, so the copies of a line that a third of all documents
+    carry don't meet in one task.
+    """
+    dealt = lines.withColumn("share", F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(SHARES)))
+    repeated = chosen.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<long>")))
+    return dealt.join(repeated, ["key", "check", "share"]).drop("share")
+
+
 def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Keys of the lines that at least `min_sites` distinct sources carry (short lines: `SHORT_LINE_FACTOR` times as many), with the smallest doc_id that has each."""
     lines = text_lines(documents)
@@ -46,7 +60,7 @@ def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFr
         .select("key", "check", "first_id", "needed", "sites")
     )
     near = estimated.where(F.col("sites") <= F.col("needed") + slack).drop("sites")
-    exact = lines.join(near, ["key", "check"]).groupBy("key", "check", "first_id", "needed").agg(F.count_distinct("source").alias("sites"))
+    exact = joined_by_line(lines, near).groupBy("key", "check", "first_id", "needed").agg(F.count_distinct("source").alias("sites"))
     sure = estimated.where(F.col("sites") > F.col("needed") + slack).select("key", "check", "first_id")
     return sure.union(exact.where(F.col("sites") >= F.col("needed")).select("key", "check", "first_id"))
 
@@ -68,14 +82,21 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     sites survives once. Lines under `MIN_LINE_WORDS` words only go from
     `SHORT_LINE_FACTOR` times as many sources on. Blank lines stay, as do null
     and empty texts; a null source is no site. A text whose lines all go
-    becomes empty.
+    becomes empty. A column n_chars gets the new length of changed texts, and
+    one named n_removed_lines is replaced.
     """
-    doomed = text_lines(documents).join(widespread_lines(documents, min_sites), ["key", "check"]).where("doc_id != first_id")
-    removed = doomed.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("line_no")).alias("_removed"))
-    joined = documents.join(removed, F.col("doc_id") == F.col("_id"), "left").withColumn("_lines", F.split("text", "\n"))
-    text = without_lines(F.col("text"), F.col("_lines"), F.col("_removed")).alias("text")
-    others = [text if name == "text" else F.col(name) for name in documents.columns]
-    return joined.select(*others, F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    doomed = joined_by_line(text_lines(documents), widespread_lines(documents, min_sites)).where("doc_id != first_id")
+    removed = doomed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    # All of a document's own columns travel in one, so that their names can't clash with those needed here.
+    whole = documents.select("doc_id", F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"))
+    joined = whole.join(removed, "doc_id", "left").withColumn("lines", F.split("document.text", "\n"))
+    text = without_lines(F.col("document.text"), F.col("lines"), F.col("removed"))
+    changed = {"text": text}
+    if "n_chars" in documents.columns:
+        kept = F.col("document.n_chars")
+        changed["n_chars"] = F.when(F.col("removed").isNull(), kept).otherwise(F.length(text).cast(documents.schema["n_chars"].dataType))
+    own = [changed.get(name, F.col("document")[name]).alias(name) for name in documents.columns if name != "n_removed_lines"]
+    return joined.select(*own, F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
 
 
 def line_removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:

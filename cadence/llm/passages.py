@@ -12,6 +12,8 @@ the next:
    longer run occurs; that leaves about a quarter of them.
 3. Runs of the next length are compared only where their half was repeated,
    and so on until `min_words` is reached or no candidate survives.
+4. Hashes of 64 bits are enough to find candidates. The last level, which
+   decides, also compares a 128-bit digest of the words themselves.
 
 Documents of one Arrow batch are compared with each other before anything is
 shuffled, and only the first of them that has a run looks it up among the other
@@ -24,6 +26,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,11 +82,18 @@ def runs_to_compare(text: str | None, lengths: list[int], level: int, repeated:
     return chosen, hashes[chosen]
 
 
-def settle_within(runs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def run_digests(text: str | None, starts: np.ndarray, length: int) -> np.ndarray:
+    """A digest of the words of each run, as two 64-bit numbers."""
+    words = (text or "").encode("utf-8", "surrogatepass").split() if len(starts) else []
+    digests = b"".join([xxhash.xxh3_128_digest(b" ".join(words[start:start + length])) for start in starts.tolist()])
+    return np.frombuffer(digests, np.uint64).reshape(-1, 2)
+
+
+def settle_within(runs: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows an earlier document of the same batch settles, and which have company in the batch at all."""
-    order = np.lexsort((owners, runs))
-    runs, owners = runs[order], owners[order]
-    opens = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])[:len(runs)])
+    order = np.lexsort((owners, checks, runs))
+    runs, checks, owners = runs[order], checks[order], owners[order]
+    opens = np.flatnonzero(np.concatenate([[True], (runs[1:] != runs[:-1]) | (checks[1:] != checks[:-1])])[:len(runs)])
     sizes = np.diff(np.append(opens, len(runs)))
     later, company = np.zeros(len(runs), dtype=bool), np.zeros(len(runs), dtype=bool)
     later[order] = owners != np.repeat(owners[opens], sizes)
@@ -92,23 +102,29 @@ def settle_within(runs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def candidate_runs(texts: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    """Columns run, doc_id, start, later, company of every candidate of a level.
+    """Columns run, check, doc_id, start, later, company of every candidate of a level.
 
     `texts` has doc_id, text and, above level 0, starts. Rows that are settled
     within their batch need no partner, so they get a run value of their own
-    and spread evenly.
+    and spread evenly. Runs are equal when `run` and `check` are; below the last
+    level, `check` is always 0.
     """
+    last = level == len(lengths) - 1
 
     def work(ids, texts, repeated=None):
         found = [runs_to_compare(text, lengths, level, repeated and repeated[i]) for i, text in enumerate(texts)]
         runs = np.concatenate([hashes for _, hashes in found])
         starts = np.concatenate([chosen for chosen, _ in found]).astype(np.int32)
         owners = np.repeat(np.asarray(ids, dtype=np.int64), [len(chosen) for chosen, _ in found])
-        later, company = settle_within(runs, owners)
+        checks = np.zeros(len(runs), dtype=np.uint64)
+        if last:
+            digests = np.concatenate([run_digests(text, chosen, lengths[level]) for text, (chosen, _) in zip(texts, found)])
+            runs, checks = digests[:, 0].copy(), digests[:, 1]
+        later, company = settle_within(runs, checks, owners)
         runs[later] = mixed(owners[later].view(np.uint64))
-        return [runs.view(np.int64), owners, starts, later, company]
+        return [runs.view(np.int64), np.ascontiguousarray(checks).view(np.int64), owners, starts, later, company]
 
-    output = {"run": "long", "doc_id": "long", "start": "int", "later": "boolean", "company": "boolean"}
+    output = {"run": "long", "check": "long", "doc_id": "long", "start": "int", "later": "boolean", "company": "boolean"}
     return map_columns(texts, output, work, rows=BATCH_DOCUMENTS)
 
 
@@ -132,7 +148,7 @@ def repeated_starts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     originals = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
     candidates = candidate_runs(originals, lengths, 0)
     for level in range(1, len(lengths) + 1):
-        alike = Window.partitionBy("run", "later")
+        alike = Window.partitionBy("run", "check", "later")
         compared = candidates.withColumn("least", F.min("doc_id").over(alike)).withColumn("greatest", F.max("doc_id").over(alike))
         repeated = "later or least < doc_id" if level == len(lengths) else "company or least < greatest"
         starts = compared.where(repeated).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))

@@ -259,6 +259,10 @@ def piece_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 
 
 def with_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents with all their columns and their piece ids."""
+    """The documents with all their columns and their piece ids, which replace a column named piece_ids.
+
+    A doc_id may only repeat with the same text; each of its rows is returned.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
-    return documents.join(encode_pieces(documents, path), "doc_id")
+    encoded = encode_pieces(documents, path).groupBy("doc_id").agg(F.first("piece_ids").alias("piece_ids"))
+    return documents.drop("piece_ids").join(encoded, "doc_id")

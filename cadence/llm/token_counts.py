@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.batches import map_columns
 from cadence.llm.tokens import DOCUMENTS, broadcast_file, library_encoder, shared_encoder, words_of
+from cadence.session import shared_root
 from cadence.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -45,9 +46,11 @@ def context_table(lengths: DataFrame) -> DataFrame:
     length; documents_longer; tokens_longer, what the longer ones hold in all;
     truncated_tokens, the corpus total when longer documents are cut to the
     limit; and share_fitting, the share of documents of at most that length.
-    An empty input gives no rows.
+    An empty input gives no rows. The histogram, one row per length, is saved
+    under the shared checkpoint folder, so documents are measured once.
     """
-    histogram = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    shared_root(lengths.sparkSession)
+    histogram = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint()
     histogram = histogram.withColumn("band", F.floor(F.col("n_tokens") / BAND)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     longer = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

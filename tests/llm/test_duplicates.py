@@ -43,6 +43,25 @@ def test_repeated_passages_match_brute_force(documents, length):
     assert {row[0]: tuple(row[1:]) for row in found} == expected
 
 
+def test_long_words_with_equal_hashes_are_told_apart(documents):
+    # A Thue-Morse sequence and its opposite: sums of powers of an odd base modulo 2^64 can't tell them apart.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    second = first.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(12))
+    found = remove_repeated_passages(documents([f"{first} {rest}", f"{second} {rest}", f"{first} {rest}."])).collect()
+    assert [row.n_removed for row in sorted(found)] == [0, 0, 0]
+
+
+def test_lines_of_tables_with_odd_columns(spark):
+    line = "All rights reserved by the owners"
+    rows = [(i, f"text {i}\n{line}", f"site{i}", 40, "x", "y", 7) for i in range(8)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, _id string, removed string, n_removed_lines long")
+    found = remove_boilerplate_lines(table)
+    assert sorted(found.columns) == sorted(table.columns)
+    assert sorted((r.doc_id, r.text, r.n_chars, r.n_removed_lines, r.removed) for r in found.collect()) == sorted(
+        [(0, f"text 0\n{line}", 40, 0, "y")] * 2 + [(i, f"text {i}", 6, 1, "y") for i in range(1, 8)] * 2)
+
+
 def test_run_lengths_at_most_double():
     assert level_lengths(13) == [7, 13]
     assert level_lengths(50) == [7, 13, 25, 50]

@@ -15,7 +15,7 @@ import pytest
 from cadence.llm.chat import format_conversations, marked_turns, read_turn, unescaped
 from cadence.llm.leaks import find_leaks
 from cadence.llm.personal import KINDS, emails, find_personal_data, fixed_spans, labeler_reliability, proposed_spans
-from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces, piece_report
+from cadence.llm.pieces import MODEL, decode_pieces, encode_pieces, piece_report, with_pieces
 from cadence.llm.quality import assess_documents, keep_good_documents
 from cadence.llm.token_counts import TOKENIZER, context_table, document_lengths, length_at_share, tokens_at_limit
 from cadence.llm.token_files import read_token_files, with_checksum, with_start, write_token_files
@@ -209,6 +209,12 @@ def test_pieces_of_many_texts_in_one_partition(documents, tokenizer_dir):
     assert {row.doc_id: row.text for row in decode_pieces(encoded, path).collect()} == dict(enumerate(texts))
 
 
+def test_pieces_of_repeated_rows_and_a_clashing_column(spark, tokenizer_dir):
+    table = spark.createDataFrame([(1, "a b", "x")] * 2 + [(2, None, "x")], "doc_id long, text string, piece_ids string")
+    found = with_pieces(table, tokenizer_dir).collect()
+    assert sorted((row.doc_id, len(row.piece_ids) > 0) for row in found) == [(1, True), (1, True), (2, False)]
+
+
 def test_piece_report_decodes_every_document(spark, documents, tokenizer_dir, scratch_dir):
     documents(odd_texts()).write.parquet(f"{scratch_dir}/documents.parquet")
     found = piece_report(spark, scratch_dir, tokenizer_dir).collect()
