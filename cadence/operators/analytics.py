@@ -115,16 +115,27 @@ def completion_histogram(events: DataFrame) -> DataFrame:
 
 
 def user_listening_summary(events: DataFrame) -> DataFrame:
-    """Per listener: plays, distinct tracks and artists, skips, listened time, first and last play."""
-    return events.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    """Per listener: plays, distinct tracks and artists, skips, listened time, first and last play.
+
+    Plays are summed up per listener, track and artist first: two distinct
+    counts at once multiply the rows they run over, so these should be few.
+    """
+    per_track = events.filter(F.col("user_id").isNotNull()).groupBy("user_id", "track_id", "artist_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.count_distinct("track_id").alias("tracks"),
-        F.count_distinct("artist_id").alias("artists"),
         F.count_if(F.col("skipped") == F.lit(True)).alias("skips"),
-        F.coalesce(F.sum(F.col("played_ms").cast("long")), F.lit(0).cast("long")).alias("listened_ms"),
+        F.sum(F.col("played_ms").cast("long")).alias("listened_ms"),
         F.min("event_time").alias("first_play"),
         F.max("event_time").alias("last_play"),
     )
+    return per_track.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"),
+        F.count_distinct("track_id").alias("tracks"),
+        F.count_distinct("artist_id").alias("artists"),
+        F.sum("skips").alias("skips"),
+        F.coalesce(F.sum("listened_ms"), F.lit(0).cast("long")).alias("listened_ms"),
+        F.min("first_play").alias("first_play"),
+        F.max("last_play").alias("last_play"),
+    )
 
 
 def artist_name_conflicts(events: DataFrame) -> DataFrame:

@@ -140,3 +140,49 @@ def listener_retention(plays: DataFrame) -> DataFrame:
     cohort = F.max(F.when(F.col("days_later") == 0, F.col("returned"))).over(Window.partitionBy("first_date"))
     return counted.withColumn("cohort", cohort).select(
         "first_date", "days_later", "cohort", "returned", (F.col("returned") / F.col("cohort")).alias("retention"))
+
+
+HOUR, MINUTE = 3_600_000_000, 60_000_000
+
+
+def listening_spans(plays: DataFrame) -> DataFrame:
+    """When each listener listens, hour by hour: user_id, hour, and start and end in microseconds.
+
+    Plays are cut at full hours first. Overlapping ones are then merged among
+    one listener's plays of one hour, which stay few even for a listener that
+    never stops.
+    """
+    start = F.unix_micros("event_time")
+    timed = plays.where("user_id IS NOT NULL AND event_time IS NOT NULL AND played_ms > 0").select(
+        "user_id", start.alias("start"), (start + F.col("played_ms").cast("long") * 1000).alias("end"))
+    hours = F.sequence(F.col("start") - F.pmod("start", F.lit(HOUR)), F.col("end") - 1, F.lit(HOUR))
+    cut = timed.withColumn("hour", F.explode(hours)).select(
+        "user_id", "hour", F.greatest("start", "hour").alias("start"), F.least("end", F.col("hour") + HOUR).alias("end"))
+    by_start = Window.partitionBy("user_id", "hour").orderBy("start", "end")
+    covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    new_parts = cut.withColumn("start", F.greatest("start", F.coalesce(covered, F.col("start"))))
+    return new_parts.where(F.col("start") < F.col("end"))
+
+
+def peak_listeners(plays: DataFrame) -> DataFrame:
+    """The most listeners at one moment of each hour, the first such moment, and the mean over the hour.
+
+    Listeners come and go; the number present is a running sum of that. Sums of
+    whole minutes give the number at the start of each minute, so the running
+    sums themselves only span a minute.
+    """
+    spans = listening_spans(plays)
+    changes = spans.select("hour", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                     F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+    moments = changes.groupBy("hour", "c.at").agg(F.sum("c.change").alias("change")).where(F.col("at") < F.col("hour") + HOUR)
+    moments = moments.withColumn("minute", F.floor(F.col("at") / F.lit(MINUTE)))
+    before = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("hour", "minute").agg(F.sum("change").alias("total")).select(
+        "hour", "minute", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("present"))
+    within = Window.partitionBy("hour", "minute").orderBy("at")
+    present = moments.withColumn("risen", F.sum("change").over(within)).join(minutes, ["hour", "minute"]).withColumn("present", F.col("present") + F.col("risen"))
+    peaks = present.groupBy("hour").agg(F.max(F.struct("present", (-F.col("at")).alias("early"))).alias("top"))
+    means = spans.groupBy("hour").agg((F.sum(F.col("end") - F.col("start")) / F.lit(HOUR)).alias("average"))
+    return peaks.join(means, "hour").select(
+        F.timestamp_micros("hour").cast("timestamp_ntz").alias("hour_start"), F.col("top.present").alias("peak"),
+        F.timestamp_micros(-F.col("top.early")).alias("peak_at"), "average")

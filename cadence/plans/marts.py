@@ -7,18 +7,21 @@ unless it is given one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import history as H
 from cadence.operators import plays as P
+from cadence.operators.events import has_id
 from cadence.plans.common import PLAY_EVENTS_SQL
 from cadence.session import new_run_dir, use_utc
-from cadence.sources.sinks import read_upserted, read_written, upsert_table
+from cadence.sources.sinks import attempt_stamp, read_upserted, read_written, upsert_table
 from cadence.sources.tables import read_catalog_entries, read_landed, read_messages
 
 VERSION_KEYS = ["track_id", "valid_from"]
+RELEASE_SCHEMA = "release string"
 
 
 def write_staging(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -65,6 +68,11 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(spark, tables_dir, "listener_retention", P.listener_retention)
 
 
+def peak_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people listen at the same moment: peak, its first moment and average per hour, for capacity planning."""
+    return _mart(spark, tables_dir, "peak_listeners", P.peak_listeners)
+
+
 def build_track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of a track's names, artist and duration with its validity dates, from all catalog snapshots."""
     use_utc(spark)
@@ -85,6 +93,74 @@ def add_snapshot(spark: SparkSession, history_path: str, entries: DataFrame) ->
     return read_upserted(spark, history_path, VERSION_KEYS).select(*H.HISTORY_COLUMNS)
 
 
+# The tables of a refresh: layer, key columns, and whether a row's track has to be in the track history.
+MODELS = {
+    "build_staging_plays": ("staging", ["event_id"], True),
+    "build_track_history": ("staging", VERSION_KEYS, True),
+    "daily_track_charts": ("marts", ["play_date", "track_id"], True),
+    "next_track_suggestions": ("marts", ["track_id", "position"], True),
+    "listener_retention": ("marts", ["first_date", "days_later"], False),
+}
+
+
+def tested(table: DataFrame, model: str, history: DataFrame) -> DataFrame:
+    """One row of findings on a table: its rows, those whose key is null or not their own, and those of unknown tracks.
+
+    Plays may lack an id, so only repeated ids count for them.
+    """
+    layer, keys, has_track = MODELS[model]
+    missing = F.greatest(*[F.col(key).isNull() for key in keys], F.lit(False))
+    lawful = has_id(F.col("event_id")) if model == "build_staging_plays" else F.lit(True)
+    groups = table.where(lawful).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    failures = groups.agg(F.coalesce(F.sum(F.when(missing | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("failures"))
+    rows = table.agg(F.count(F.lit(1)).alias("rows"))
+    found = rows.crossJoin(failures)
+    if has_track:
+        known = history.select("track_id").distinct()
+        orphans = table.where("track_id IS NOT NULL").groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).join(known, "track_id", "left_anti")
+        found = found.crossJoin(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans")))
+    else:
+        found = found.withColumn("orphans", F.lit(None).cast("long"))
+    return found.select(F.lit(layer).alias("layer"), F.lit(model).alias("model"), "rows", "failures", "orphans")
+
+
+def refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Builds all staging and marts tables in a new folder under `root`, tests them, and publishes them together.
+
+    Readers use `published_table`, which follows the last entry of the list of
+    releases. An entry is written only when all five tables are complete and
+    none has failures, so readers see all new tables or all previous ones,
+    also while a refresh runs and after one that failed.
+    """
+    use_utc(spark)
+    release = f"{root}/releases/{attempt_stamp()}"
+    plays = write_staging(spark, tables_dir, f"{release}/staging_work")
+    history = H.track_history(read_catalog_entries(spark, tables_dir))
+    tables = {"build_staging_plays": plays, "build_track_history": history, "daily_track_charts": P.daily_track_charts(plays),
+              "next_track_suggestions": P.next_track_suggestions(plays), "listener_retention": P.listener_retention(plays)}
+    findings = []
+    for model, table in tables.items():
+        table.write.parquet(f"{release}/{model}")
+        tables[model] = read_written(spark, f"{release}/{model}", table)
+        findings.append(tested(tables[model], model, tables["build_track_history"]))
+    report = reduce(DataFrame.unionByName, findings).persist()
+    passed = report.agg(F.sum("failures")).first()[0] == 0
+    if passed:
+        spark.createDataFrame([(release,)], RELEASE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/published")
+    return report.withColumn("published", F.lit(passed))
+
+
+def published_table(spark: SparkSession, root: str, model: str) -> DataFrame:
+    """A table of the release that readers see now."""
+    release = spark.read.schema(RELEASE_SCHEMA).parquet(f"{root}/published").agg(F.max("release")).first()[0]
+    return spark.read.parquet(f"{release}/{model}")
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run that builds every staging and marts table, tests them, and lets readers see them only all together."""
+    return refresh(spark, tables_dir, new_run_dir(spark, "marts"))
+
+
 # Reference SQL. Rows of the raw history join the messages as those of partition -1.
 STAGED_SQL = PLAY_EVENTS_SQL.replace("""
   FROM play_messages
@@ -134,3 +210,19 @@ LISTENER_RETENTION_SQL = STAGED_SQL + """
 , later AS (SELECT first_date, CAST(play_date - first_date AS INTEGER) AS days_later, count(*) AS returned FROM days GROUP BY ALL)
 SELECT first_date, days_later, cohort, returned, returned / cohort AS retention FROM later JOIN sizes USING (first_date)
 """
+
+PEAK_LISTENERS_SQL = STAGED_SQL + """
+, spans AS (SELECT user_id, epoch_us(event_time) AS s, epoch_us(event_time) + 1000 * CAST(played_ms AS BIGINT) AS e FROM plays
+            WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND played_ms > 0)
+, cut AS (SELECT user_id, h, greatest(s, h) AS s, least(e, h + 3600000000) AS e
+          FROM (SELECT *, unnest(range((s // 3600000000) * 3600000000, e, 3600000000)) AS h FROM spans))
+, seen AS (SELECT *, max(e) OVER (PARTITION BY user_id, h ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS upto FROM cut)
+, parts AS (SELECT h, greatest(s, coalesce(upto, s)) AS s, e FROM seen WHERE e > greatest(s, coalesce(upto, s)))
+, moments AS (SELECT h, t, sum(d) AS d FROM (SELECT h, s AS t, 1 AS d FROM parts UNION ALL SELECT h, e, -1 FROM parts) GROUP BY h, t)
+, present AS (SELECT h, t, sum(d) OVER (PARTITION BY h ORDER BY t) AS n FROM moments)
+, peaks AS (SELECT h, max(n) AS peak FROM present GROUP BY h)
+SELECT make_timestamp(h) AS hour_start, CAST(peak AS BIGINT) AS peak,
+       (SELECT timezone('UTC', make_timestamp(min(t))) FROM present p WHERE p.h = peaks.h AND p.n = peaks.peak) AS peak_at,
+       (SELECT sum(e - s) / 3600000000 FROM parts q WHERE q.h = peaks.h) AS average
+FROM peaks
+"""

@@ -28,10 +28,11 @@ from cadence.plans.windows import ARTIST_WINDOW_STATS_SQL
 from cadence.schema import ARTIST_STATS_COLUMNS, DEVICE_STATS_COLUMNS, LATENESS, PLAY_FIELD_NAMES, TRACK_STATS_COLUMNS
 from cadence.session import new_run_dir, use_utc
 from cadence.sources.sinks import in_topic_order, read_written, read_written_batches
-from cadence.sources.tables import CATALOG, LANDED, MESSAGES, read_catalog_entries, read_messages, table_path
+from cadence.sources.tables import MESSAGES, read_catalog_entries, read_landed, read_messages
 from cadence.streaming import jobs as J
 from cadence.streaming.corrections import correct_windows, keep_late_rows, late_rows, read_corrected_windows
 from cadence.streaming.pipeline import WINDOW_TABLE_NAMES, fill_layers, run_window_pipeline
+from cadence.streaming.recent import keep_recent_tracks, recent_tracks
 from cadence.streaming.sources import deliver_in_runs, read_landed_file_stream, read_message_file_stream, replay_in_order
 
 # Most that a bounded landing job writes at once.
@@ -160,6 +161,8 @@ def stream_top_tracks_per_window(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per user with a 30-minute gap, written when they close."""
     run = new_run_dir(spark, "sessions")
+    # Sessions are merged within each task before the shuffle, so a busy user sends few rows.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     sessions = J.stream_sessions(play_events(_messages(spark, tables_dir)))
     q = J.start_file_stream(sessions, "sessions", f"{run}/sessions", f"{run}/checkpoint",
                             state_partitions=_width(spark))
@@ -191,10 +194,12 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_replay_raw_to_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw layer replayed as a bounded stream through the artist window job."""
+    """The raw layer replayed in the order it was landed in, as a bounded stream through the artist window job."""
     use_utc(spark)
     run = new_run_dir(spark, "raw_replay")
-    raw = read_landed_file_stream(spark, tables_dir, f"{LANDED}.parquet")
+    ordered = read_landed(spark, tables_dir).repartitionByRange(_width(spark), "consumed_at").sortWithinPartitions("consumed_at")
+    ordered.write.parquet(f"{run}/history")
+    raw = read_landed_file_stream(spark, f"{run}/history")
     stats = J.stream_window_stats(events_from_json_text(raw, "raw_data"), "artist")
     q = J.start_table_stream(stats, "raw_replay", f"{run}/table", f"{run}/checkpoint",
                              state_partitions=_width(spark))
@@ -235,6 +240,15 @@ def late_rows_beside_windows(spark: SparkSession, tables_dir: str, run: str) ->
     return read_written_batches(spark, f"{run}/late_events", like).select(*like.columns)
 
 
+def stream_recently_played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's 50 recently played tracks, kept up to date as plays arrive, for the history page of a player."""
+    run = new_run_dir(spark, "recently_played")
+    write = keep_recent_tracks(f"{run}/recent", J.stable_query_id(f"{run}/checkpoint"))
+    q = J.start_batch_stream(play_events(_messages(spark, tables_dir)), "recently_played", write, f"{run}/checkpoint", state_partitions=_width(spark))
+    J.await_all([q])
+    return recent_tracks(spark, f"{run}/recent")
+
+
 def fill_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creates all layers, fills the raw and window tables from the topic, and counts what they hold."""
     run = new_run_dir(spark, "layers")
@@ -282,7 +296,9 @@ def stream_progress_metrics(spark: SparkSession, tables_dir: str, chunks: int =
         queries.append(J.start_table_stream(stats, f"{table}_window_stats", f"{run}/{table}", f"{run}/checkpoint_{table}",
                                             state_partitions=_width(spark)))
     J.await_all(queries)
-    return J.progress_table(spark, queries, progress)
+    reported = J.progress_table(spark, queries, progress)
+    progress.close()
+    return reported
 
 
 def watermark_drops(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
@@ -298,7 +314,9 @@ def watermark_drops(spark: SparkSession, tables_dir: str, chunks: int = 4) -> Da
     q = J.start_table_stream(stats, "artist_window_stats", f"{run}/table", f"{run}/checkpoint",
                              state_partitions=_width(spark))
     J.await_all([q])
-    return J.progress_table(spark, [q], progress).select(
+    reported = J.progress_table(spark, [q], progress)
+    progress.close()
+    return reported.select(
         "batch_id", "watermark", "input_rows", "total_input_rows", "dropped_by_watermark", "state_rows"
     )
 
@@ -383,3 +401,10 @@ SELECT 'streaming', 'agg_track_plays', count(DISTINCT (window_start, track_id, t
 UNION ALL
 SELECT 'streaming', 'agg_device_stats', count(DISTINCT (window_start, device, country)), count(*), min(window_start), max(window_start) FROM closed
 """
+
+STREAM_RECENTLY_PLAYED_SQL = PLAY_EVENTS_SQL + """
+, latest AS (SELECT user_id, track_id, max(least(coalesce(event_time, arrival_time), arrival_time)) AS played_at
+             FROM events WHERE user_id IS NOT NULL AND track_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY played_at DESC, track_id) AS INTEGER) AS position, track_id, played_at FROM latest)
+WHERE position <= 50
+"""

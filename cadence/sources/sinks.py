@@ -115,11 +115,13 @@ def upsert_table(spark: SparkSession, new_rows: DataFrame, path: str, keys: list
     Each call appends its rows under (`partition_col`, version); `read_upserted`
     keeps, for every key, the rows of its latest version. Writing again, or
     after a partial earlier write, leaves exactly the latest rows per key, and
-    nothing already in the table is rewritten or removed.
+    nothing already in the table is rewritten or removed. Rows are gathered by
+    `partition_col` first, so that a folder gets a few large files, not one from
+    every task.
     """
     version = attempt_stamp()
     (
-        new_rows.withColumn("version", F.lit(version))
+        new_rows.withColumn("version", F.lit(version)).hint("rebalance", partition_col)
         .write.mode("append").partitionBy(partition_col, "version").parquet(path)
     )
 

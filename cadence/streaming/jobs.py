@@ -245,7 +245,12 @@ class ProgressLog(StreamingQueryListener):
     def __init__(self, spark: SparkSession):
         self.rows: dict[str, list[tuple]] = {}
         self.ended: set[str] = set()
-        spark.streams.addListener(self)
+        self.streams = spark.streams
+        self.streams.addListener(self)
+
+    def close(self) -> None:
+        """Takes the log off the session; what it holds can still be read."""
+        self.streams.removeListener(self)
 
     def onQueryStarted(self, event) -> None:
         self.rows.setdefault(str(event.runId), [])
@@ -271,6 +276,8 @@ class ProgressLog(StreamingQueryListener):
         deadline = time.monotonic() + REPORT_SECONDS
         while not query.isActive and str(query.runId) not in self.ended and time.monotonic() < deadline:
             time.sleep(POLL_SECONDS)
+        if not query.isActive and str(query.runId) not in self.ended:
+            raise TimeoutError(f"the last progress report of {query.name} has not arrived after {REPORT_SECONDS} seconds")
         return list(self.rows.get(str(query.runId), []))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cadence.schema import ARTIST_STATS_COLUMNS
 from cadence.session import use_utc
 from cadence.sources.sinks import read_micro_batches
 from cadence.sources.tables import read_messages
-from cadence.streaming import corrections
+from cadence.streaming import corrections, recent
 from cadence.streaming import jobs as J
 from cadence.streaming.pipeline import fill_layers
 from cadence.streaming.sources import deliver_in_runs, read_message_file_stream
@@ -72,6 +73,28 @@ def test_corrected_windows_do_not_depend_on_the_runs(spark, small_tables, scratc
     assert tables[0] == tables[1] and tables[0]
 
 
+def test_recent_tracks_do_not_depend_on_the_order_of_arrival(spark, scratch_dir):
+    use_utc(spark)
+    rng = random.Random(8)
+    plays = [event(user_id=f"u{rng.randint(0, 3)}", track_id=f"t{rng.randint(0, 30)}", timestamp=f"2024-01-01T00:{rng.randint(0, 59):02}:00Z") for _ in range(300)]
+    latest = {}
+    for play in plays:
+        latest[play["user_id"], play["track_id"]] = max(latest.get((play["user_id"], play["track_id"]), ""), play["timestamp"])
+    expected = set()
+    for user in {user for user, _ in latest}:
+        tracks = sorted((track for u, track in latest if u == user))
+        tracks.sort(key=lambda track: latest[user, track], reverse=True)
+        expected |= {(user, position, track) for position, track in enumerate(tracks[:5], 1)}
+    for name, order in (("a", plays), ("b", plays[::-1])):
+        write = recent.keep_recent_tracks(f"{scratch_dir}/{name}", "q", k=5)
+        for batch_id in range(3):
+            batch = play_events(messages(spark, order[batch_id * 100:batch_id * 100 + 100])).withColumn("arrival_time", F.lit(dt.datetime(2024, 1, 2)))
+            write(batch, batch_id)
+            if batch_id == 1:
+                write(batch, batch_id)
+        assert {(r["user_id"], r["position"], r["track_id"]) for r in recent.recent_tracks(spark, f"{scratch_dir}/{name}").collect()} == expected
+
+
 def test_filling_the_layers_again_changes_nothing(spark, small_tables, scratch_dir):
     def fill():
         tables = fill_layers(spark, lambda: read_message_file_stream(spark, small_tables, "play_messages.parquet"), scratch_dir, "t2", J.BOUNDED, 2)

@@ -88,6 +88,30 @@ def test_retention_counts_listeners_once_a_day(spark):
     assert found == {(1, 0, 2, 2, 1.0), (1, 2, 2, 1, 0.5), (2, 0, 1, 1, 1.0)}
 
 
+def test_peaks_and_means_of_an_hour(spark):
+    # The example of one listener across a full hour, then overlapping plays of two listeners and one without length.
+    rows = [("a", 1_200_000, 50 * 60)] + [("b", 600_000, 4 * 3600), ("b", 600_000, 4 * 3600 + 300), ("c", 60_000, 4 * 3600 + 600), ("c", 0, 5), (None, 5, 5)]
+    timed = plays_of(spark, [(u, "t", s) for u, _, s in rows]).join(
+        spark.createDataFrame([(u, s, ms) for u, ms, s in rows], "u string, s long, played_ms int"),
+        F.expr("user_id <=> u AND unix_seconds(event_time) = s + 1704067200"))
+    found = {(r["hour_start"].hour, r["peak"], r["peak_at"].minute, round(r["average"] * 60, 9)) for r in P.peak_listeners(timed).collect()}
+    assert found == {(0, 1, 50, 10.0), (1, 1, 0, 10.0), (4, 2, 10, 16.0)}
+
+
+def test_a_refresh_publishes_all_tables_or_none(spark, small_tables, scratch_dir, monkeypatch):
+    report = marts.refresh(spark, small_tables, scratch_dir).collect()
+    assert {r["model"] for r in report} == set(marts.MODELS) and all(r["published"] and r["failures"] == 0 for r in report)
+    before = {model: spark_rows(marts.published_table(spark, scratch_dir, model)) for model in marts.MODELS}
+    assert [len(before[r["model"]]) for r in report] == [r["rows"] for r in report]
+    good = P.listener_retention
+    monkeypatch.setattr(P, "listener_retention", lambda plays: good(plays).unionByName(good(plays)))
+    failed = marts.refresh(spark, small_tables, scratch_dir).collect()
+    assert not any(r["published"] for r in failed) and {r["model"] for r in failed if r["failures"]} == {"listener_retention"}
+    monkeypatch.undo()
+    assert before["listener_retention"] == spark_rows(marts.published_table(spark, scratch_dir, "listener_retention"))
+    assert {m: spark_rows(marts.published_table(spark, scratch_dir, m)) for m in marts.MODELS} == before
+
+
 def snapshot(date, tracks, directory="tracks"):
     return [(f"{directory}/{date}/tracks.json", i, t, name, "a", "Artist", 1000, 1, None, None, None, None, None) for i, (t, name) in enumerate(tracks)]
 
