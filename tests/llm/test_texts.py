@@ -193,6 +193,39 @@ def test_leaks_of_a_passage_with_many_questions(spark, documents):
     assert sorted(found) == [(i, item) for i in (0, 1) for item in range(30)]
 
 
+def test_leaks_of_short_questions_are_whole_sentences(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "5 + 7 - 3 = ?"), (3, "Thank you"), (4, "")], "item_id int, text string")
+    texts = [f"{prose(1, 60)}. Who wrote Hamlet? {prose(2, 20)}", "The man who wrote Hamlet was born in 1564.", "Q: who wrote HAMLET", "Solve this: 5 + 7 - 3 = ?", "Solve this: 5 + 7 - 4 = ?", "Thank you"]
+    found = sorted((row.doc_id, row.item_id, row.coverage) for row in find_leaks(documents(texts), benchmark).collect())
+    assert found == [(0, 1, 1.0), (2, 1, 1.0), (3, 2, 1.0)]
+
+
+def test_leaks_match_a_comparison_of_all_windows(spark, documents):
+    rng = random.Random(11)
+    passages = [prose(20 + i, 30).lower() for i in range(4)]
+    ends = [prose(40 + i, 15).lower() for i in range(6)]
+    items = [" ".join([*rng.sample(passages, rng.randint(1, 3)), rng.choice(ends)]) for _ in range(25)]
+    texts = [" ".join(rng.sample(passages + ends, rng.randint(1, 6))) for _ in range(30)]
+
+    def windows(text):
+        words = re.findall(r"[a-z]+", text)
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    expected = set()
+    for doc, text in enumerate(texts):
+        for item in items:
+            # Only windows that stand in line with each other count, so each alignment is looked at by itself.
+            shifts = {}
+            for i, window in enumerate(windows(item)):
+                for j, other in enumerate(windows(text)):
+                    if window == other:
+                        shifts.setdefault(j - i, set()).add(i)
+            if len(set().union(*shifts.values())) >= 0.5 * len(windows(item)):
+                expected.add((doc, items.index(item)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    assert {(row.doc_id, row.item_id) for row in find_leaks(documents(texts), benchmark).collect()} == expected
+
+
 def odd_texts() -> list[str | None]:
     return ["Hello  world ", None, "", " ", "▁ marker ▁▁", "日本語 und Ünïcode 🎵\r\n\ttabs", "\x00 zero", "<|endoftext|> </s> <0x41>", "long" * 20_000, prose(1, 3000)]
 
