@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import catalog as C
+from cadence.operators import track_names
 from cadence.operators.windows import artist_window_stats
 from cadence.plans.common import PLAY_EVENTS_SQL, load_events, mean_rate_sql, half_up_sql
 from cadence.session import new_run_dir, use_utc
@@ -76,6 +77,12 @@ def unmatched_track_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unmatched_track_plays(load_events(spark, tables_dir), _current_catalog(spark, tables_dir))
 
 
+def resolve_unknown_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog track meant by plays whose track id the catalog doesn't know, by artist and words of the name."""
+    catalog = C.normalize_entries(C.latest_snapshot(_entries(spark, tables_dir))).where("NOT generated")
+    return track_names.resolve_unknown_tracks(load_events(spark, tables_dir), catalog.select("track_id", "track_name", "artist_name"))
+
+
 def build_track_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the catalog dimension from the first available source, unique on track_id, with weights."""
     chosen = C.first_available_catalog(_entries(spark, tables_dir), read_chart_pages(spark, tables_dir))
@@ -140,6 +147,26 @@ FROM events e WHERE NOT EXISTS (SELECT 1 FROM cat c WHERE c.track_id = e.track_i
 GROUP BY e.track_id
 """
 
+RESOLVE_UNKNOWN_TRACKS_SQL = PLAY_EVENTS_SQL + _NORMALIZED_SQL + r"""
+, named AS (
+  SELECT given_id, lower(strip_accents(trim(n_artist_name))) AS artist,
+         list_distinct(regexp_extract_all(lower(strip_accents(n_track_name)), '[\p{L}\p{Nd}]+')) AS words
+  FROM norm WHERE path = (SELECT p FROM chosen) AND given_id IS NOT NULL)
+, unknown AS (
+  SELECT track_id, track_name, artist_name, count(*) AS plays, lower(strip_accents(trim(artist_name))) AS artist,
+         list_distinct(regexp_extract_all(lower(strip_accents(track_name)), '[\p{L}\p{Nd}]+')) AS words
+  FROM events e WHERE track_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM named n WHERE n.given_id = e.track_id) GROUP BY ALL)
+, pairs AS (
+  SELECT u.track_id, u.track_name, u.artist_name, n.given_id,
+         len(list_intersect(u.words, n.words)) / len(list_distinct(list_concat(u.words, n.words))) AS similarity
+  FROM unknown u JOIN named n ON n.artist = u.artist WHERE len(u.words) > 0)
+, best AS (SELECT *, row_number() OVER (PARTITION BY track_id, track_name, artist_name ORDER BY similarity DESC, given_id) AS place
+           FROM pairs WHERE similarity >= 0.5)
+SELECT u.track_id, u.track_name, u.artist_name, u.plays, b.given_id AS matched_track_id, b.similarity
+FROM unknown u LEFT JOIN best b ON b.place = 1 AND b.track_id = u.track_id
+  AND b.track_name IS NOT DISTINCT FROM u.track_name AND b.artist_name IS NOT DISTINCT FROM u.artist_name
+"""
+
 CATALOG_ARTIST_WINDOW_STATS_SQL = PLAY_EVENTS_SQL + _NORMALIZED_SQL + f"""
 , en AS (SELECT w.*, c.track_id IS NOT NULL AS hit, c.n_artist_id, c.n_artist_name
          FROM windowed w LEFT JOIN cat c ON w.track_id = c.track_id)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import history as H
 from cadence.operators import plays as P
+from cadence.operators import recommend
 from cadence.operators.events import has_id
 from cadence.plans.common import PLAY_EVENTS_SQL
 from cadence.session import new_run_dir, use_utc
@@ -73,6 +74,11 @@ def peak_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(spark, tables_dir, "peak_listeners", P.peak_listeners)
 
 
+def recommend_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A personal mix: for each listener, 20 tracks they haven't played yet but will probably like."""
+    return _mart(spark, tables_dir, "recommend_tracks", recommend.recommend_tracks)
+
+
 def build_track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of a track's names, artist and duration with its validity dates, from all catalog snapshots."""
     use_utc(spark)
