@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators import audiences
 from cadence.operators import history as H
 from cadence.operators import plays as P
 from cadence.operators import recommend
@@ -79,6 +80,11 @@ def recommend_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(spark, tables_dir, "recommend_tracks", recommend.recommend_tracks)
 
 
+def similar_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each artist the ten others whose listeners overlap most with its own, for related-artist pages."""
+    return _mart(spark, tables_dir, "similar_artists", audiences.similar_artists)
+
+
 def build_track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of a track's names, artist and duration with its validity dates, from all catalog snapshots."""
     use_utc(spark)
@@ -232,3 +238,16 @@ SELECT make_timestamp(h) AS hour_start, CAST(peak AS BIGINT) AS peak,
        (SELECT sum(e - s) / 3600000000 FROM parts q WHERE q.h = peaks.h) AS average
 FROM peaks
 """
+
+SIMILAR_ARTISTS_SQL = STAGED_SQL + """
+, heard AS (SELECT DISTINCT artist_id, user_id FROM plays WHERE artist_id IS NOT NULL AND user_id IS NOT NULL)
+, sizes AS (SELECT artist_id, count(*) AS n FROM heard GROUP BY ALL)
+, pairs AS (SELECT a.artist_id, b.artist_id AS similar_artist_id, count(*) AS common_listeners
+            FROM heard a JOIN heard b USING (user_id) WHERE a.artist_id <> b.artist_id GROUP BY ALL)
+, scored AS (SELECT p.*, common_listeners / (s.n + o.n - common_listeners) AS similarity
+             FROM pairs p JOIN sizes s ON s.artist_id = p.artist_id JOIN sizes o ON o.artist_id = p.similar_artist_id)
+SELECT * FROM (
+  SELECT artist_id, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, similar_artist_id) AS INTEGER) AS position,
+         similar_artist_id, common_listeners, similarity FROM scored)
+WHERE position <= 10
+"""
