@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.events import play_events
 from cadence.operators.windows import artist_window_stats, device_country_window_stats, track_window_stats
+from cadence.plans import streams
 from cadence.sources.sinks import read_micro_batches
 from cadence.sources.tables import read_messages
 from cadence.streaming import jobs as J
@@ -174,3 +175,11 @@ def test_progress_totals_outlast_the_reports_a_query_keeps(spark, scratch_dir):
         assert J.progress_table(spark, [query], progress).agg({"total_input_rows": "max"}).first()[0] == 36
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+@pytest.mark.parametrize("job", ["stream_dedupe_events"])
+def test_topic_stored_as_a_folder_of_files(spark, small_tables, scratch_dir, job):
+    spark.read.parquet(f"{small_tables}/play_messages.parquet").repartition(3).write.parquet(f"{scratch_dir}/play_messages.parquet")
+    spark.read.parquet(f"{small_tables}/catalog_entries.parquet").write.parquet(f"{scratch_dir}/catalog_entries.parquet")
+    in_folder, in_file = getattr(streams, job)(spark, scratch_dir), getattr(streams, job)(spark, small_tables)
+    assert in_folder.count() == in_file.count() > 0
