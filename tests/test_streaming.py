@@ -177,7 +177,7 @@ def test_progress_totals_outlast_the_reports_a_query_keeps(spark, scratch_dir):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
 
 
-@pytest.mark.parametrize("job", ["stream_dedupe_events", "stream_enrich_plays", "stream_land_raw", "stream_quality_monitor"])
+@pytest.mark.parametrize("job", ["stream_dedupe_events", "stream_enrich_plays", "stream_land_raw", "stream_quality_monitor", "stream_user_sessions"])
 def test_topic_stored_as_a_folder_of_files(spark, small_tables, scratch_dir, job):
     spark.read.parquet(f"{small_tables}/play_messages.parquet").repartition(3).write.parquet(f"{scratch_dir}/play_messages.parquet")
     spark.read.parquet(f"{small_tables}/catalog_entries.parquet").write.parquet(f"{scratch_dir}/catalog_entries.parquet")
