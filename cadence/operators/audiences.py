@@ -2,98 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.ordered import numbered
 from cadence.session import shared_root
 
-# Listeners of more artists than this are counted only for pairs of artists that they can still make a difference to.
-FEW_ARTISTS = 500
-
-
-def same_audience(audience: DataFrame) -> DataFrame:
-    """Gives each artist the least artist_id among those with exactly its listeners, as `leader`.
-
-    Audiences are compared by their size and 120 bits of their listeners'
-    digests, so none is ever gathered in one place.
-    """
-    digest = F.md5(F.col("user_id").cast("binary"))
-    halves = [F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("long")).alias(name) for start, name in ((1, "d1"), (17, "d2"))]
-    artists = audience.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"), *halves)
-    leaders = artists.groupBy("n", "d1", "d2").agg(F.min("artist_id").alias("leader"))
-    return artists.join(leaders, ["n", "d1", "d2"]).select("artist_id", "leader", F.col("n").alias("listeners"))
-
+# Artists that one task compares with all others.
+FEW_ARTISTS = 4096
 
-def jaccard(common: Column, size: Column, other_size: Column) -> Column:
-    return common / (size + other_size - common)
+CLOSEST_SCHEMA = "number long, position int, other long, common_listeners long, similarity double"
 
 
-def closest(pairs: DataFrame, k: int, by: str, other: str) -> DataFrame:
-    """The k rows of each artist with the greatest value of `by`, numbered by `position`; ties go to the lesser `other`."""
-    order = Window.partitionBy("artist_id").orderBy(F.desc(by), other)
-    return pairs.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+def closest_artists(k: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the k most similar artists for each of one group of artists.
 
-
-def shared_listeners(audience: DataFrame, k: int, few: int) -> DataFrame:
-    """Exact numbers of common listeners for all pairs that may be among an artist's k most similar, and for some others.
-
-    Returns artist_id, other_id, common, size and other_size. Listeners of at most
-    `few` artists are counted for all pairs. That gives each pair a least
-    and a greatest possible similarity, as the busy listeners of both artists
-    may be the same people or not. Busy listeners are then counted only for
-    pairs that can still reach the k-th best of the least similarities. An
-    artist for which even a pair of busy listeners alone might reach it
-    is compared with everything that its busy listeners play.
+    A row is a listener: `own` are the artists of the group that they play,
+    `heard` all that they play, and `sizes` how many listeners those have.
     """
-    activity = audience.groupBy("user_id").agg((F.count(F.lit(1)) > few).alias("busy"))
-    audience = audience.join(activity, "user_id").checkpoint()
-    sizes = audience.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"), F.count_if("busy").alias("busy_size")).checkpoint()
-    other_sizes = sizes.toDF("other_id", "other_size", "other_busy")
-    others = audience.select("user_id", F.col("artist_id").alias("other_id"), F.col("busy").alias("other_is_busy"))
-
-    once = audience.where("NOT busy").join(others.where("NOT other_is_busy"), "user_id").where("artist_id < other_id").groupBy(
-        "artist_id", "other_id").agg(F.count(F.lit(1)).alias("common")).checkpoint()
-    both = once.unionByName(once.select(F.col("other_id").alias("artist_id"), F.col("artist_id").alias("other_id"), "common"))
-    most = F.col("common") + F.least("busy_size", "other_busy")
-    bounded = both.join(sizes, "artist_id").join(other_sizes, "other_id").withColumn(
-        "least", jaccard(F.col("common"), F.col("size"), F.col("other_size"))).withColumn("greatest", jaccard(most, F.col("size"), F.col("other_size")))
 
-    reached = closest(bounded, k, "least", "other_id").where(F.col("position") == k).select("artist_id", F.col("least").alias("bar"))
-    bars = sizes.join(reached, "artist_id", "left").select(
-        "artist_id", F.coalesce("bar", F.lit(0.0)).alias("bar"),
-        ((F.col("busy_size") > 0) & (F.coalesce("bar", F.lit(0.0)) <= F.col("busy_size") / F.col("size"))).alias("open")).checkpoint()
-    hopeful = bounded.join(bars, "artist_id").where("open OR greatest >= bar")
-
-    busy, busy_others = audience.where("busy").select("artist_id", "user_id"), others.where("other_is_busy").select("other_id", "user_id")
-    checked = hopeful.where("NOT open AND busy_size > 0 AND other_busy > 0").select("artist_id", "other_id").join(busy, "artist_id").join(
-        busy_others, ["other_id", "user_id"])
-    compared = busy.join(bars.where("open"), "artist_id").join(busy_others, "user_id").where("artist_id <> other_id")
-    added = [pairs.groupBy("artist_id", "other_id").agg(F.count(F.lit(1)).alias("common")) for pairs in (checked, compared)]
-    total = hopeful.select("artist_id", "other_id", "common").unionByName(added[0]).unionByName(added[1]).groupBy("artist_id", "other_id").agg(
-        F.sum("common").alias("common"))
-    return total.join(sizes.drop("busy_size"), "artist_id").join(other_sizes.drop("other_busy"), "other_id")
+    def find(listeners: pa.Table) -> pa.Table:
+        own, heard, sizes = (listeners[name].combine_chunks() for name in ("own", "heard", "sizes"))
+        numbers, first, heard_at = np.unique(heard.flatten().to_numpy(), return_index=True, return_inverse=True)
+        size = sizes.flatten().to_numpy()[first]
+        ends = np.cumsum(heard.value_lengths().to_numpy())
+        starts = ends - heard.value_lengths().to_numpy()
+        played = np.searchsorted(numbers, own.flatten().to_numpy())
+        by_artist = np.argsort(played, kind="stable")
+        listener = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())[by_artist]
+        artists, begin = np.unique(played[by_artist], return_index=True)
+        found = []
+        for artist, audience in zip(artists, np.split(listener, begin[1:])):
+            common = np.zeros(len(numbers), dtype=np.int64)
+            for part in np.array_split(audience, len(audience) // 10_000 + 1):
+                common += np.bincount(np.concatenate([heard_at[starts[i]:ends[i]] for i in part]), minlength=len(numbers))
+            common[artist] = 0
+            others = np.flatnonzero(common)
+            similarity = common[others] / (size[artist] + size[others] - common[others])
+            if len(others) > k:
+                near = similarity >= np.partition(similarity, -k)[-k]
+                others, similarity = others[near], similarity[near]
+            best = np.lexsort((others, -similarity))[:k]
+            others = others[best]
+            found.append((np.full(len(best), numbers[artist]), np.arange(1, len(best) + 1, dtype=np.int32), numbers[others], common[others], similarity[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], names=["number", "position", "other", "common_listeners", "similarity"])
+
+    return find
 
 
 def similar_artists(plays: DataFrame, k: int = 10, few: int = FEW_ARTISTS) -> DataFrame:
     """For each artist the k others whose listeners overlap most with its own.
 
     Similarity is the number of common listeners divided by the number of
-    listeners of either artist; ties go to the lesser artist_id. Artists with
-    exactly the same listeners are compared with the rest only once.
+    listeners of either artist; ties go to the lesser artist_id. Artists are
+    dealt into groups of about `few`. A group gets each of its listeners once,
+    with all that they play, so pairs of artists are counted where they meet
+    and never shuffled.
     """
     shared_root(plays.sparkSession)
     audience = plays.where("user_id IS NOT NULL AND artist_id IS NOT NULL").select("artist_id", "user_id").distinct()
-    artists = same_audience(audience).checkpoint()
-    leading = audience.join(artists.where("artist_id = leader").select("artist_id"), "artist_id", "left_semi")
-    pairs = shared_listeners(leading, k, few).withColumn("similarity", jaccard(F.col("common"), F.col("size"), F.col("other_size")))
-
-    # An artist's list needs at most k members of any group, and one more of its own group, as it may be among them itself.
-    first = Window.partitionBy("leader").orderBy("artist_id")
-    members = artists.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1).select(
-        F.col("leader").alias("other_id"), F.col("artist_id").alias("similar_artist_id"), "listeners")
-    elsewhere = closest(closest(pairs, k, "similarity", "other_id").join(members, "other_id"), k, "similarity", "similar_artist_id").select(
-        F.col("artist_id").alias("leader"), "similar_artist_id", F.col("common").alias("common_listeners"), "similarity")
-    alike = members.select(F.col("other_id").alias("leader"), "similar_artist_id", F.col("listeners").alias("common_listeners"), F.lit(1.0).alias("similarity"))
-    found = artists.select("artist_id", "leader").join(elsewhere.unionByName(alike), "leader").where("artist_id <> similar_artist_id")
-    return closest(found, k, "similarity", "similar_artist_id").select(
+    artists = numbered(audience.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size")), "artist_id")
+    groups = artists.count() // max(few, 1) + 1
+    heard = audience.join(artists, "artist_id").groupBy("user_id").agg(F.collect_list(F.struct("number", F.col("size").cast("int").alias("size"))).alias("artists"))
+    dealt = heard.select(
+        F.col("artists.number").alias("heard"), F.col("artists.size").alias("sizes"),
+        F.explode(F.array_distinct(F.transform("artists.number", lambda number: F.pmod(F.hash(number), F.lit(groups))))).alias("group"))
+    listeners = dealt.select("group", "heard", "sizes", F.filter("heard", lambda number: F.pmod(F.hash(number), F.lit(groups)) == F.col("group")).alias("own"))
+    found = listeners.groupBy("group").applyInArrow(closest_artists(k), CLOSEST_SCHEMA)
+    names, other_names = artists.select("number", "artist_id"), artists.select(F.col("number").alias("other"), F.col("artist_id").alias("similar_artist_id"))
+    return found.join(names, "number").join(other_names, "other").select(
         "artist_id", "position", "similar_artist_id", "common_listeners", "similarity")

@@ -41,3 +41,8 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str, s
     # One row per slice, bounded by MAX_SLICES: safe to broadcast.
     joined = local.join(F.broadcast(before), "_slice")
     return joined.withColumn(out_col, F.col("_before") + F.col("_local")).drop("_slice", "_local", "_slice_total", "_before")
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """Rows with a `number` that sorts as `column` does; numbers have gaps. Checkpointed, so that they stay the same."""
+    return df.repartitionByRange(column).sortWithinPartitions(column).withColumn("number", F.monotonically_increasing_id()).checkpoint()

@@ -62,8 +62,8 @@ def clean_plays(decoded: DataFrame) -> DataFrame:
     events = decoded.where("is_event")
     payload = F.struct(*[c for c in events.columns if c not in ("_order", "is_event", "raw", "raw_bytes")])
     keyed = has_id(F.col("event_id"))
-    unique = events.where(keyed).groupBy("event_id").agg(F.min_by(payload, F.struct("_order", payload)).alias("play"))
-    plays = unique.select("play.*").unionByName(events.where(~F.coalesce(keyed, F.lit(False))).select(payload.alias("play")).select("play.*"))
+    unique = events.where(keyed).groupBy("event_id").agg(F.min(F.struct("_order", payload.alias("play"))).alias("first"))
+    plays = unique.select("first.play.*").unionByName(events.where(~F.coalesce(keyed, F.lit(False))).select(payload.alias("play")).select("play.*"))
     return (
         plays.withColumn("device", known_device(F.col("device"))).withColumn("country", country_code(F.col("country")))
         .withColumn("play_date", F.to_date("event_time")).select(*PLAY_COLUMNS)

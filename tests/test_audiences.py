@@ -39,3 +39,9 @@ def test_busy_listeners_change_the_way_but_not_the_result(spark, few):
     rows += [("all", f"a{i}") for i in range(45)] + [("all", f"only{i:02}") for i in range(20)]
     rows += [(f"busy{u}", f"a{rng.randint(0, 44)}") for u in range(6) for _ in range(25)] + [("", "a1"), ("", "")]
     assert similar(spark, rows, k=4, few=few) == brute_force(rows, 4)
+
+
+def test_pairs_of_artists_never_meet_in_a_join(spark):
+    plan = similar_artists(spark.createDataFrame([("a", "x"), ("a", "y")], "user_id string, artist_id string"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("user_id" in line for line in joins)
