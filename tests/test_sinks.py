@@ -55,3 +55,9 @@ def test_compaction_writes_current_rows_to_a_new_folder(spark, scratch_dir):
         raise AssertionError("an existing folder must not be written over")
     except Exception as err:
         assert "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err)
+
+
+def test_rows_of_one_batch_are_read_without_a_shuffle(spark, scratch_dir):
+    write_micro_batch(spark.range(10), 0, f"{scratch_dir}/t", "q")
+    joins = [line for line in read_micro_batches(spark, f"{scratch_dir}/t")._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
