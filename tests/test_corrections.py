@@ -101,3 +101,9 @@ def test_filling_the_layers_again_changes_nothing(spark, small_tables, scratch_d
         return spark_rows(streams.layer_totals(spark, tables)), spark_rows(spark.table(tables["agg_artist_plays"]))
 
     assert fill() == fill()
+
+
+def test_a_run_is_spread_over_several_files(spark, scratch_dir):
+    values = spark.range(0, 200_000, 1, 4).selectExpr("timestamp_seconds(id div 50000 * 21600) AS timestamp", "sha2(string(id), 512) AS value")
+    for i, _ in enumerate(deliver_in_runs(values, f"{scratch_dir}/topic"), 1):
+        assert len(spark.read.parquet(f"{scratch_dir}/topic").inputFiles()) >= 2 * i
