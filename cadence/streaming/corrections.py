@@ -21,6 +21,8 @@ from cadence.sources.sinks import read_written_batches, write_micro_batch
 BatchWriter = Callable[[DataFrame, int], None]
 
 PART_KEYS = ["window_start", "window_end", *ARTIST_KEYS]
+# What window statistics need of an event.
+COUNTED_COLUMNS = ["event_time", *ARTIST_KEYS, "user_id", "completion_rate", "skipped"]
 CLOCK_SCHEMA = "newest timestamp"
 
 
@@ -82,6 +84,15 @@ def ahead_of_arrival() -> Column:
     return F.coalesce(ahead, F.lit(False))
 
 
+def told_apart(events: DataFrame) -> DataFrame:
+    """Events with `ahead`: those of clocks that run ahead are whole, of all others only what windows count is left.
+
+    A batch is kept in memory while it is written, and hardly any event is ahead.
+    """
+    marked = events.withColumn("ahead", ahead_of_arrival())
+    return marked.select("ahead", *[F.col(c) if c in COUNTED_COLUMNS else F.when(F.col("ahead"), F.col(c)).alias(c) for c in events.columns])
+
+
 def listener_parts(events: DataFrame, duration: str = WINDOW) -> DataFrame:
     """What one batch adds to each window, artist and listener; parts of several batches can be summed up."""
     exact, large = exact_rate(F.col("completion_rate")), large_rate(F.col("completion_rate"))
@@ -108,19 +119,26 @@ def windows_from_parts(parts: DataFrame) -> DataFrame:
     return finish_measures(per_artist, completion=True, skip_rate=True).select(*ARTIST_STATS_COLUMNS)
 
 
+def of_same_artists(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored parts of those windows and artists that `touched` has parts of; a missing id or name is one like any other."""
+    keys = ["window_start", *ARTIST_KEYS]
+    wanted = touched.select(*[F.col(c).alias(f"_{c}") for c in keys]).distinct()
+    return stored.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_semi")
+
+
 def correct_windows(root: str, query_id: str) -> BatchWriter:
     """A batch writer that keeps `root/artist_windows` right however late events arrive.
 
     Every batch adds its parts to `root/parts`, a folder per day. It then
-    writes anew the windows it has touched and those that have just closed,
-    from the parts of their days, so the topic is never read again. A window is
-    in the table once it has closed. Events of clocks that run ahead go to
+    writes the windows that have just closed and, of those closed before, anew
+    the artists that late events have touched, from the parts of their days, so
+    the topic is never read again. A window is in the table once it has closed. Events of clocks that run ahead go to
     `root/set_aside` and count nowhere, so they can't close a window early.
     """
 
     def write(events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
-        events = events.withColumn("ahead", ahead_of_arrival()).persist()
+        events = told_apart(events).persist()
         try:
             write_micro_batch(events.where("ahead").drop("ahead"), batch_id, f"{root}/set_aside", query_id)
             counted = events.where(~F.col("ahead"))
@@ -130,16 +148,18 @@ def correct_windows(root: str, query_id: str) -> BatchWriter:
             now = max(filter(None, (before, advance_clock(counted, f"{root}/clock", batch_id, query_id))), default=None)
             if now is None:
                 return
-            touched = parts.select("window_start").distinct()
             days = {row[0] for row in parts.select("window_date").distinct().collect()}
             span = F.col("window_date").isin(*days)
             if before is not None:
                 # A window that closes now ended after the last watermark, so its parts lie on these days.
                 span = span | F.col("window_date").between(F.to_date(watermark(before) - F.expr(f"INTERVAL {WINDOW}")), F.to_date(watermark(now)))
             stored = read_written_batches(spark, f"{root}/parts", parts, where=span)
-            hit = stored.join(touched.withColumn("touched", F.lit(True)), "window_start", "left")
-            due = hit.where(closed_by(now) & (F.col("touched") | ~closed_by(before)))
-            write_micro_batch(windows_from_parts(due), batch_id, f"{root}/artist_windows", query_id)
+            due = stored.where(closed_by(now) & ~closed_by(before))
+            if before is not None:
+                due = due.unionByName(of_same_artists(stored.where(closed_by(before)), parts.where(closed_by(before))))
+            windows = windows_from_parts(due).persist()
+            write_micro_batch(windows, batch_id, f"{root}/artist_windows", query_id)
+            windows.unpersist()
             parts.unpersist()
         finally:
             events.unpersist()
@@ -154,5 +174,4 @@ def read_corrected_windows(spark: SparkSession, root: str) -> DataFrame:
         "n long, rate_sum decimal(38,18), rate_large double, rate_n long, skips long")))
     measures = [c for c in ARTIST_STATS_COLUMNS if c not in PART_KEYS]
     table = read_written_batches(spark, f"{root}/artist_windows", like)
-    latest = table.groupBy(*PART_KEYS).agg(F.max_by(F.struct(*measures), "batch_id").alias("_latest"))
-    return latest.select(*PART_KEYS, "_latest.*").select(*ARTIST_STATS_COLUMNS)
+    return table.groupBy(*PART_KEYS).agg(*[F.max_by(c, "batch_id").alias(c) for c in measures]).select(*ARTIST_STATS_COLUMNS)

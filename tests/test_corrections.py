@@ -49,6 +49,20 @@ def test_late_events_correct_written_windows(spark, scratch_dir):
     assert read_micro_batches(spark, f"{scratch_dir}/c/set_aside").count() == 1
 
 
+def test_a_late_event_rewrites_only_its_artist(spark, scratch_dir):
+    use_utc(spark)
+    write = corrections.correct_windows(scratch_dir, "q")
+    first = [event(artist_id=a, user_id="u1", timestamp="2024-01-01T10:01:00Z") for a in ("a1", "a2", None)]
+    closing = event(artist_id="a1", timestamp="2024-01-01T10:12:01Z")
+    late = [event(artist_id=a, user_id="u2", timestamp="2024-01-01T10:02:00Z") for a in ("a2", None)]
+    for batch_id, docs in enumerate([[*first, closing], late]):
+        write(play_events(messages(spark, docs)).withColumn("arrival_time", F.lit(dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc))), batch_id)
+    rewritten = read_micro_batches(spark, f"{scratch_dir}/artist_windows").where("batch_id = 1")
+    assert {(r["artist_id"], r["play_count"], r["unique_listeners"]) for r in rewritten.collect()} == {("a2", 2, 2), (None, 2, 2)}
+    table = corrections.read_corrected_windows(spark, scratch_dir)
+    assert {(r["artist_id"], r["play_count"]) for r in table.collect()} == {("a1", 1), ("a2", 2), (None, 2)}
+
+
 def test_stream_and_late_events_add_up_to_all(spark, small_tables, scratch_dir):
     late = streams.late_rows_beside_windows(spark, small_tables, f"{scratch_dir}/run")
     keys = ["window_start", "artist_id", "artist_name"]
