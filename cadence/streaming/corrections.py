@@ -132,8 +132,9 @@ def correct_windows(root: str, query_id: str) -> BatchWriter:
     Every batch adds its parts to `root/parts`, a folder per day. It then
     writes the windows that have just closed and, of those closed before, anew
     the artists that late events have touched, from the parts of their days, so
-    the topic is never read again. A window is in the table once it has closed. Events of clocks that run ahead go to
-    `root/set_aside` and count nowhere, so they can't close a window early.
+    the topic is never read again. A window is in the table once it has closed.
+    Events of clocks that run ahead go to `root/set_aside` and count nowhere,
+    so they can't close a window early.
     """
 
     def write(events: DataFrame, batch_id: int) -> None:
